@@ -91,6 +91,11 @@ def wrong_count() -> Column:
     return F.col("fp") + F.col("fn")
 
 
+def log_loss() -> Column:
+    """The mean of ``summed_loss`` over the counted rows, null if there are none."""
+    return F.try_divide(F.col("summed_loss"), row_count())
+
+
 def hard_roc_auc() -> Column:
     """AUC of the 0/1 predictions: the mean recall of both classes, null if one is absent."""
     leavers_found = F.try_divide(F.col("tp"), churn_count())

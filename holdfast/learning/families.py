@@ -1,4 +1,4 @@
-"""The model families: their default settings, their search grids and their MLlib estimators."""
+"""The model families: their default settings, their search grids and their estimators."""
 
 import math
 from collections.abc import Callable, Mapping, Sequence
@@ -6,12 +6,9 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import (
-    DecisionTreeClassifier,
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+
+from holdfast.learning.logistic import NewtonLogisticRegression
 
 Settings = Mapping[str, Any]
 Grid = Mapping[str, Sequence[Any]] | Sequence[Mapping[str, Sequence[Any]]]
@@ -19,15 +16,14 @@ Grid = Mapping[str, Sequence[Any]] | Sequence[Mapping[str, Sequence[Any]]]
 
 MODEL_SEED = 1
 DEEPEST_TREE = 30
-_L1_SHARE = {"l2": 0.0, "l1": 1.0}
 
 
 @dataclass(frozen=True)
 class Family:
     """A kind of classifier.
 
-    ``build`` takes the number of training rows and the settings as keywords. Its estimator reads
-    ``features`` and ``label``, and the fitted model gives a ``probability`` vector.
+    ``build`` takes the settings as keywords. Its estimator reads ``features`` and ``label``, and
+    the fitted model adds a ``probability`` vector.
     """
 
     name: str
@@ -35,32 +31,19 @@ class Family:
     defaults: Settings
     grid: Grid
 
-    def estimator(self, n_rows: int, settings: Settings | None = None) -> Estimator:
-        return self.build(n_rows, **{**self.defaults, **(settings or {})})
+    def estimator(self, settings: Settings | None = None) -> Estimator:
+        return self.build(**{**self.defaults, **(settings or {})})
 
 
 def custom_family(name: str, estimator: Estimator, grid: Grid) -> Family:
     """A family for any probabilistic MLlib classifier, with a grid in its own parameter names."""
 
-    def build(n_rows: int, **settings: Any) -> Estimator:
+    def build(**settings: Any) -> Estimator:
         return estimator.copy().setParams(**settings)
 
     return Family(name, build, {}, grid)
 
 
-def _logistic(n_rows: int, *, penalty: str, c: float) -> Estimator:
-    """Minimise c times the summed log loss plus the penalty. MLlib averages the loss instead."""
-    if penalty not in _L1_SHARE:
-        raise ValueError(f"penalty must be 'l2' or 'l1', not {penalty!r}")
-    return LogisticRegression(
-        regParam=1 / (c * n_rows),
-        elasticNetParam=_L1_SHARE[penalty],
-        standardization=False,
-        maxIter=2_000,
-        tol=1e-14 if penalty == "l2" else 1e-9,
-    )
-
-
 def _tree_shape(criterion: str, min_split: int, min_leaf: int, depth: int) -> dict[str, Any]:
     """MLlib has no smallest node to split, so each leaf must hold half of ``min_split``."""
     return {
@@ -71,18 +54,17 @@ def _tree_shape(criterion: str, min_split: int, min_leaf: int, depth: int) -> di
     }
 
 
-def _tree(n_rows: int, **shape: Any) -> Estimator:
+def _tree(**shape: Any) -> Estimator:
     return DecisionTreeClassifier(**_tree_shape(**shape))
 
 
-def _forest(n_rows: int, *, trees: int, **shape: Any) -> Estimator:
+def _forest(*, trees: int, **shape: Any) -> Estimator:
     return RandomForestClassifier(
         numTrees=trees, featureSubsetStrategy="sqrt", **_tree_shape(**shape)
     )
 
 
 def _boosting(
-    n_rows: int,
     *,
     rounds: int,
     depth: int,
@@ -142,7 +124,7 @@ REFINED_CATEGORICAL_GRID = {
 }
 
 LOGISTIC_REGRESSION = Family(
-    "logistic_regression", _logistic, {"penalty": "l2", "c": 1.0}, LOGISTIC_GRID
+    "logistic_regression", NewtonLogisticRegression, {"penalty": "l2", "c": 1.0}, LOGISTIC_GRID
 )
 DECISION_TREE = Family("decision_tree", _tree, _FULLY_GROWN, TREE_GRID)
 RANDOM_FOREST = Family("random_forest", _forest, {"trees": 100, **_FULLY_GROWN}, FOREST_GRID)

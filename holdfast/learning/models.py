@@ -118,10 +118,9 @@ class TrainingSet:
         self, family: Family, settings: Settings | None = None, without_fold: int | None = None
     ) -> ChurnModel:
         """Fit on all rows, or on all but one fold. ``settings`` override the family's defaults."""
-        sizes = {cell: size for cell, size in self.sizes.items() if cell[0] != without_fold}
-        if {label for _, label in sizes} != {0, 1}:
+        if {label for fold, label in self.sizes if fold != without_fold} != {0, 1}:
             raise ValueError(f"{family.name} needs both leavers and stayers to learn from")
-        estimator = family.estimator(sum(sizes.values()), settings)
+        estimator = family.estimator(settings)
         if estimator.hasParam("maxBins"):
             estimator.setMaxBins(max(estimator.getMaxBins(), self.input.category_count))
         rows = self.vectors.where(~F.col("fold").eqNullSafe(without_fold))
@@ -135,16 +134,15 @@ def _task_count(rows: DataFrame) -> int:
 
 
 @contextmanager
-def training_set(
-    features: FeatureSet, encoding: str, folds: int | None = None
-) -> Iterator[TrainingSet]:
+def training_set(features: FeatureSet, folds: int | None = None) -> Iterator[TrainingSet]:
     """The train split, prepared once for any number of fits and released afterwards.
 
     MLlib draws its resamples by row position. The rows are therefore spread and sorted by key and
     then checkpointed, so that a rerun, or a task that follows a lost executor, draws the same.
     """
-    model_input = ModelInput(features.steps, features.layout.columns, encoding)
-    rows = features.split(TRAIN).select(KEY, LABEL, *model_input.columns, GENDER_COLUMNS[encoding])
+    model_input = ModelInput(features.steps, features.layout.columns, features.encoding)
+    gender = GENDER_COLUMNS[features.encoding]
+    rows = features.split(TRAIN).select(KEY, LABEL, *model_input.columns, gender)
     folded = rows.withColumn("fold", F.lit(0)) if folds is None else assign_folds(rows, folds)
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     vectors = checkpoint(
@@ -159,9 +157,7 @@ def training_set(
         vectors.unpersist()
 
 
-def fit_model(
-    features: FeatureSet, encoding: str, family: Family, settings: Settings | None = None
-) -> ChurnModel:
+def fit_model(features: FeatureSet, family: Family, settings: Settings | None = None) -> ChurnModel:
     """Fit a single model on the train split."""
-    with training_set(features, encoding) as training:
+    with training_set(features) as training:
         return training.fit(family, settings)

@@ -9,7 +9,15 @@ from pyspark.sql import functions as F
 
 from holdfast.functions import subscriber
 from holdfast.functions.subscriber import in_split
-from holdfast.operators.preprocessing import GenderEncoder, Imputer, Scaler, Step, apply_steps
+from holdfast.operators.preprocessing import (
+    ONEHOT,
+    SCALED,
+    GenderEncoder,
+    Imputer,
+    Scaler,
+    Step,
+    apply_steps,
+)
 from holdfast.operators.sampling import STAYER_FRACTION, kept_by_downsampling
 from holdfast.schema import FEBRUARY_CUTOFF, KEY, LABEL, SPLIT, TRAIN, FeatureLayout
 
@@ -37,12 +45,13 @@ class FeatureSet:
     """Feature rows of every split, together with the fitted steps that produced them.
 
     Steps learn from the train split alone. Each is a projection or a filter, so no row is
-    shuffled however many are chained.
+    shuffled however many are chained. ``encoding`` says which form of gender a model is given.
     """
 
     rows: DataFrame
     layout: FeatureLayout
     steps: tuple[Step, ...]
+    encoding: str = ONEHOT
 
     @classmethod
     def encode(cls, rows: DataFrame, layout: FeatureLayout) -> Self:
@@ -69,4 +78,9 @@ class FeatureSet:
     def standardised(self) -> Self:
         """Scale every split by the means and deviations of the training rows now present."""
         scaler = Scaler.fit(self.split(TRAIN), self.layout.columns, with_gender=True)
-        return replace(self, rows=scaler.transform(self.rows), steps=(*self.steps, scaler))
+        rows = scaler.transform(self.rows)
+        return replace(self, rows=rows, steps=(*self.steps, scaler), encoding=SCALED)
+
+    def encoded_as(self, encoding: str) -> Self:
+        """Unscaled features, made ready for a model that takes this encoding."""
+        return self.standardised() if encoding == SCALED else replace(self, encoding=encoding)

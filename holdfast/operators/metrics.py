@@ -30,7 +30,7 @@ METRICS: dict[str, Callable[[], Column]] = {
     "f1_score": scores.f1,
     "accuracy": scores.accuracy,
     "roc_auc": _area,
-    "log_loss": lambda: F.try_divide(F.col("summed_loss"), scores.row_count()),
+    "log_loss": scores.log_loss,
     "hard_roc_auc": scores.hard_roc_auc,
     "hard_log_loss": scores.hard_log_loss,
 }

@@ -6,6 +6,7 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.parsing import parse_date
 from holdfast.operators.joins import join_lookup
 from holdfast.schema import KEY, MEASURES, USAGE_SUM_COLUMNS, USAGE_WINDOW_DAYS
 
@@ -24,6 +25,11 @@ def has_subscriber_day() -> Column:
     return F.col(KEY).isNotNull() & F.col("date").isNotNull()
 
 
+def lacks_subscriber_day() -> Column:
+    """The opposite of ``has_subscriber_day``, for a row that is still text."""
+    return F.col(KEY).isNull() | parse_date(F.col("date")).isNull()
+
+
 def mean_usage(logs: DataFrame) -> DataFrame:
     """Each subscriber's mean of every measure over the rows present, not over the calendar.
 

@@ -20,7 +20,9 @@ from holdfast.sources.scratch import checkpoint
 from holdfast.sources.workspace import Workspace
 
 MODELLING_TABLE = "model_dataset"
+MODELLING_OUTPUTS = ("cohort_members", "latest_payments", "usage_summary", MODELLING_TABLE)
 ENGINEERED_TABLE = "engineered_dataset"
+NEGATIVE_DISCOUNTS = "negative_discounts"
 
 log = logging.getLogger(__name__)
 
@@ -67,13 +69,13 @@ def model_dataset(
     """
     work = Workspace(spark, work_dir)
     joined = checkpoint(_joined_sources(spark, data_dir, cutoff, window_days))
-    outputs = {
-        "cohort_members": joined.where("has_profile").select(KEY, *schema.PROFILE_COLUMNS),
-        "latest_payments": joined.where("has_payment").select(KEY, *schema.PAYMENT_COLUMNS),
-        "usage_summary": joined.where("has_usage").select(KEY, *schema.USAGE_MEAN_COLUMNS),
-        MODELLING_TABLE: joined.select(*schema.MODELLING_COLUMNS),
-    }
-    run_together(spark, [partial(work.write_csv, *output) for output in outputs.items()])
+    tables = [
+        joined.where("has_profile").select(KEY, *schema.PROFILE_COLUMNS),
+        joined.where("has_payment").select(KEY, *schema.PAYMENT_COLUMNS),
+        joined.where("has_usage").select(KEY, *schema.USAGE_MEAN_COLUMNS),
+        joined.select(*schema.MODELLING_COLUMNS),
+    ]
+    run_together(spark, [partial(work.write_csv, *pair) for pair in zip(MODELLING_OUTPUTS, tables)])
     return stored_modelling_table(work, data_dir)
 
 
@@ -106,7 +108,7 @@ def engineered_dataset(
     work = Workspace(spark, work_dir)
     table = stored_modelling_table(work, data_dir)
     writes = [
-        partial(list_negative_discounts, work, "negative_discounts", table),
+        partial(list_negative_discounts, work, NEGATIVE_DISCOUNTS, table),
         partial(work.write_csv, ENGINEERED_TABLE, engineer(table, cutoff)),
     ]
     run_together(spark, writes)

@@ -9,7 +9,12 @@ from holdfast import schema
 from holdfast.concurrency import run_together
 from holdfast.functions.parsing import is_missing, parse
 from holdfast.operators.payments import correct_prices, latest_payments, newer_payments
-from holdfast.operators.usage import has_subscriber_day, keep_last_delivery, measure_sums
+from holdfast.operators.usage import (
+    has_subscriber_day,
+    keep_last_delivery,
+    lacks_subscriber_day,
+    measure_sums,
+)
 from holdfast.schema import KEY, LABEL, Table
 from holdfast.sources.csv_files import read_csv_text
 from holdfast.sources.exports import read_export, read_raw, read_records, typed
@@ -167,7 +172,7 @@ def merge_logs(work: Workspace, raw: DataFrame, delivery: int) -> None:
     """
     store = merged_log_store(work)
     store.finish_rewrite()
-    set_aside = raw.where(F.isnull(KEY) | F.isnull(parse(F.col("date"), "date")))
+    set_aside = raw.where(lacks_subscriber_day())
     usable = typed(raw, schema.USER_LOGS).where(has_subscriber_day())
     rows = usable.distinct().withColumn("delivery", F.lit(delivery))
     writes = [

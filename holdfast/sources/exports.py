@@ -94,7 +94,10 @@ def read_log_days(
     return typed_log_days(read_raw(spark, data_dir, table), table, first, last)
 
 
+def typed_records(raw: DataFrame, table: Table) -> DataFrame:
+    """Hold a table that a program wrote, such as the scores of earlier runs, to its types."""
+    return raw.select(*[F.col(name).cast(kind) for name, kind in table.columns.items()])
+
+
 def read_records(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table that a program wrote with real types, such as the scores of earlier runs."""
-    columns = [F.col(name).cast(kind) for name, kind in table.columns.items()]
-    return read_raw(spark, data_dir, table).select(*columns)
+    return typed_records(read_raw(spark, data_dir, table), table)

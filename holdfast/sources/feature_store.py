@@ -49,7 +49,7 @@ class FeatureStore:
         if encoding == ONEHOT:
             first_one = F.array_position(F.array_append(GENDER_ONEHOT, 1), 1)
             rows = rows.withColumn(GENDER_CODE, (first_one - 1).cast("int"))
-        return FeatureSet(rows, self.layout, self.read_steps())
+        return FeatureSet(rows, self.layout, self.read_steps(), encoding)
 
     def write_steps(self, steps: Iterable[Step]) -> None:
         self.work.write_json(f"{self.stage}/preprocessing.json", steps_to_json(steps))

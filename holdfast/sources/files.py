@@ -51,3 +51,11 @@ def read_json(spark: SparkSession, path: str) -> Any:
         return json.loads(stream.readAllBytes())
     finally:
         stream.close()
+
+
+def read_json_if_whole(spark: SparkSession, path: str) -> Any:
+    """The document, or None if it is absent or its writer was stopped halfway."""
+    try:
+        return read_json(spark, path) if exists(spark, path) else None
+    except json.JSONDecodeError:
+        return None

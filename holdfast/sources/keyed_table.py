@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.sources import files
+from holdfast.sources.scratch import checkpoint
 
 VERSIONS_PER_SNAPSHOT = 16
 
@@ -53,6 +54,7 @@ class KeyedTable:
         """Insert or replace rows. ``changes`` holds each key once; repeating it is harmless."""
         version = self._next_version()
         if version > 0 and version % self.versions_per_snapshot == 0:
+            changes = checkpoint(changes)
             changes = self.read().join(changes, self.keys, "left_anti").unionByName(changes)
         changes.write.mode("overwrite").parquet(self._path(version))
 

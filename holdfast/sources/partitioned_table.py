@@ -45,11 +45,9 @@ class PartitionedTable:
 
     def finish_rewrite(self) -> None:
         """Complete a rewrite that was stopped, if there is one."""
-        if not files.exists(self.spark, self._pending_note):
-            return
-        if staged := files.read_json(self.spark, self._pending_note)["staged"]:
-            self.replace_partitions(self._read(staged))
-            files.write_json(self.spark, self._pending_note, {"staged": None})
+        if pending := files.read_json_if_whole(self.spark, self._pending_note):
+            self.replace_partitions(self._read(pending["staged"]))
+            files.write_json(self.spark, self._pending_note, None)
 
     def _read(self, path: str) -> DataFrame:
         return self.spark.read.schema(ddl(self.columns)).parquet(path).select(*self.columns)

@@ -2,7 +2,7 @@
 
 import json
 import secrets
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
@@ -36,8 +36,8 @@ class RunLog(PartitionedTable):
     def __init__(self, work: Workspace):
         super().__init__(work.spark, work.path("run_results"), RESULT_COLUMNS, "run_id")
 
-    def record(self, runs: Iterable[Run]) -> None:
-        """Store the runs' metrics; one without a value is left out."""
+    def record(self, run: Run) -> None:
+        """Store the run's metrics; one without a value is left out."""
         results = [
             {
                 "run_id": run.run_id,
@@ -46,7 +46,6 @@ class RunLog(PartitionedTable):
                 "params": json.dumps(run.settings),
                 "value": value,
             }
-            for run in runs
             for metric, value in run.metrics.items()
             if value is not None
         ]
