@@ -146,3 +146,19 @@ BOOSTING_CATEGORICAL = Family(
     {"rounds": 100, "depth": 5, "rate": 0.1, "subsample": 1.0, "min_leaf": 20, "leaves": 31},
     CATEGORICAL_GRID,
 )
+
+FAMILIES = (
+    LOGISTIC_REGRESSION,
+    DECISION_TREE,
+    RANDOM_FOREST,
+    GRADIENT_BOOSTING,
+    BOOSTING_DEPTHWISE,
+    BOOSTING_CATEGORICAL,
+)
+
+
+def family_named(name: str) -> Family:
+    by_name = {family.name: family for family in FAMILIES}
+    if name not in by_name:
+        raise ValueError(f"unknown model family {name!r}; choose from {', '.join(by_name)}")
+    return by_name[name]

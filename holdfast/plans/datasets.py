@@ -4,7 +4,7 @@ import logging
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast import schema
@@ -88,10 +88,9 @@ def stored_modelling_table(work: Workspace, data_dir: str) -> DataFrame:
 
 def list_negative_discounts(work: Workspace, name: str, rows: DataFrame) -> None:
     """Store the rows whose list price is about to be repaired, and their number beside them."""
-    listed = Observation()
-    work.write_csv(name, overpaid(rows).observe(listed, F.count("*").alias("n_rows")))
-    work.write_json(f"{name}.json", listed.get)
-    log.info("%d rows have a negative discount; see %s", listed.get["n_rows"], work.path(name))
+    n_rows = work.write(name, overpaid(rows)).count()
+    work.write_json(f"{name}.json", {"n_rows": n_rows})
+    log.info("%d rows have a negative discount; see %s", n_rows, work.path(name))
 
 
 def engineered_dataset(

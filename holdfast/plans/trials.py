@@ -1,0 +1,32 @@
+"""Short trials of the three long searches, to prove a setup before giving it hours.
+
+A boosted fit is a Spark job per tree level and round, so a full search is about a million jobs. A
+trial runs the same code on all rows, folds and grids, but stops after the first few draws. Its
+seeds are picked so that those draws have few rounds; its winners are no substitute for tuning.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from holdfast.plans.comparison import tuned_model_search
+from holdfast.plans.selection import auto_model_selection, boosting_search_refinement
+
+
+def tuned_model_search_trial(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Run ``tuned_model_search`` with 4 draws per family in place of 50."""
+    return tuned_model_search(spark, data_dir, work_dir, draws=4, seed=676)
+
+
+def auto_model_selection_trial(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Run ``auto_model_selection`` with 2 draws per family in place of 10."""
+    return auto_model_selection(spark, data_dir, work_dir, draws=2, seed=1485)
+
+
+def boosting_search_refinement_trial(
+    spark: SparkSession, data_dir: str, work_dir: str | None = None
+) -> DataFrame:
+    """Run ``boosting_search_refinement`` with 4 draws in place of 300, and the whole fine grid."""
+    return boosting_search_refinement(spark, data_dir, work_dir, draws=4, seed=676)
