@@ -1,0 +1,36 @@
+"""MLlib's tree ensembles, without a Python object for every tree.
+
+PySpark 4.1 finds a model's parameters by reading each attribute that is not a plain property, and
+so wraps all trees after every fit. For a large forest that takes longer than growing it.
+"""
+
+from pyspark.ml.classification import (
+    GBTClassificationModel,
+    GBTClassifier,
+    RandomForestClassificationModel,
+    RandomForestClassifier,
+)
+
+
+class _TreesOnDemand:
+    @property
+    def trees(self):
+        return super().trees
+
+
+class _ForestModel(_TreesOnDemand, RandomForestClassificationModel):
+    pass
+
+
+class _BoostedModel(_TreesOnDemand, GBTClassificationModel):
+    pass
+
+
+class Forest(RandomForestClassifier):
+    def _create_model(self, java_model) -> RandomForestClassificationModel:
+        return _ForestModel(java_model)
+
+
+class BoostedTrees(GBTClassifier):
+    def _create_model(self, java_model) -> GBTClassificationModel:
+        return _BoostedModel(java_model)

@@ -6,8 +6,9 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.ml import Estimator
-from pyspark.ml.classification import DecisionTreeClassifier, GBTClassifier, RandomForestClassifier
+from pyspark.ml.classification import DecisionTreeClassifier
 
+from holdfast.learning.ensembles import BoostedTrees, Forest
 from holdfast.learning.logistic import NewtonLogisticRegression
 
 Settings = Mapping[str, Any]
@@ -59,9 +60,7 @@ def _tree(**shape: Any) -> Estimator:
 
 
 def _forest(*, trees: int, **shape: Any) -> Estimator:
-    return RandomForestClassifier(
-        numTrees=trees, featureSubsetStrategy="sqrt", **_tree_shape(**shape)
-    )
+    return Forest(numTrees=trees, featureSubsetStrategy="sqrt", **_tree_shape(**shape))
 
 
 def _boosting(
@@ -74,7 +73,7 @@ def _boosting(
     leaves: int = 2**DEEPEST_TREE,
 ) -> Estimator:
     """MLlib grows trees level by level, so a leaf budget becomes the depth that can hold it."""
-    return GBTClassifier(
+    return BoostedTrees(
         maxIter=rounds,
         maxDepth=min(depth, math.ceil(math.log2(leaves)), DEEPEST_TREE),
         stepSize=rate,

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -114,17 +114,23 @@ class TrainingSet:
     def fold(self, number: int) -> DataFrame:
         return self.vectors.where(F.col("fold") == number)
 
+    def estimator(self, family: Family, settings: Settings | None = None) -> Estimator:
+        """The family's estimator; trees get a bin per category and no depth they cannot reach."""
+        estimator = family.estimator(settings)
+        if estimator.hasParam("maxBins"):
+            most_leaves = self.n_rows // estimator.getMinInstancesPerNode()
+            estimator.setMaxDepth(min(estimator.getMaxDepth(), max(most_leaves - 1, 1)))
+            estimator.setMaxBins(max(estimator.getMaxBins(), self.input.category_count))
+        return estimator
+
     def fit(
         self, family: Family, settings: Settings | None = None, without_fold: int | None = None
     ) -> ChurnModel:
         """Fit on all rows, or on all but one fold. ``settings`` override the family's defaults."""
         if {label for fold, label in self.sizes if fold != without_fold} != {0, 1}:
             raise ValueError(f"{family.name} needs both leavers and stayers to learn from")
-        estimator = family.estimator(settings)
-        if estimator.hasParam("maxBins"):
-            estimator.setMaxBins(max(estimator.getMaxBins(), self.input.category_count))
         rows = self.vectors.where(~F.col("fold").eqNullSafe(without_fold))
-        return ChurnModel(self.input, estimator.fit(rows))
+        return ChurnModel(self.input, self.estimator(family, settings).fit(rows))
 
 
 def _task_count(rows: DataFrame) -> int:

@@ -97,8 +97,12 @@ def repeated_days(logs: DataFrame) -> DataFrame:
 
 
 def overlay_days(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """All rows of ``later``, and those of ``earlier`` for subscriber days that it lacks."""
-    restated = later.select(*SUBSCRIBER_DAY).distinct()
+    """All rows of ``later``, and those of ``earlier`` for subscriber days that it lacks.
+
+    Deliveries seldom overlap by much, so only that part of ``later`` enters the join.
+    """
+    first, last = earlier.agg(F.min("date"), F.max("date")).first()
+    restated = later.where(F.col("date").between(first, last)).select(*SUBSCRIBER_DAY).distinct()
     return join_lookup(earlier, restated, SUBSCRIBER_DAY, "left_anti").unionByName(later)
 
 

@@ -1,21 +1,25 @@
-"""From the raw exports to tables with one row per labelled subscriber."""
+"""Building and storing the tables with one row per subscriber."""
 
 import logging
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from holdfast import schema
 from holdfast.concurrency import run_together
 from holdfast.functions import subscriber
 from holdfast.operators.features import engineer
-from holdfast.operators.joins import enrich, restrict_to_cohort
-from holdfast.operators.payments import latest_payments, overpaid
-from holdfast.operators.usage import has_subscriber_day, mean_usage, overlay_days, usage_window
+from holdfast.operators.joins import restrict_to_cohort
+from holdfast.operators.payments import overpaid
+from holdfast.plans.subscribers import (
+    joined_sources,
+    member_profiles,
+    modelling_table,
+    next_month_table,
+)
 from holdfast.schema import FEBRUARY_CUTOFF, KEY, MARCH_CUTOFF, USAGE_WINDOW_DAYS
-from holdfast.sources.exports import read_export, read_log_days
+from holdfast.sources.exports import read_export
 from holdfast.sources.scratch import checkpoint
 from holdfast.sources.workspace import Workspace
 
@@ -27,33 +31,6 @@ NEGATIVE_DISCOUNTS = "negative_discounts"
 log = logging.getLogger(__name__)
 
 
-def member_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The typed member register with one row per subscriber; its repeats are plain copies."""
-    return read_export(spark, data_dir, schema.MEMBERS).dropDuplicates([KEY])
-
-
-def _joined_sources(spark: SparkSession, data_dir: str, cutoff: date, days: int) -> DataFrame:
-    """The modelling table, plus a flag per source that tells a match from a row of nulls."""
-    payments = latest_payments(read_export(spark, data_dir, schema.PAYMENTS))
-    logs = read_log_days(spark, data_dir, schema.USER_LOGS, *usage_window(cutoff, days))
-    return enrich(
-        read_export(spark, data_dir, schema.LABELS),
-        member_profiles(spark, data_dir).withColumn("has_profile", F.lit(True)),
-        payments.withColumn("has_payment", F.lit(True)),
-        mean_usage(logs).withColumn("has_usage", F.lit(True)),
-    )
-
-
-def modelling_table(
-    spark: SparkSession,
-    data_dir: str,
-    cutoff: date = FEBRUARY_CUTOFF,
-    window_days: int = USAGE_WINDOW_DAYS,
-) -> DataFrame:
-    """The rows of ``model_dataset`` as a lazy plan that stores nothing."""
-    return _joined_sources(spark, data_dir, cutoff, window_days).select(*schema.MODELLING_COLUMNS)
-
-
 def model_dataset(
     spark: SparkSession,
     data_dir: str,
@@ -68,7 +45,7 @@ def model_dataset(
     a row per subscriber before anything is joined.
     """
     work = Workspace(spark, work_dir)
-    joined = checkpoint(_joined_sources(spark, data_dir, cutoff, window_days))
+    joined = checkpoint(joined_sources(spark, data_dir, cutoff, window_days))
     tables = [
         joined.where("has_profile").select(KEY, *schema.PROFILE_COLUMNS),
         joined.where("has_payment").select(KEY, *schema.PAYMENT_COLUMNS),
@@ -130,29 +107,6 @@ def engineered_rows(work: Workspace, data_dir: str) -> DataFrame:
     return engineer(modelling_table(work.spark, data_dir))
 
 
-def next_month_table(
-    spark: SparkSession,
-    data_dir: str,
-    cutoff: date = MARCH_CUTOFF,
-    window_days: int = USAGE_WINDOW_DAYS,
-) -> DataFrame:
-    """The rows of ``next_month_dataset`` as a plan that is not stored."""
-    window = usage_window(cutoff, window_days)
-    first_logs, next_logs = (
-        read_log_days(spark, data_dir, table, *window).where(has_subscriber_day()).distinct()
-        for table in (schema.USER_LOGS, schema.NEXT_USER_LOGS)
-    )
-    payments = read_export(spark, data_dir, schema.PAYMENTS).unionByName(
-        read_export(spark, data_dir, schema.NEXT_PAYMENTS)
-    )
-    return enrich(
-        read_export(spark, data_dir, schema.NEXT_LABELS),
-        member_profiles(spark, data_dir),
-        latest_payments(payments),
-        mean_usage(overlay_days(first_logs, next_logs)),
-    )
-
-
 def next_month_dataset(
     spark: SparkSession,
     data_dir: str,

@@ -13,13 +13,9 @@ from holdfast.operators import profiling
 from holdfast.operators.joins import enrich, join_lookup
 from holdfast.operators.ordering import preview
 from holdfast.operators.payments import latest_payments
-from holdfast.plans.datasets import (
-    cohort_members,
-    member_profiles,
-    modelling_table,
-    stored_modelling_table,
-)
-from holdfast.plans.totals import stored_totals_table, totals_table
+from holdfast.plans.datasets import cohort_members, stored_modelling_table
+from holdfast.plans.subscribers import member_profiles, modelling_table, totals_table
+from holdfast.plans.totals import stored_totals_table
 from holdfast.schema import KEY, LABEL
 from holdfast.sources.exports import read_export
 from holdfast.sources.scratch import checkpoint
@@ -75,7 +71,7 @@ def incomplete_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def describe_numeric(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summarise every numeric column of the totals table, with exact quartiles."""
-    numeric = [name for name, kind in schema.TOTALS_COLUMNS.items() if kind not in ("string", "date")]
+    numeric = [LABEL, *schema.CATEGORY_CODES, *TOTALS_CONTINUOUS]
     return profiling.describe(checkpoint(totals_table(spark, data_dir).select(*numeric)), numeric)
 
 

@@ -23,12 +23,8 @@ from holdfast.operators.preprocessing import (
     indicator_positions,
 )
 from holdfast.operators.sampling import STAYER_FRACTION, VALIDATION_SHARE, split_two_ways
-from holdfast.plans.datasets import (
-    engineered_rows,
-    modelling_table,
-    next_month_table,
-    stored_engineered_table,
-)
+from holdfast.plans.datasets import engineered_rows, stored_engineered_table
+from holdfast.plans.subscribers import modelling_table, next_month_table
 from holdfast.schema import KEY, LABEL, MARCH_CUTOFF, MEANS_LAYOUT, SPLIT, TRAIN, VALIDATION
 from holdfast.sources.feature_store import FeatureStore
 from holdfast.sources.scratch import checkpoint, materialize

@@ -12,8 +12,9 @@ from holdfast.operators.preprocessing import (
     Imputer,
     Scaler,
 )
-from holdfast.plans.datasets import cohort_members, member_profiles
+from holdfast.plans.datasets import cohort_members
 from holdfast.plans.features import report_unseen_genders
+from holdfast.plans.subscribers import member_profiles
 from holdfast.schema import KEY, MEASURES
 from holdfast.sources.exports import read_export
 from holdfast.sources.workspace import Workspace

@@ -23,6 +23,7 @@ from holdfast.operators.features import FeatureSet, engineer
 from holdfast.operators.preprocessing import ONEHOT, SCALED
 from holdfast.operators.sampling import split_two_ways
 from holdfast.plans import datasets, features
+from holdfast.plans.subscribers import modelling_table
 from holdfast.plans.training import ENCODINGS, features_for
 from holdfast.schema import KEY, LABEL, MARCH_CUTOFF, MEANS_LAYOUT, SPLIT, VALIDATION
 from holdfast.sources.scratch import materialize
@@ -69,7 +70,7 @@ def model_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None = N
     Equal probabilities show that the folder alone is enough to score new subscribers.
     """
     store = ModelStore(Workspace(spark, work_dir))
-    engineered = split_two_ways(materialize(engineer(datasets.modelling_table(spark, data_dir))))
+    engineered = split_two_ways(materialize(engineer(modelling_table(spark, data_dir))))
     balanced = FeatureSet.encode(engineered, MEANS_LAYOUT).rebalanced()
 
     def fit_and_save(family: Family) -> DataFrame:

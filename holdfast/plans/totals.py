@@ -11,8 +11,6 @@ from holdfast.functions.subscriber import has_known_outcome, in_split
 from holdfast.operators import profiling
 from holdfast.operators.combining import append_named
 from holdfast.operators.features import FeatureSet, add_discount
-from holdfast.operators.joins import enrich
-from holdfast.operators.payments import latest_payments
 from holdfast.operators.preprocessing import GENDER_CODE, GENDER_ONEHOT, GENDER_SCALED
 from holdfast.operators.sampling import (
     STAYER_FRACTION,
@@ -21,9 +19,9 @@ from holdfast.operators.sampling import (
     holdout,
     split_three_ways,
 )
-from holdfast.operators.usage import total_usage
-from holdfast.plans.datasets import list_negative_discounts, member_profiles
+from holdfast.plans.datasets import list_negative_discounts
 from holdfast.plans.features import report_unseen_genders
+from holdfast.plans.subscribers import totals_table
 from holdfast.schema import (
     KEY,
     NEXT_LABELS,
@@ -45,16 +43,6 @@ TEST_ROWS = "totals_test"
 TOTALS_VALIDATION_SHARE = 0.15
 
 
-def totals_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of ``model_dataset_totals`` as a lazy plan that stores nothing."""
-    return enrich(
-        read_export(spark, data_dir, NEXT_LABELS),
-        latest_payments(read_export(spark, data_dir, NEXT_PAYMENTS)),
-        member_profiles(spark, data_dir),
-        total_usage(read_export(spark, data_dir, NEXT_USER_LOGS)),
-    )
-
-
 def model_dataset_totals(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:

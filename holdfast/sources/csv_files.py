@@ -1,14 +1,16 @@
 """CSV files with a header that carry any text unharmed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 from holdfast.schema import Columns, ddl
 
-# RFC 4180 quoting. Spark's defaults escape with backslashes and trim values on writing.
+# RFC 4180 quoting. By default Spark escapes with backslashes and trims values on writing, and on
+# reading it guesses the line ending and rewrites line breaks within values to match.
 DIALECT = {
     "header": True,
     "encoding": "UTF-8",
     "escape": '"',
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
@@ -19,19 +21,28 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**DIALECT).csv(path)
 
 
+def _reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A reader for files from elsewhere, whose lines end the way that their header does."""
+    header = spark.read.text(path, lineSep="\n").first()
+    line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
+    return spark.read.options(**DIALECT | {"lineSep": line_end})
+
+
 def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
     """Read every column as text, named by the header. Empty text comes back as null.
 
     ``multiline`` allows line breaks within quoted values, at the price of one task per file. A
     file whose header differs from the others' is an error and not silently misread.
     """
-    return spark.read.options(**DIALECT).csv(path, multiLine=multiline, enforceSchema=False)
+    return _reader(spark, path).csv(path, multiLine=multiline, enforceSchema=False)
 
 
-def read_csv_typed(spark: SparkSession, path: str, columns: Columns | None = None) -> DataFrame:
-    """Read numbers and ISO dates as ``columns`` declares; a value that does not fit is an error.
+def read_csv_inferred(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
+    """Like ``read_csv_text``, with the types that an extra pass over the values suggests."""
+    return _reader(spark, path).csv(path, multiLine=multiline, inferSchema=True)
 
-    Without ``columns`` the types are inferred, which costs an extra pass over the files.
-    """
-    reader = spark.read.options(**DIALECT, multiLine=True, enforceSchema=False, mode="FAILFAST")
-    return reader.csv(path, schema=ddl(columns)) if columns else reader.csv(path, inferSchema=True)
+
+def read_csv_typed(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
+    """Read back what ``write_csv`` wrote. A header or value that does not fit is an error."""
+    reader = spark.read.schema(ddl(columns)).options(**DIALECT)
+    return reader.csv(path, multiLine=True, enforceSchema=False, mode="FAILFAST")
