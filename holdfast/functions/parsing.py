@@ -18,7 +18,8 @@ _COMPACT_DATE = r"\A(?!0000)[0-9]{8}\z"
 
 def parse_int(text: Column) -> Column:
     """An optional sign and ASCII digits within 32 bits; outer spaces are ignored."""
-    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("int"))
+    # Most counts and flags are one character long, which the cast judges rightly by itself.
+    return F.when((F.octet_length(text) == 1) | text.rlike(_WHOLE_NUMBER), text.try_cast("int"))
 
 
 def parse_double(text: Column) -> Column:

@@ -13,7 +13,7 @@ import pyarrow.parquet as pq
 from holdfast import schema
 
 SHARED_ACCOUNT = "shared/account+1="
-ODD_KEYS = [SHARED_ACCOUNT, "", " ", "ann", "Ann", "ann ", 'a,"b"\\', "two\nlines", "é", "é"]
+ODD_KEYS = [SHARED_ACCOUNT, "", " ", "ann", "Ann", "ann ", 'a,"b"\\', "two\nlines", "é", "e\u0301"]
 KEYS = [*ODD_KEYS, *[f"subscriber-{number}" for number in range(230)]]
 GENDERS = [None, None, "", "male", "male", "female", "female", "Male", " ", "～", "\U0001f3a7"]
 ODD_TEXT = {

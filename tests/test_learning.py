@@ -114,13 +114,19 @@ def test_a_model_learns_the_signal_and_survives_saving(
     prepared = features.encoded_as(encodings.get(family.name, "onehot"))
     model = fit_model(prepared, family, shortened(family))
     held_out = model.score(prepared.split("validation")).select("is_churn", "probability").collect()
-    assert brute_force.roc_auc(*zip(*held_out)) > 0.72
+    # A fully grown tree answers only 0 or 1, and so ranks noisy labels far worse than the rest.
+    assert brute_force.roc_auc(*zip(*held_out)) > (0.55 if family.name == "decision_tree" else 0.72)
     store = ModelStore(Workspace(spark, work_dir))
     store.save("model", model)
     reloaded = store.load("model").score_unprepared(subscribers).select("msno", "probability")
     assert_rows(reloaded, chances(model, prepared.rows).collect(), tolerance=1e-12)
 
 
+def test_a_single_tree_is_grown_until_it_fits_its_training_rows(features):
+    tree = fit_model(features, families.DECISION_TREE)
+    assert tree.score(features.split("train")).where("prediction <> is_churn").count() <= 3
+
+
 def test_a_forest_does_not_depend_on_how_its_input_is_divided(features):
     shuffled = replace(features, rows=features.rows.repartition(5))
     forests = [fit_model(each, families.RANDOM_FOREST, {"trees": 5}) for each in (features, shuffled)]
