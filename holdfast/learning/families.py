@@ -1,5 +1,6 @@
 """The model families: their default settings, their search grids and their estimators."""
 
+import inspect
 import math
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
@@ -33,7 +34,12 @@ class Family:
     grid: Grid
 
     def estimator(self, settings: Settings | None = None) -> Estimator:
-        return self.build(**{**self.defaults, **(settings or {})})
+        chosen = {**self.defaults, **(settings or {})}
+        try:
+            inspect.signature(self.build).bind(**chosen)
+        except TypeError as error:
+            raise ValueError(f"{self.name} does not support these settings: {error}") from None
+        return self.build(**chosen)
 
 
 def custom_family(name: str, estimator: Estimator, grid: Grid) -> Family:
@@ -55,12 +61,14 @@ def _tree_shape(criterion: str, min_split: int, min_leaf: int, depth: int) -> di
     }
 
 
-def _tree(**shape: Any) -> Estimator:
-    return DecisionTreeClassifier(**_tree_shape(**shape))
+def _tree(*, criterion: str, min_split: int, min_leaf: int, depth: int) -> Estimator:
+    return DecisionTreeClassifier(**_tree_shape(criterion, min_split, min_leaf, depth))
 
 
-def _forest(*, trees: int, **shape: Any) -> Estimator:
-    return Forest(numTrees=trees, featureSubsetStrategy="sqrt", **_tree_shape(**shape))
+def _forest(*, trees: int, criterion: str, min_split: int, min_leaf: int, depth: int) -> Estimator:
+    """Rows remember their nodes, which spares sending all trees out again for every level."""
+    shape = _tree_shape(criterion, min_split, min_leaf, depth)
+    return Forest(numTrees=trees, featureSubsetStrategy="sqrt", cacheNodeIds=True, **shape)
 
 
 def _boosting(

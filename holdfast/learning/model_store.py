@@ -11,7 +11,6 @@ from holdfast.concurrency import run_together
 from holdfast.learning.logistic import LogisticModel
 from holdfast.learning.models import ChurnModel, ModelInput
 from holdfast.operators.preprocessing import steps_from_json, steps_to_json
-from holdfast.sources import files
 from holdfast.sources.workspace import Workspace
 
 
@@ -63,8 +62,7 @@ class ModelStore:
         return dict(zip(names, models))
 
     def _description(self, name: str) -> dict[str, Any] | None:
-        path = self.work.path(f"models/{name}/model.json")
-        return files.read_json_if_whole(self.work.spark, path)
+        return self.work.read_json(f"models/{name}/model.json")
 
     def _classifier_path(self, name: str) -> str:
         return self.work.path(f"models/{name}/classifier")

@@ -25,8 +25,7 @@ from holdfast.operators.sampling import assign_folds
 from holdfast.schema import KEY, LABEL, TRAIN
 from holdfast.sources.scratch import checkpoint
 
-# MLlib starts a job per iteration or tree level, so a task should be worth starting.
-FEWEST_ROWS_PER_TASK = 10_000
+FEWEST_ROWS_PER_TASK = 1_000
 MOST_ROWS_PER_TASK = 500_000
 
 
@@ -133,9 +132,13 @@ class TrainingSet:
         return ChurnModel(self.input, self.estimator(family, settings).fit(rows))
 
 
-def _task_count(rows: DataFrame) -> int:
+def _task_count(rows: DataFrame, folds: int) -> int:
+    """Tasks per fit: enough to fill the cores, but not so many that starting them is the work.
+
+    A fit runs a job per pass or tree level, and the fits of several folds run side by side.
+    """
     n_rows, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    worth_starting = min(math.ceil(n_rows / FEWEST_ROWS_PER_TASK), cores)
+    worth_starting = min(math.ceil(n_rows / (FEWEST_ROWS_PER_TASK * folds)), cores)
     return max(1, worth_starting, math.ceil(n_rows / MOST_ROWS_PER_TASK))
 
 
@@ -152,7 +155,7 @@ def training_set(features: FeatureSet, folds: int | None = None) -> Iterator[Tra
     folded = rows.withColumn("fold", F.lit(0)) if folds is None else assign_folds(rows, folds)
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     vectors = checkpoint(
-        folded.repartition(_task_count(rows), KEY)
+        folded.repartition(_task_count(rows, folds or 1), KEY)
         .sortWithinPartitions(KEY)
         .select(F.col(LABEL).alias("label", metadata=two_classes), model_input.vector(), "fold")
     ).persist()

@@ -2,11 +2,13 @@
 
 from dataclasses import dataclass, replace
 from datetime import date
+from functools import partial
 from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.concurrency import run_together
 from holdfast.functions import subscriber
 from holdfast.functions.subscriber import in_split
 from holdfast.operators.preprocessing import (
@@ -57,10 +59,14 @@ class FeatureSet:
     def encode(cls, rows: DataFrame, layout: FeatureLayout) -> Self:
         """Fill the gaps and encode the gender of rows that have a split."""
         training = rows.where(in_split(TRAIN))
-        imputer = Imputer.fit(training, layout.numeric, layout.codes)
+        learning = [
+            partial(Imputer.fit, training, layout.numeric, layout.codes),
+            partial(GenderEncoder.fit, training),
+        ]
+        imputer, encoder = run_together(rows.sparkSession, learning)
         if empty := [name for name, value in imputer.fill_values.items() if value is None]:
             raise ValueError(f"no training row has a value for {', '.join(empty)}")
-        steps = (imputer, GenderEncoder.fit(training))
+        steps = (imputer, encoder)
         return cls(apply_steps(rows, steps), layout, steps)
 
     def split(self, *names: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from holdfast.functions import scores
 from holdfast.functions.reporting import report_rows
 from holdfast.operators.ordering import running_totals_by_value, sum_before
+from holdfast.sources.scratch import checkpoint
 
 # Each class is stood in for by this many of its quantiles. With the sketch's own rank error, an
 # estimated AUC is off by at most 2 * (1 / (2 * 500) + 1 / 2000) = 0.003.
@@ -52,7 +53,7 @@ def evaluate(scored: DataFrame, metrics: Sequence[str], by: Sequence[str] = ())
     weighted = scored.select(*by, "probability", *scores.class_weights())
     sums = [*scores.confusion_counts(), scores.summed_log_loss().alias("summed_loss")]
     if "roc_auc" in metrics:
-        distinct = _by_probability(weighted, by)
+        distinct = checkpoint(_by_probability(weighted, by))
         weighted = running_totals_by_value(distinct, by, "probability", "stayers")
         sums.append(_pairs_in_order().alias("pairs_in_order"))
     values = [METRICS[name]().alias(name) for name in metrics]
@@ -89,7 +90,8 @@ def estimate_roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
         }
     )
     keys = [*by, "n_positive", "n_negative"]
-    points = sized.select(*keys, F.explode("quantiles").alias("probability"), *scores.class_weights())
+    point = F.explode("quantiles").alias("probability")
+    points = sized.select(*keys, point, *scores.class_weights())
     pairs = F.sum("leavers") * F.sum("stayers")
     return (
         _by_probability(points, keys)

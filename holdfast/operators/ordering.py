@@ -12,8 +12,6 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from holdfast.sources.scratch import checkpoint
-
 VALUES_PER_BUCKET = 250_000
 MAX_BUCKETS = 20_000
 
@@ -33,17 +31,26 @@ def _accumulate(rows: DataFrame, groups: Sequence[str], order: str, weight: str)
 
 
 def running_totals(
-    rows: DataFrame, groups: Sequence[str], bucket: str, order: str, weight: str
+    rows: DataFrame,
+    groups: Sequence[str],
+    bucket: str,
+    order: str,
+    weight: str,
+    wanted: Column | None = None,
 ) -> DataFrame:
     """Add ``before``, the weight of the group's earlier rows, and ``total``, the group's weight.
 
     Column ``bucket`` takes a limited number of values and never falls as ``order`` rises.
+    ``wanted`` is a condition on a bucket's ``before``, weight and ``total``. The rows of a bucket
+    that fails it are left out, and so are never sorted.
     """
     # As fields of a struct, null group values match each other in the join.
     cell = F.struct(*groups, bucket).alias("cell")
     bucket_weights = rows.groupBy(*groups, bucket).agg(F.sum(weight).alias(weight))
-    starts = _accumulate(bucket_weights, groups, bucket, weight).select(
-        cell, F.col("before").alias("start"), "total"
+    starts = (
+        _accumulate(bucket_weights, groups, bucket, weight)
+        .where(F.lit(True) if wanted is None else wanted)
+        .select(cell, F.col("before").alias("start"), "total")
     )
     within_bucket = sum_before(weight, Window.partitionBy("cell").orderBy(order))
     return (
@@ -54,21 +61,20 @@ def running_totals(
 
 
 def running_totals_by_value(
-    counts: DataFrame, groups: Sequence[str], value: str, weight: str
+    counts: DataFrame, groups: Sequence[str], value: str, weight: str, wanted: Column | None = None
 ) -> DataFrame:
-    """``running_totals`` for a table with one row per group and distinct number ``value``.
+    """``running_totals`` for a checkpointed table with a row per group and distinct ``value``.
 
     The buckets are cut at quantiles of the distinct values, so they stay even however the values
     crowd. The cuts decide only how the work is shared out; the totals are exact.
     """
-    counts = checkpoint(counts)
     buckets = min(math.ceil(counts.count() / VALUES_PER_BUCKET), MAX_BUCKETS)
     if buckets <= 1:
         return _accumulate(counts, groups, value, weight)
     shares = [step / buckets for step in range(1, buckets)]
     cuts = {-math.inf, *counts.approxQuantile(value, shares, 0.25 / buckets), math.inf}
     bucketed = Bucketizer(splits=sorted(cuts), inputCol=value, outputCol="bucket").transform(counts)
-    return running_totals(bucketed, groups, "bucket", value, weight).drop("bucket")
+    return running_totals(bucketed, groups, "bucket", value, weight, wanted).drop("bucket")
 
 
 def sort_all(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
@@ -77,7 +83,8 @@ def sort_all(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     Equal rows would share a range partition however many they are. The input partition serves as
     a last sort key, which lets a mass of copies spread over neighbouring partitions.
     """
-    return rows.withColumn("origin", F.spark_partition_id()).orderBy(*order, "origin").drop("origin")
+    marked = rows.withColumn("origin", F.spark_partition_id())
+    return marked.orderBy(*order, "origin").drop("origin")
 
 
 def preview(rows: DataFrame, order: Sequence[Column], size: int = 5) -> DataFrame:

@@ -7,15 +7,17 @@ is approximate and its scaler divides by the sample deviation.
 
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
+from functools import partial
 from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.concurrency import run_together
 from holdfast.functions.subscriber import stated_gender
 from holdfast.operators.ordering import running_totals_by_value
-from holdfast.operators.quantiles import most_frequent, quantile, ranked_values, value_counts
-from holdfast.sources.scratch import materialize
+from holdfast.operators.quantiles import modes, quantiles, value_counts
+from holdfast.sources.scratch import checkpoint, materialize
 
 # The three encodings of gender, and the column that holds each.
 ORDINAL, ONEHOT, SCALED = "ordinal", "onehot", "scaled"
@@ -26,6 +28,19 @@ GENDER_COLUMNS = {ORDINAL: GENDER_CODE, ONEHOT: GENDER_ONEHOT, SCALED: GENDER_SC
 MAX_GENDERS = 10_000
 
 
+def _learn_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
+    if not columns:
+        return {}
+    found = quantiles(checkpoint(value_counts(rows, columns)), {"median": 0.5})
+    return dict.fromkeys(columns) | dict(found.collect())
+
+
+def _learn_modes(rows: DataFrame, columns: Sequence[str]) -> dict[str, int | None]:
+    if not columns:
+        return {}
+    return dict.fromkeys(columns) | dict(modes(value_counts(rows, columns, kind="int")).collect())
+
+
 @dataclass(frozen=True)
 class Imputer:
     """Fills amounts with their exact median and category codes with their commonest value.
@@ -38,19 +53,8 @@ class Imputer:
 
     @classmethod
     def fit(cls, rows: DataFrame, numeric: Sequence[str] = (), codes: Sequence[str] = ()) -> Self:
-        statistics = [most_frequent().try_cast("bigint").alias("mode")]
-        if numeric:
-            values = ranked_values(rows, [*numeric, *codes])
-            statistics.append(quantile(0.5).alias("median"))
-        else:
-            values = value_counts(rows, codes)
-        medians, modes = dict.fromkeys(numeric), dict.fromkeys(codes)
-        for column in values.groupBy("feature").agg(*statistics).collect():
-            if column.feature in medians:
-                medians[column.feature] = column.median
-            else:
-                modes[column.feature] = column.mode
-        return cls(medians, modes)
+        learning = [partial(_learn_medians, rows, numeric), partial(_learn_modes, rows, codes)]
+        return cls(*run_together(rows.sparkSession, learning))
 
     @property
     def fill_values(self) -> dict[str, float | None]:
@@ -175,7 +179,7 @@ def indicator_positions(rows: DataFrame, training: DataFrame, codes: Sequence[st
     Each column has an indicator per value seen in ``training``, in ascending order, and an unseen
     value sets none. The values stay in a table that is joined, so there may be any number.
     """
-    distinct = value_counts(training, codes).withColumn("n", F.lit(1))
+    distinct = checkpoint(value_counts(training, codes).withColumn("n", F.lit(1)))
     vocabulary = materialize(running_totals_by_value(distinct, ["feature"], "value", "n"))
     sizes = dict(vocabulary.groupBy("feature").count().collect())
     encoded, width = rows, 0

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from holdfast.functions.parsing import is_missing, parse
 from holdfast.functions.reporting import percent, report_rows
 from holdfast.operators.joins import join_lookup
-from holdfast.operators.quantiles import QUARTILES, long_form, quartiles, ranked_values, value_counts
+from holdfast.operators.quantiles import QUARTILES, long_form, quantiles, value_counts
 from holdfast.schema import KEY, LABEL, Columns
+from holdfast.sources.scratch import checkpoint
 
 WHISKER_REACH = 1.5
 # A value this close to a fence is on it; the last digits of a mean must not make an outlier.
@@ -146,30 +147,37 @@ def describe(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
                 "n": F.count(name),
                 "mean_value": F.avg(name),
                 "std_value": F.stddev_samp(name),
+                "min_value": F.min(name).cast("double"),
+                "max_value": F.max(name).cast("double"),
             }
             for name in columns
         )
     )
-    spread = (
-        ranked_values(rows, columns)
-        .groupBy("feature")
-        .agg(F.min("value").alias("min_value"), *quartiles(), F.max("value").alias("max_value"))
-    )
-    return moments.join(spread, "feature", "left").withColumnRenamed("feature", "column_name")
+    quartiles = quantiles(checkpoint(value_counts(rows, columns)), QUARTILES)
+    in_order = ["n", "mean_value", "std_value", "min_value", *QUARTILES, "max_value"]
+    described = moments.join(quartiles, "feature", "left")
+    return described.select(F.col("feature").alias("column_name"), *in_order)
 
 
 def estimated_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per class and column, exact count and extremes with quartiles from a mergeable sketch."""
-    sketch = F.percentile_approx("value", list(QUARTILES.values()), QUANTILE_SKETCH_ACCURACY)
+
+    def summary(name: str) -> dict[str, object]:
+        value = F.col(name).cast("double")
+        sketch = F.percentile_approx(value, list(QUARTILES.values()), QUANTILE_SKETCH_ACCURACY)
+        return {
+            "feature": name,
+            "n": F.count(value),
+            "min_value": F.min(value),
+            **{quartile: sketch[index] for index, quartile in enumerate(QUARTILES)},
+            "max_value": F.max(value),
+        }
+
     return (
-        long_form(rows, columns, [LABEL])
-        .groupBy("feature", LABEL)
-        .agg(
-            F.count("*").alias("n"),
-            F.min("value").alias("min_value"),
-            *[sketch[index].alias(name) for index, name in enumerate(QUARTILES)],
-            F.max("value").alias("max_value"),
-        )
+        rows.groupBy(LABEL)
+        .agg(report_rows(map(summary, columns)))
+        .where(F.col("n") > 0)
+        .select("feature", LABEL, "n", "min_value", *QUARTILES, "max_value")
     )
 
 
@@ -184,12 +192,11 @@ def _outlier_side() -> Column:
 def box_stats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The numbers of a box plot per class and column: quartiles, whiskers and outlier count."""
     box = ["feature", LABEL]
-    ranked = ranked_values(rows.where(F.col(LABEL).isNotNull()), columns, [LABEL])
-    counts = ranked.select(*box, "value", "n")
+    counts = checkpoint(value_counts(rows.where(F.col(LABEL).isNotNull()), columns, [LABEL]))
     outlying = _outlier_side().isNotNull()
     inlier = F.when(~outlying, F.col("value"))
     return (
-        join_lookup(counts, ranked.groupBy(*box).agg(*quartiles()), box, "inner")
+        join_lookup(counts, quantiles(counts, QUARTILES, [LABEL]), box, "inner")
         .groupBy(*box, *QUARTILES)
         .agg(
             F.sum("n").alias("n"),
@@ -205,7 +212,7 @@ def outliers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every subscriber's values beyond the whiskers of their class. Reads ``rows`` twice."""
     box = ["feature", LABEL]
     labelled = rows.where(F.col(LABEL).isNotNull())
-    boxes = ranked_values(labelled, columns, [LABEL]).groupBy(*box).agg(*quartiles())
+    boxes = quantiles(checkpoint(value_counts(labelled, columns, [LABEL])), QUARTILES, [LABEL])
     return (
         join_lookup(long_form(labelled, columns, [KEY, LABEL]), boxes, box, "inner")
         .select(KEY, *box, "value", _outlier_side().alias("side"))

@@ -1,10 +1,12 @@
 """Exact quantiles of many columns at once.
 
 Spark's ``percentile`` gathers every distinct value of a group in one buffer. Here the values are
-counted, ranked across the cluster, and a quantile is then an ordinary aggregate over the ranks.
+counted and spread over buckets, and only the buckets that hold a quantile are sorted.
 """
 
-from collections.abc import Sequence
+import operator
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -30,23 +32,31 @@ def value_counts(
     return values.groupBy("feature", "value", *by).agg(F.count("*").alias("n"))
 
 
-def ranked_values(rows: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) -> DataFrame:
-    """``value_counts`` with the number of smaller values (``before``) and of all (``total``)."""
-    return running_totals_by_value(value_counts(rows, columns, by), ["feature", *by], "value", "n")
+def quantiles(counts: DataFrame, shares: Mapping[str, float], by: Sequence[str] = ()) -> DataFrame:
+    """From checkpointed ``value_counts``, a column per named share for each feature and group.
 
+    A quantile lies at position share * (n - 1) of the sorted values, interpolated linearly.
+    """
+    groups, before, value = ["feature", *by], F.col("before"), F.col("value")
+    positions = {name: share * (F.col("total") - 1) for name, share in shares.items()}
+    beside_a_position = reduce(
+        operator.or_,
+        [(before <= F.ceil(at)) & (before + F.col("n") > F.floor(at)) for at in positions.values()],
+    )
 
-def quantile(share: float) -> Column:
-    """Aggregate over ``ranked_values``: the value at position share * (n - 1), interpolated."""
-    position = share * (F.col("total") - 1)
-    lower = F.max(F.when(F.col("before") <= F.floor(position), F.col("value")))
-    upper = F.max(F.when(F.col("before") <= F.ceil(position), F.col("value")))
-    return lower + (upper - lower) * F.max(position - F.floor(position))
+    def value_at(position: Column) -> Column:
+        lower = F.max(F.when(before <= F.floor(position), value))
+        upper = F.max(F.when(before <= F.ceil(position), value))
+        return lower + (upper - lower) * F.max(position - F.floor(position))
 
+    return (
+        running_totals_by_value(counts, groups, "value", "n", beside_a_position)
+        .groupBy(*groups)
+        .agg(*[value_at(position).alias(name) for name, position in positions.items()])
+    )
 
-def quartiles() -> list[Column]:
-    return [quantile(share).alias(name) for name, share in QUARTILES.items()]
 
-
-def most_frequent() -> Column:
-    """Aggregate over ``value_counts``: the commonest value, the smallest one on ties."""
-    return F.min(F.struct((-F.col("n")).alias("rarity"), "value"))["value"]
+def modes(counts: DataFrame) -> DataFrame:
+    """From ``value_counts``, each feature's commonest value as ``mode``; the smallest on ties."""
+    commonest = F.min(F.struct((-F.col("n")).alias("rarity"), "value"))
+    return counts.groupBy("feature").agg(commonest["value"].alias("mode"))

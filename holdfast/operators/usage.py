@@ -57,8 +57,8 @@ def mean_usage_by_cutoff(
 ) -> DataFrame:
     """``mean_usage`` for the window before each ``cut_off_date``, from one pass over the log.
 
-    Days that lie in the same windows are summed together first. Only those sums, and not the log
-    rows, are then repeated for every window that holds them.
+    Days that lie in the same windows are summed together first. That leaves a few sums per
+    subscriber, and only after they have moved are they repeated for every window that holds them.
     """
     windows = [usage_window(cutoff, days) for cutoff in sorted(set(cutoffs))]
     closed = sum((F.col("date") > last).cast("int") for _, last in windows)
@@ -75,7 +75,8 @@ def mean_usage_by_cutoff(
         for measure in MEASURES
     ]
     return (
-        stretches.withColumn("cut_off_date", F.explode(open_cutoffs))
+        stretches.repartition(KEY)
+        .withColumn("cut_off_date", F.explode(open_cutoffs))
         .groupBy(KEY, "cut_off_date")
         .agg(*means, F.sum("n_num_25").alias("number_of_days_used"))
     )

@@ -36,8 +36,9 @@ def members_csv_roundtrip(
 def ingest(work: Workspace, raw: DataFrame, table: Table) -> DataFrame:
     """Type exported text, and set aside the rows with no key or with unreadable values.
 
-    Clean rows go to ``<table>/loaded``. The others go to ``<table>/quarantined`` with their
-    original text. Returns all rows, typed, with their ``bad_columns`` and ``status``.
+    One pass stores clean rows in ``typed_<table>/status=loaded`` and the others in
+    ``typed_<table>/status=quarantined``, where ``text`` holds what was delivered. Returns all rows,
+    typed, with their ``bad_columns`` and ``status``.
     """
     parsed = raw.select(
         *[parse(F.col(name), kind).alias(name) for name, kind in table.columns.items()],
@@ -47,20 +48,13 @@ def ingest(work: Workspace, raw: DataFrame, table: Table) -> DataFrame:
         F.when(F.isnull(name) & ~is_missing(F.col("text")[name]), name) for name in table.columns
     ]
     rejected = F.isnull(KEY) | (F.col("bad_columns") != "")
-    judged = checkpoint(
-        parsed.withColumn("bad_columns", F.concat_ws(",", *unreadable)).withColumns(
-            {
-                "status": F.when(rejected, "quarantined").otherwise("loaded"),
-                "text": F.when(rejected, F.col("text")),
-            }
-        )
+    judged = parsed.withColumn("bad_columns", F.concat_ws(",", *unreadable)).withColumns(
+        {
+            "status": F.when(rejected, "quarantined").otherwise("loaded"),
+            "text": F.when(rejected, F.col("text")),
+        }
     )
-    outputs = {
-        f"{table.name}/loaded": judged.where(~rejected).select(*table.columns),
-        f"{table.name}/quarantined": judged.where(rejected).select("text.*", "bad_columns"),
-    }
-    run_together(work.spark, [partial(work.write, *output) for output in outputs.items()])
-    return judged.drop("text")
+    return work.write(f"typed_{table.name}", judged, partition_by=["status"]).drop("text")
 
 
 def payments_typed_ingest(

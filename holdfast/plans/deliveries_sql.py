@@ -67,7 +67,8 @@ MERGED_LABELS = f"""
 """
 
 MERGED_LOGS = f"""
-    SELECT DISTINCT * FROM (SELECT *, 1 AS delivery FROM {LOGS} UNION ALL SELECT *, 2 FROM {NEXT_LOGS})
+    SELECT DISTINCT *
+    FROM (SELECT *, 1 AS delivery FROM {LOGS} UNION ALL SELECT *, 2 FROM {NEXT_LOGS})
     WHERE msno IS NOT NULL AND date IS NOT NULL
     QUALIFY delivery = max(delivery) OVER (PARTITION BY msno, date)
 """

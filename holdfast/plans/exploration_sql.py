@@ -12,7 +12,8 @@ def _missing_values(rows: str, columns: schema.Columns) -> str:
     return f"WITH subscribers AS ({rows}) " + " UNION ALL ".join(
         f"""
         SELECT '{name}' AS column_name, '{kind}' AS data_type, count(*) AS n_rows,
-            count(*) - count({name}) AS n_missing, 100 * n_missing / nullif(n_rows, 0) AS missing_pct
+            count(*) - count({name}) AS n_missing,
+            100 * n_missing / nullif(n_rows, 0) AS missing_pct
         FROM subscribers
         """
         for name, kind in columns.items()

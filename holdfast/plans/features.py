@@ -123,11 +123,15 @@ def downsampled_train(
 
 
 def stored_training_features(work: Workspace, data_dir: str, encoding: str = ONEHOT) -> FeatureSet:
-    """The workspace's downsampled training rows together with its untouched validation rows."""
-    if not downsampled_store(work).has(encoding):
+    """The workspace's downsampled training rows together with its untouched validation rows.
+
+    Training rows that were drawn from features that have since been refitted are drawn again.
+    """
+    encoded, downsampled = encoded_store(work), downsampled_store(work)
+    if not downsampled.has(encoding) or downsampled.read_steps() != encoded.read_steps():
         downsampled_train(work.spark, data_dir, work.folder)
-    training = downsampled_store(work).read(encoding)
-    validation = encoded_store(work).read(encoding).split(VALIDATION)
+    training = downsampled.read(encoding)
+    validation = encoded.read(encoding).split(VALIDATION)
     return replace(training, rows=training.rows.unionByName(validation))
 
 
@@ -168,7 +172,7 @@ def next_month_features(
     """Prepare the next cohort for scoring with the fill values and genders saved from February."""
     work = Workspace(spark, work_dir)
     store = encoded_store(work)
-    if not store.has(*BOTH_ENCODINGS):
+    if not store.read_steps():
         store.write_steps(split_and_encode(engineered_rows(work, data_dir)).steps)
     rows = prepare_next_month(work, data_dir, store.read_steps(), cutoff, strict)
     return rows.select(KEY, LABEL, *MEANS_LAYOUT.columns, GENDER_CODE, GENDER_ONEHOT)

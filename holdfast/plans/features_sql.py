@@ -27,7 +27,8 @@ def standardised(rows: str, layout: FeatureLayout) -> str:
         WITH unscaled AS ({rows}), training AS (FROM unscaled WHERE split = 'train'),
         shares AS (
             SELECT place, avg(entry) AS share FROM (
-                SELECT unnest(gender_onehot) AS entry, generate_subscripts(gender_onehot, 1) AS place
+                SELECT unnest(gender_onehot) AS entry,
+                    generate_subscripts(gender_onehot, 1) AS place
                 FROM training)
             GROUP BY place)
         SELECT msno, split, is_churn, {each(STANDARDISED, layout.columns)},

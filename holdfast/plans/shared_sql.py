@@ -3,7 +3,7 @@
 from collections.abc import Iterable
 
 from holdfast import schema
-from holdfast.schema import KEY, MEASURES, PAYMENT_COLUMNS, USAGE_SUM_COLUMNS, Table
+from holdfast.schema import MEASURES, PAYMENT_COLUMNS, USAGE_SUM_COLUMNS, Table
 
 _READING_RULES = {
     "string": "nullif({0}, '')",
@@ -27,7 +27,8 @@ def parsed(column: str, kind: str) -> str:
 
 
 def typed(table: Table) -> str:
-    values = [f"{parsed(name, kind)} AS {name}" for name, kind in table.columns.items() if name != KEY]
+    _, *columns = table.columns.items()
+    values = [f"{parsed(name, kind)} AS {name}" for name, kind in columns]
     return f"(SELECT msno, {', '.join(values)} FROM {table.name})"
 
 

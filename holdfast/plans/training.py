@@ -1,4 +1,8 @@
-"""Fitting single models, and scoring the subscribers that were held out from them."""
+"""Fitting single models, and scoring the subscribers that were held out from them.
+
+``settings`` replace some of a family's defaults. Every model learns from rebalanced rows, and its
+probabilities reflect that class mix and not the cohort's.
+"""
 
 from collections.abc import Sequence
 from typing import Any
@@ -10,7 +14,7 @@ from holdfast.functions import scores
 from holdfast.functions.subscriber import in_split
 from holdfast.learning import families
 from holdfast.learning.boosting import probabilities_by_round
-from holdfast.learning.families import Family
+from holdfast.learning.families import Family, Settings
 from holdfast.learning.model_store import ModelStore
 from holdfast.learning.models import ChurnModel, fit_model, training_set
 from holdfast.operators.features import FeatureSet
@@ -26,7 +30,9 @@ from holdfast.sources.workspace import Workspace
 # The form in which each family takes the February features.
 ENCODINGS = {
     families.LOGISTIC_REGRESSION.name: SCALED,
+    families.DECISION_TREE.name: ONEHOT,
     families.RANDOM_FOREST.name: ONEHOT,
+    families.GRADIENT_BOOSTING.name: ONEHOT,
     families.BOOSTING_DEPTHWISE.name: ONEHOT,
     families.BOOSTING_CATEGORICAL.name: ORDINAL,
 }
@@ -63,46 +69,59 @@ def measure(model: ChurnModel, rows: DataFrame, metrics: Sequence[str]) -> dict[
     return evaluate(labelled_scores(model, rows), metrics).first().asDict()
 
 
-def _held_out_scores(features: FeatureSet, family: Family) -> DataFrame:
-    scored = fit_model(features, family).score(features.split(VALIDATION, TEST))
+def _held_out_scores(features: FeatureSet, family: Family, settings: Settings | None) -> DataFrame:
+    scored = fit_model(features, family, settings).score(features.split(VALIDATION, TEST))
     return scored.select(KEY, SPLIT, LABEL, "probability", "prediction")
 
 
-def _score_february(spark: SparkSession, data_dir: str, family: Family) -> DataFrame:
-    return _held_out_scores(features_for(spark, data_dir, family), family).drop(SPLIT)
-
+def _score_february(
+    spark: SparkSession, data_dir: str, family: Family, settings: Settings | None
+) -> DataFrame:
+    return _held_out_scores(features_for(spark, data_dir, family), family, settings).drop(SPLIT)
 
-def logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the validation subscribers with an L2-penalised logistic model.
 
-    As with all models here, the probabilities reflect the downsampled class mix.
-    """
-    return _score_february(spark, data_dir, families.LOGISTIC_REGRESSION)
+def logistic_regression(
+    spark: SparkSession, data_dir: str, *, settings: Settings | None = None
+) -> DataFrame:
+    """Score the validation subscribers with an L2-penalised logistic model."""
+    return _score_february(spark, data_dir, families.LOGISTIC_REGRESSION, settings)
 
 
-def random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+def random_forest(
+    spark: SparkSession, data_dir: str, *, settings: Settings | None = None
+) -> DataFrame:
     """Score the validation subscribers with a forest of 100 fully grown trees."""
-    return _score_february(spark, data_dir, families.RANDOM_FOREST)
+    return _score_february(spark, data_dir, families.RANDOM_FOREST, settings)
 
 
-def boosting_depthwise(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_depthwise(
+    spark: SparkSession, data_dir: str, *, settings: Settings | None = None
+) -> DataFrame:
     """Score the validation subscribers with boosted trees of limited depth."""
-    return _score_february(spark, data_dir, families.BOOSTING_DEPTHWISE)
+    return _score_february(spark, data_dir, families.BOOSTING_DEPTHWISE, settings)
 
 
-def boosting_categorical(spark: SparkSession, data_dir: str) -> DataFrame:
+def boosting_categorical(
+    spark: SparkSession, data_dir: str, *, settings: Settings | None = None
+) -> DataFrame:
     """Score the validation subscribers with boosted trees that treat gender as a category."""
-    return _score_february(spark, data_dir, families.BOOSTING_CATEGORICAL)
+    return _score_february(spark, data_dir, families.BOOSTING_CATEGORICAL, settings)
 
 
-def decision_tree(spark: SparkSession, data_dir: str) -> DataFrame:
+def decision_tree(
+    spark: SparkSession, data_dir: str, *, settings: Settings | None = None
+) -> DataFrame:
     """Score the held-out subscribers of the totals table with one fully grown tree."""
-    return _held_out_scores(totals_training_features(spark, data_dir), families.DECISION_TREE)
+    features = totals_training_features(spark, data_dir)
+    return _held_out_scores(features, families.DECISION_TREE, settings)
 
 
-def gradient_boosting(spark: SparkSession, data_dir: str) -> DataFrame:
+def gradient_boosting(
+    spark: SparkSession, data_dir: str, *, settings: Settings | None = None
+) -> DataFrame:
     """Score the held-out subscribers of the totals table with shallow boosted trees."""
-    return _held_out_scores(totals_training_features(spark, data_dir), families.GRADIENT_BOOSTING)
+    features = totals_training_features(spark, data_dir)
+    return _held_out_scores(features, families.GRADIENT_BOOSTING, settings)
 
 
 def logistic_l1_coefficients(spark: SparkSession, data_dir: str, *, c: float = 1.0) -> DataFrame:

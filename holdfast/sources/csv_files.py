@@ -1,6 +1,6 @@
 """CSV files with a header that carry any text unharmed."""
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from holdfast.schema import Columns, ddl
 
@@ -22,11 +22,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.mode("overwrite").options(**DIALECT).csv(path)
 
 
-def _reader(spark: SparkSession, path: str) -> DataFrameReader:
-    """A reader for files from elsewhere, whose lines end the way that their header does."""
+def dialect_of(spark: SparkSession, path: str) -> dict[str, object]:
+    """The options for files from elsewhere, whose lines end the way that their header does."""
     header = spark.read.text(path, lineSep="\n").first()
     line_end = "\r\n" if header and header.value.endswith("\r") else "\n"
-    return spark.read.options(**DIALECT | {"lineSep": line_end})
+    return DIALECT | {"lineSep": line_end}
 
 
 def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
@@ -35,12 +35,14 @@ def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = True) ->
     ``multiline`` allows line breaks within quoted values, at the price of one task per file. A
     file whose header differs from the others' is an error and not silently misread.
     """
-    return _reader(spark, path).csv(path, multiLine=multiline, enforceSchema=False)
+    reader = spark.read.options(**dialect_of(spark, path))
+    return reader.csv(path, multiLine=multiline, enforceSchema=False)
 
 
 def read_csv_inferred(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
     """Like ``read_csv_text``, with the types that an extra pass over the values suggests."""
-    return _reader(spark, path).csv(path, multiLine=multiline, inferSchema=True)
+    reader = spark.read.options(**dialect_of(spark, path))
+    return reader.csv(path, multiLine=multiline, inferSchema=True)
 
 
 def read_csv_typed(spark: SparkSession, path: str, columns: Columns) -> DataFrame:

@@ -55,7 +55,8 @@ class FeatureStore:
         self.work.write_json(f"{self.stage}/preprocessing.json", steps_to_json(steps))
 
     def read_steps(self) -> tuple[Step, ...]:
-        return steps_from_json(self.work.read_json(f"{self.stage}/preprocessing.json"))
+        """The saved steps, or none if they have not been saved."""
+        return steps_from_json(self.work.read_json(f"{self.stage}/preprocessing.json") or ())
 
     def _table(self, encoding: str) -> str:
         if encoding not in GENDER_COLUMNS:

@@ -45,17 +45,14 @@ def write_json(spark: SparkSession, path: str, document: Any) -> None:
 
 
 def read_json(spark: SparkSession, path: str) -> Any:
+    """The document, or None if it is absent or its writer was stopped halfway."""
     file_system, location = _locate(spark, path)
+    if not file_system.exists(location):
+        return None
     stream = file_system.open(location)
     try:
         return json.loads(stream.readAllBytes())
-    finally:
-        stream.close()
-
-
-def read_json_if_whole(spark: SparkSession, path: str) -> Any:
-    """The document, or None if it is absent or its writer was stopped halfway."""
-    try:
-        return read_json(spark, path) if exists(spark, path) else None
     except json.JSONDecodeError:
         return None
+    finally:
+        stream.close()

@@ -45,7 +45,7 @@ class PartitionedTable:
 
     def finish_rewrite(self) -> None:
         """Complete a rewrite that was stopped, if there is one."""
-        if pending := files.read_json_if_whole(self.spark, self._pending_note):
+        if pending := files.read_json(self.spark, self._pending_note):
             self.replace_partitions(self._read(pending["staged"]))
             files.write_json(self.spark, self._pending_note, None)
 

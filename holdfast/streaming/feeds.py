@@ -7,12 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from holdfast.schema import Columns, Table, ddl
-from holdfast.sources.csv_files import DIALECT
-from holdfast.sources.exports import read_raw
+from holdfast.sources import files
+from holdfast.sources.csv_files import dialect_of
+from holdfast.sources.exports import locate, read_raw
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.workspace import Workspace
 
-REPLAY_BATCHES = 3
+BATCHES = 3
+MOST_FILES_PER_BATCH = 10_000
 
 
 def watch_folder(
@@ -20,32 +22,34 @@ def watch_folder(
     folder: str,
     columns: Columns,
     file_format: str = "parquet",
-    files_per_batch: int = 1_000,
+    files_per_batch: int = MOST_FILES_PER_BATCH,
 ) -> DataFrame:
     """The rows of the Parquet or CSV files that arrive in a folder, under a declared schema."""
     reader = spark.readStream.schema(ddl(columns)).option("maxFilesPerTrigger", files_per_batch)
     # By default a file is ignored if it is a week older than the newest one.
     reader = reader.option("maxFileAge", "36500d")
     if file_format == "csv":
-        reader = reader.options(**DIALECT, multiLine=True, enforceSchema=False)
+        reader = reader.options(**dialect_of(spark, folder), multiLine=True, enforceSchema=False)
     return reader.format(file_format).load(folder)
 
 
-def replay(work: Workspace, data_dir: str, table: Table, batches: int = REPLAY_BATCHES) -> DataFrame:
-    """A whole export as a stream of about ``batches`` batches, to give a stream its history.
+def follow(work: Workspace, data_dir: str, table: Table, batches: int = BATCHES) -> DataFrame:
+    """An export as a stream: its present rows in about ``batches`` batches, then any new files.
 
-    The export is laid into the workspace's ``inbox/<table>`` once. Parquet files with the same
-    columns that are put there later are picked up as well.
+    An export that is a folder is watched where it is. One that is a single file is first divided
+    into the workspace's ``inbox/<table>``, and further Parquet files are expected there.
     """
-    inbox = f"inbox/{table.name}"
-    export = read_raw(work.spark, data_dir, table)
-    if not work.has(inbox):
-        rows_per_file = math.ceil(export.count() / batches)
-        writer = export.write.mode("overwrite").option("maxRecordsPerFile", rows_per_file)
-        writer.parquet(work.path(inbox))
-    n_files = len(work.spark.read.schema(export.schema).parquet(work.path(inbox)).inputFiles())
-    files_per_batch = max(1, n_files // batches)
-    return watch_folder(work.spark, work.path(inbox), dict(export.dtypes), "parquet", files_per_batch)
+    spark = work.spark
+    source, export = locate(spark, data_dir, table), read_raw(spark, data_dir, table)
+    file_format = source.rpartition(".")[2]
+    if not files.is_folder(spark, source):
+        source, file_format = work.path(f"inbox/{table.name}"), "parquet"
+        if not files.is_finished(spark, source):
+            rows_per_file = math.ceil(export.count() / batches)
+            export.write.option("maxRecordsPerFile", rows_per_file).parquet(source, "overwrite")
+        export = spark.read.schema(export.schema).parquet(source)
+    files_per_batch = min(max(len(export.inputFiles()) // batches, 1), MOST_FILES_PER_BATCH)
+    return watch_folder(spark, source, dict(export.dtypes), file_format, files_per_batch)
 
 
 def _start(

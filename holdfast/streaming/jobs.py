@@ -1,6 +1,6 @@
 """Streams that keep stored tables current, and go on where they were after a stop.
 
-Each job first replays its export and then takes whatever else has arrived in its inbox. With an
+Each job works through its export and then takes any files that have been added to it. With an
 ``interval`` it keeps running; without one it ends when it has caught up and returns the table.
 None of them sets a watermark, because a row counts however late it comes.
 """
@@ -29,7 +29,7 @@ from holdfast.schema import FEBRUARY_CUTOFF, KEY, MARCH_CUTOFF, USAGE_WINDOW_DAY
 from holdfast.sources.exports import read_export, typed, typed_log_days, typed_records
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.workspace import Workspace
-from holdfast.streaming.feeds import REPLAY_BATCHES, append_to, replay, upsert_into, wait_for
+from holdfast.streaming.feeds import BATCHES, append_to, follow, upsert_into, wait_for
 
 
 def _current(work: Workspace, name: str, key: str) -> DataFrame:
@@ -43,7 +43,7 @@ def stream_usage_means(
     *,
     cutoff: date = FEBRUARY_CUTOFF,
     window_days: int = USAGE_WINDOW_DAYS,
-    batches: int = REPLAY_BATCHES,
+    batches: int = BATCHES,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each labelled subscriber's usage features current as log files arrive.
@@ -52,7 +52,7 @@ def stream_usage_means(
     """
     work = Workspace(spark, work_dir)
     first, last = usage_window(cutoff, window_days)
-    arriving = replay(work, data_dir, schema.USER_LOGS, batches)
+    arriving = follow(work, data_dir, schema.USER_LOGS, batches)
     usage = mean_usage(typed_log_days(arriving, schema.USER_LOGS, first, last))
     cohort = read_export(spark, data_dir, schema.LABELS)
     name = f"live_usage/{first}_to_{last}"
@@ -67,12 +67,12 @@ def stream_latest_payment(
     data_dir: str,
     work_dir: str | None = None,
     *,
-    batches: int = REPLAY_BATCHES,
+    batches: int = BATCHES,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep every subscriber's latest payment and payment count current, in any arrival order."""
     work = Workspace(spark, work_dir)
-    payments = typed(replay(work, data_dir, schema.PAYMENTS, batches), schema.PAYMENTS)
+    payments = typed(follow(work, data_dir, schema.PAYMENTS, batches), schema.PAYMENTS)
     latest = latest_payments(payments, n_payments=F.count("*"))
     wait_for(upsert_into(work, "live_payments", latest, KEY, interval))
     return _current(work, "live_payments", KEY)
@@ -83,7 +83,7 @@ def stream_daily_usage(
     data_dir: str,
     work_dir: str | None = None,
     *,
-    batches: int = REPLAY_BATCHES,
+    batches: int = BATCHES,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep listening totals per day, counting a row that is sent twice only once.
@@ -92,7 +92,7 @@ def stream_daily_usage(
     the whole row and not by subscriber. Rows without key or date go to ``live_logs_set_aside``.
     """
     work = Workspace(spark, work_dir)
-    arriving = replay(work, data_dir, schema.NEXT_USER_LOGS, batches)
+    arriving = follow(work, data_dir, schema.NEXT_USER_LOGS, batches)
     totals = (
         typed(arriving, schema.NEXT_USER_LOGS)
         .where(has_subscriber_day())
@@ -112,14 +112,15 @@ def stream_score_monitor(
     data_dir: str,
     work_dir: str | None = None,
     *,
-    batches: int = REPLAY_BATCHES,
+    batches: int = BATCHES,
     interval: str | None = None,
 ) -> DataFrame:
     """Keep each run's validation F1 and log loss current while its scores are still arriving."""
     work = Workspace(spark, work_dir)
-    arriving = typed_records(replay(work, data_dir, schema.PAST_SCORES, batches), schema.PAST_SCORES)
+    arriving = follow(work, data_dir, schema.PAST_SCORES, batches)
     counts = (
-        arriving.where(in_split(VALIDATION))
+        typed_records(arriving, schema.PAST_SCORES)
+        .where(in_split(VALIDATION))
         .withColumn("label", F.when(scores.is_usable(), F.col("label")))
         .select("run_id", "label", "probability", *scores.class_weights())
         .groupBy("run_id")
@@ -140,7 +141,7 @@ def stream_churn_scoring(
     work_dir: str | None = None,
     *,
     cutoff: date = MARCH_CUTOFF,
-    batches: int = REPLAY_BATCHES,
+    batches: int = BATCHES,
     interval: str | None = None,
 ) -> DataFrame:
     """Score subscribers with the saved logistic model as they come up for renewal.
@@ -154,7 +155,7 @@ def stream_churn_scoring(
     if not work.has(stored):
         prepared = prepare_next_month(work, data_dir, model.input.steps, cutoff)
         work.write(stored, prepared.drop(schema.LABEL))
-    due = replay(work, data_dir, schema.NEXT_LABELS, batches).select(KEY).dropDuplicates()
+    due = follow(work, data_dir, schema.NEXT_LABELS, batches).select(KEY).dropDuplicates()
     scored = model.score(due.join(work.read(stored), KEY)).select(KEY, "probability", "prediction")
     name = f"renewal_scores/{cutoff}"
     wait_for(append_to(work, name, scored, interval))

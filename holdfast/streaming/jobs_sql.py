@@ -17,6 +17,8 @@ DAILY_TOTALS = f"""
 VALIDATION_METRICS = f"""
     SELECT run_id, n_logged - coalesce(n_rows, 0) AS n_unusable,
         {each("coalesce({0}, 0) AS {0}", ["tp", "fp", "tn", "fn", "f1_score"])}, log_loss
-    FROM (SELECT run_id, count(*) AS n_logged FROM past_scores WHERE split = 'validation' GROUP BY 1)
+    FROM (
+        SELECT run_id, count(*) AS n_logged
+        FROM past_scores WHERE split = 'validation' GROUP BY run_id)
     LEFT JOIN {ON_VALIDATION} USING (run_id)
 """

@@ -11,7 +11,8 @@ def shuffled(keys, prefix):
 
 def folds_by_key(labels_by_key, folds=5):
     classes = [[key for key, label in labels_by_key.items() if label == each] for each in (0, 1)]
-    return {key: at % folds for keys in classes for at, key in enumerate(shuffled(keys, "10:folds"))}
+    orders = [shuffled(keys, "10:folds") for keys in classes]
+    return {key: at % folds for order in orders for at, key in enumerate(order)}
 
 
 def roc_auc(labels, probabilities):

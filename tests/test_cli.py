@@ -25,7 +25,7 @@ def test_every_job_explains_itself(capsys):
         ("downsampled_train d --encodings onehot", {"encodings": ["onehot"], "fraction": 0.3}),
         ("tuned_model_search d", {"draws": 50}),
         ("auto_model_selection d --lineup decision_tree", {"lineup": [DECISION_TREE], "draws": 10}),
-        ('boosting_search_refinement d --refined-grid {"rate":[1]}', {"refined_grid": {"rate": [1]}}),
+        ('random_forest d --settings {"trees":5}', {"settings": {"trees": 5}}),
     ],
 )
 def test_options_get_the_types_of_the_jobs_parameters(words, expected):

@@ -39,8 +39,10 @@ def test_quarantined_rows_keep_their_original_text(spark, work_dir):
     )
     deliveries.ingest(work, raw, schema.LABELS)
     deliveries.ingest(work, raw, schema.LABELS)
-    assert_rows(work.read("churn_labels/loaded"), [("ann", 1), ("bob", None)])
-    assert_rows(work.read("churn_labels/quarantined"), [("cy", "yes", "is_churn"), ("", "0", "")])
+    loaded = work.read("typed_churn_labels/status=loaded").select("msno", "is_churn")
+    rejected = work.read("typed_churn_labels/status=quarantined").select("text.*", "bad_columns")
+    assert_rows(loaded, [("ann", 1), ("bob", None)])
+    assert_rows(rejected, [("cy", "yes", "is_churn"), ("", "0", "")])
 
 
 def test_reloading_a_day_replaces_only_that_day(spark, tmp_path, work_dir):
@@ -62,7 +64,10 @@ def test_correcting_prices_again_changes_nothing(spark, awkward_dir, work_dir):
 
 @pytest.mark.parametrize(
     ("job", "delivery"),
-    [(deliveries.latest_payment_upsert, "payments_v2"), (deliveries.labels_upsert, "churn_labels_v2")],
+    [
+        (deliveries.latest_payment_upsert, "payments_v2"),
+        (deliveries.labels_upsert, "churn_labels_v2"),
+    ],
 )
 def test_a_second_upsert_needs_no_first_delivery_and_changes_nothing(
     spark, awkward_dir, tmp_path, work_dir, job, delivery

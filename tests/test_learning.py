@@ -38,7 +38,8 @@ def subscribers(spark):
         margin = 3 * cancel - 0.2 * plays + 2 * (gender in ("a", "c")) - 1
         left = int(chance.random() < 1 / (1 + np.exp(-margin)))
         values = (price, price - discount, discount, None if number % 17 == 0 else plays, cancel, 7)
-        rows.append((f"k{number}", "train" if number < 350 else "validation", left, *values, gender))
+        split = "train" if number < 350 else "validation"
+        rows.append((f"k{number}", split, left, *values, gender))
     columns = """msno string, split string, is_churn int, price double, paid double,
         discount double, plays double, cancel int, constant int, gender string"""
     return spark.createDataFrame(rows, columns).coalesce(2).checkpoint()
@@ -86,7 +87,8 @@ def test_logistic_fit_reaches_the_minimum(training, penalty, c):
     best = brute_force.logistic_weights(x, labels, penalty, c)
     assert found == pytest.approx(brute_force.logistic_probabilities(x, best), abs=1e-8)
     size = np.abs(best[:-1]).sum() if penalty == "l1" else best[:-1] @ best[:-1] / 2
-    assert fitted.objective == pytest.approx(c * len(x) * brute_force.log_loss(labels, found) + size)
+    summed_loss = len(x) * brute_force.log_loss(labels, found)
+    assert fitted.objective == pytest.approx(c * summed_loss + size)
     assert fitted.weights[training.input.terms.index("constant")] == 0
 
 
@@ -128,8 +130,8 @@ def test_a_single_tree_is_grown_until_it_fits_its_training_rows(features):
 
 
 def test_a_forest_does_not_depend_on_how_its_input_is_divided(features):
-    shuffled = replace(features, rows=features.rows.repartition(5))
-    forests = [fit_model(each, families.RANDOM_FOREST, {"trees": 5}) for each in (features, shuffled)]
+    inputs = (features, replace(features, rows=features.rows.repartition(5)))
+    forests = [fit_model(each, families.RANDOM_FOREST, {"trees": 5}) for each in inputs]
     assert_rows(chances(forests[0], features.rows), chances(forests[1], features.rows).collect(), 0)
     assert len(forests[0].classifier.trees) == 5
 
@@ -142,8 +144,23 @@ def test_gender_code_is_split_as_a_set_and_not_as_an_amount(features):
 
 
 def test_training_rows_of_one_class_are_an_error(features):
+    stayers = replace(features, rows=features.rows.where("is_churn = 0"))
     with pytest.raises(ValueError, match="both leavers and stayers"):
-        fit_model(replace(features, rows=features.rows.where("is_churn = 0")), families.DECISION_TREE)
+        fit_model(stayers, families.DECISION_TREE)
+
+
+@pytest.mark.parametrize(
+    ("family", "setting"),
+    [
+        (families.BOOSTING_CATEGORICAL, "reg_alpha"),
+        (families.GRADIENT_BOOSTING, "loss"),
+        (families.RANDOM_FOREST, "rounds"),
+        (families.LOGISTIC_REGRESSION, "solver"),
+    ],
+)
+def test_a_setting_that_would_have_no_effect_is_rejected(family, setting):
+    with pytest.raises(ValueError, match=f"{family.name} does not support .*{setting}"):
+        family.estimator({setting: 1})
 
 
 def test_earlier_rounds_score_like_shorter_models(training):

@@ -10,7 +10,15 @@ import pytest
 
 from holdfast.learning import families
 from holdfast.learning.model_store import ModelStore, UnknownModelError
-from holdfast.plans import comparison, features_sql, scoring, searches, selection, totals_sql, training
+from holdfast.plans import (
+    comparison,
+    features_sql,
+    scoring,
+    searches,
+    selection,
+    totals_sql,
+    training,
+)
 from holdfast.sources.run_log import RunLog
 from holdfast.sources.workspace import Workspace
 from tests import brute_force
@@ -78,8 +86,9 @@ def test_l1_coefficients_reach_the_minimum_that_they_state(spark, small_dir):
 )
 def test_full_size_trees_rank_all_held_out_subscribers(spark, small_dir, job, prepared, least_auc):
     scored = job(spark, small_dir).collect()
-    _, held_out = run_sql(small_dir, f"SELECT msno, is_churn FROM ({prepared}) WHERE split <> 'train'")
-    assert sorted((row.msno, row.is_churn) for row in scored) == sorted(held_out)
+    _, held_out = run_sql(small_dir, f"FROM ({prepared}) WHERE split <> 'train'")
+    expected = [(key, label) for key, _, label, *_ in held_out]
+    assert sorted((row.msno, row.is_churn) for row in scored) == sorted(expected)
     assert all(0 <= row.probability <= 1 for row in scored)
     assert all(row.prediction == (row.probability > 0.5) for row in scored)
     assert auc(scored) >= least_auc
@@ -112,12 +121,13 @@ def test_logistic_searches_agree_with_a_local_cross_validation(work, awkward_dir
         out = np.array([fold_of[key] == fold for key in keys])
         weights = brute_force.logistic_weights(x[~out], labels[~out])
         scored = labels[out], brute_force.logistic_probabilities(x[out], weights)
-        metrics = [each(*scored) for each in (brute_force.f1, brute_force.roc_auc, brute_force.log_loss)]
-        expected.append((fold, out.sum(), labels[out].sum(), *metrics))
+        metrics = (brute_force.f1, brute_force.roc_auc, brute_force.log_loss)
+        expected.append((fold, out.sum(), labels[out].sum(), *[each(*scored) for each in metrics]))
     assert_rows(searches.cross_validate(work.spark, awkward_dir), expected, tolerance=1e-7)
 
     fits = searches.search_resume(work.spark, awkward_dir, work.folder).collect()
-    assert sorted(row[:3] for row in fits) == [(n, f, 1 + n // 2) for n in range(4) for f in range(5)]
+    attempts = [(number, fold, 1 + number // 2) for number in range(4) for fold in range(5)]
+    assert sorted(row[:3] for row in fits) == attempts
     grid = searches.logistic_grid_search(work.spark, awkward_dir, work.folder).collect()
     assert [row[:3] for row in grid] == [(0, "l2", 1), (1, "l2", 0.5), (2, "l1", 1), (3, "l1", 0.5)]
     assert grid[0].std_f1 == pytest.approx(np.std([row[3] for row in expected]))
@@ -152,13 +162,15 @@ def test_baseline_and_tuned_runs_are_recorded_side_by_side(work, small_dir):
         *folders, folds=2, lineup=list(map(shortened, comparison.TUNED_FAMILIES))
     ).collect()
     assert [row.n_candidates for row in tuned] == [4, 2, 2]
-    assert all(row.validation_auc_roc > 0.75 for row in baselines + tuned)
+    runs = baselines + tuned
+    assert all(row.validation_auc_roc > 0.75 for row in runs)
     assert_rows(
         RunLog(work).read().select("run_name", "metric", "value"),
-        [(row.run_name, name, row[name]) for row in baselines + tuned for name in comparison.RUN_METRICS],
+        [(row.run_name, name, row[name]) for row in runs for name in comparison.RUN_METRICS],
     )
     for row in tuned:
-        means = dict(work.read(f"searches/{row.model_name}").groupBy("params").avg("f1_score").collect())
+        fold_scores = work.read(f"searches/{row.model_name}")
+        means = dict(fold_scores.groupBy("params").avg("f1_score").collect())
         assert row.mean_cv_f1_score == pytest.approx(means[row.best_params]) == max(means.values())
         assert ModelStore(work).has(row.model_name)
 
@@ -176,7 +188,12 @@ def test_selection_on_the_totals(work, small_dir):
     assert [row.position for row in ranked] == [1, 2, 3, 4, 5]
     assert all(ModelStore(work).has(family.name) for family in lineup)
 
-    results = selection.shortlist_test_evaluation(work.spark, small_dir, work.folder, lineup=lineup)
+    tuned_forest = set(Path(work.path("models/random_forest")).rglob("part-*"))
+    shutil.rmtree(work.path("models/decision_tree"))
+    results = selection.shortlist_test_evaluation(
+        work.spark, small_dir, work.folder, keep_saved=True, lineup=lineup
+    )
+    assert set(Path(work.path("models/random_forest")).rglob("part-*")) == tuned_forest
     sql = f"SELECT split, count(*), sum(is_churn) FROM ({totals_sql.ENCODED_TOTALS}) GROUP BY 1"
     sizes = {row[0]: row for row in run_sql(small_dir, sql)[1]}
     assert_rows(

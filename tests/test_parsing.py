@@ -12,7 +12,8 @@ READINGS = {
         " +007 ": 7,
         "-2147483648": -(2**31),
         "0" * 40 + "12": 12,
-        **dict.fromkeys(["", " ", "2147483648", "3.7", "3.", "1e2", "1 2", "\t4", "4\n", "１２", "+"]),
+        **dict.fromkeys(["", " ", "2147483648", "3.7", "3.", "1e2", "1 2", "\t4", "4\n"]),
+        **dict.fromkeys(["１２", "+", "-", ".", "\t", "Y"]),
     },
     "double": {
         "149": 149.0,

@@ -77,7 +77,8 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
 
 
 def test_a_mass_of_copies_is_sorted_by_several_tasks(spark):
-    copies = spark.range(9_000, numPartitions=8).select(F.least(F.col("id") % 10, F.lit(1)).alias("x"))
+    mostly_one = F.least(F.col("id") % 10, F.lit(1))
+    copies = spark.range(9_000, numPartitions=8).select(mostly_one.alias("x"))
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         parts = ordering.sort_all(copies, [F.asc("x")]).rdd.glom().collect()
     assert [row.x for part in parts for row in part] == [0] * 900 + [1] * 8_100

@@ -24,7 +24,8 @@ def test_lottery_picks_exactly_the_lowest_tickets(spark):
     order = brute_force.shuffled([row.msno for row in rows.collect()], "3:purpose")
     lottery = sampling.Lottery(rows, "purpose", 3)
     for wanted in (0, 1, 2, 7_777, 19_999, 20_000):
-        assert {row.msno for row in rows.where(lottery.first(wanted)).collect()} == {*order[:wanted]}
+        winners = rows.where(lottery.first(wanted)).collect()
+        assert {row.msno for row in winners} == set(order[:wanted])
     rows.unpersist()
 
 

@@ -104,8 +104,8 @@ def test_a_workspace_name_cannot_leave_the_folder(spark, work_dir, name):
 
 def test_a_document_that_was_cut_short_counts_as_absent(spark, tmp_path):
     (tmp_path / "note.json").write_text('{"staged": "/sha')
-    assert files.read_json_if_whole(spark, str(tmp_path / "note.json")) is None
-    assert files.read_json_if_whole(spark, str(tmp_path / "other.json")) is None
+    assert files.read_json(spark, str(tmp_path / "note.json")) is None
+    assert files.read_json(spark, str(tmp_path / "other.json")) is None
 
 
 def test_keyed_table_keeps_the_newest_row_across_snapshots(spark, work_dir):
@@ -136,7 +136,8 @@ def test_run_log_keeps_earlier_runs_and_never_doubles_one(spark, work_dir):
     first, second = Run("first", {"c": 1}, {"f1": 0.5, "auc": None}), Run("second", {}, {"f1": 0.6})
     for run in (first, second, first):
         log.record(run)
-    assert_rows(
-        log.read(),
-        [(first.run_id, "f1", "first", '{"c": 1}', 0.5), (second.run_id, "f1", "second", "{}", 0.6)],
-    )
+    expected = [
+        (first.run_id, "f1", "first", '{"c": 1}', 0.5),
+        (second.run_id, "f1", "second", "{}", 0.6),
+    ]
+    assert_rows(log.read(), expected)

@@ -7,7 +7,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from holdfast.operators import metrics, ordering, profiling
-from holdfast.operators.quantiles import quartiles, ranked_values
+from holdfast.operators.quantiles import QUARTILES, quantiles, value_counts
 from holdfast.plans import audits, evaluation, exploration
 from holdfast.plans.shared_sql import LABELS, LOGS
 from holdfast.schema import MEASURES
@@ -29,7 +29,7 @@ def many_buckets():
 @given(st.lists(st.floats(-1e9, 1e9) | st.sampled_from([0.0, -0.0, 3.0]), min_size=12, max_size=80))
 def test_quartiles_are_exact(spark, values):
     rows = spark.createDataFrame([(value,) for value in [None, *values]], "x double")
-    found = ranked_values(rows, ["x"]).agg(*quartiles())
+    found = quantiles(value_counts(rows, ["x"]).checkpoint(), QUARTILES).drop("feature")
     assert_rows(found, [np.quantile(values, [0.25, 0.5, 0.75]).tolist()], tolerance=1e-6)
 
 

@@ -35,7 +35,7 @@ def work(spark, work_dir):
     return Workspace(spark, work_dir)
 
 
-def test_model_dataset_stores_its_ingredients_and_a_rerun_replaces_them(work, tiny_dir, awkward_dir):
+def test_a_rerun_replaces_the_ingredients_of_the_modelling_table(work, tiny_dir, awkward_dir):
     datasets.model_dataset(work.spark, tiny_dir, work.folder)
     datasets.model_dataset(work.spark, awkward_dir, work.folder)
     for name, columns, sql in [
@@ -64,7 +64,8 @@ def test_later_stages_need_only_the_stored_modelling_table(work, awkward_dir):
     overpaid = f"""SELECT *, plan_list_price - actual_amount_paid AS price_discount
         FROM ({datasets_sql.MODELLING_TABLE}) WHERE price_discount < 0"""
     assert_matches_sql(work.read("negative_discounts"), awkward_dir, overpaid)
-    assert work.read_json("negative_discounts.json")["n_rows"] == len(run_sql(awkward_dir, overpaid)[1])
+    n_listed = work.read("negative_discounts").count()
+    assert work.read_json("negative_discounts.json") == {"n_rows": n_listed}
 
     features.encoded_features(*folders)
     features.downsampled_train(*folders)
@@ -72,8 +73,10 @@ def test_later_stages_need_only_the_stored_modelling_table(work, awkward_dir):
         validation = f"""SELECT * EXCLUDE (split, {other}) FROM ({features_sql.ENCODED_FEATURES})
             WHERE split = 'validation'"""
         kept = f"SELECT * EXCLUDE ({other}) FROM ({features_sql.DOWNSAMPLED_TRAINING_ROWS})"
-        assert_matches_sql(work.read(f"features/{encoding}/split=validation"), awkward_dir, validation)
-        assert_matches_sql(work.read(f"downsampled_features/{encoding}/split=train"), awkward_dir, kept)
+        stored_validation = work.read(f"features/{encoding}/split=validation")
+        stored_training = work.read(f"downsampled_features/{encoding}/split=train")
+        assert_matches_sql(stored_validation, awkward_dir, validation)
+        assert_matches_sql(stored_training, awkward_dir, kept)
 
 
 def test_downsampling_takes_an_encoding_and_a_fraction(work, tiny_dir):

@@ -28,7 +28,7 @@ STREAMS = {
 @pytest.mark.parametrize("job", STREAMS)
 def test_a_stream_ends_with_the_batch_answer(spark, small_dir, work_dir, job):
     assert_matches_sql(job(spark, small_dir, work_dir), small_dir, STREAMS[job])
-    assert len(list(Path(work_dir).rglob("version=*"))) == feeds.REPLAY_BATCHES
+    assert len(list(Path(work_dir).rglob("version=*"))) == feeds.BATCHES
 
 
 @pytest.mark.parametrize("job", STREAMS)
@@ -64,7 +64,16 @@ def test_files_that_arrive_later_are_added_and_their_repeats_ignored(
     totals = jobs.stream_daily_usage(spark, str(tmp_path), work_dir)
     assert_matches_sql(totals, awkward_dir, jobs_sql.DAILY_TOTALS)
     unusable = f"FROM user_logs_v2 WHERE msno IS NULL OR {parsed('date', 'date')} IS NULL"
-    assert_matches_sql(Workspace(spark, work_dir).read("live_logs_set_aside"), awkward_dir, unusable)
+    set_aside = Workspace(spark, work_dir).read("live_logs_set_aside")
+    assert_matches_sql(set_aside, awkward_dir, unusable)
+
+
+def test_a_folder_of_csv_files_is_followed_where_it_is(spark, tiny_dir, tmp_path, work_dir):
+    payments = spark.read.parquet(f"{tiny_dir}/payments.parquet").repartition(3)
+    write_csv(payments, str(tmp_path / "payments.csv"))
+    latest = jobs.stream_latest_payment(spark, str(tmp_path), work_dir)
+    assert_matches_sql(latest, tiny_dir, jobs_sql.COUNTED_LATEST_PAYMENTS)
+    assert not Path(work_dir, "inbox").exists()
 
 
 def test_csv_files_can_be_watched_on_an_interval(spark, tmp_path, work_dir):
