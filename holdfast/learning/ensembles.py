@@ -1,8 +1,6 @@
-"""MLlib's tree ensembles, without a Python object for every tree.
+"""MLlib's tree ensembles, adapted to being fitted hundreds of times in one session."""
 
-PySpark 4.1 finds a model's parameters by reading each attribute that is not a plain property, and
-so wraps all trees after every fit. For a large forest that takes longer than growing it.
-"""
+import threading
 
 from pyspark.ml.classification import (
     GBTClassificationModel,
@@ -10,9 +8,21 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.sql import DataFrame
+
+# A boosted fit runs a job per tree level, and one thread in Spark cleans up after all of them.
+# With more fits at once it falls behind, blocks pile up, and every later job gets slower.
+BOOSTED_FITS_AT_ONCE = 6
+
+_boosting_slots = threading.BoundedSemaphore(BOOSTED_FITS_AT_ONCE)
 
 
 class _TreesOnDemand:
+    """Spares a model a Python object for each tree, which can take longer than growing it.
+
+    PySpark 4.1 looks for parameters by reading every attribute that is not a plain property.
+    """
+
     @property
     def trees(self):
         return super().trees
@@ -32,5 +42,9 @@ class Forest(RandomForestClassifier):
 
 
 class BoostedTrees(GBTClassifier):
+    def _fit(self, dataset: DataFrame) -> GBTClassificationModel:
+        with _boosting_slots:
+            return super()._fit(dataset)
+
     def _create_model(self, java_model) -> GBTClassificationModel:
         return _BoostedModel(java_model)
