@@ -1,14 +1,18 @@
 """Fitting, searching and saving, on a small cohort with a planted signal."""
 
+import time
 from dataclasses import replace
+from functools import partial
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.sql import functions as F
 
+from holdfast.concurrency import run_together
 from holdfast.learning import families, search
 from holdfast.learning.boosting import probabilities_by_round
+from holdfast.learning.ensembles import BOOSTED_FITS_AT_ONCE, BoostedTrees
 from holdfast.learning.journal import SearchJournal
 from holdfast.learning.model_store import ModelStore, UnknownModelError
 from holdfast.learning.models import TrainingSet, fit_model, training_set
@@ -173,6 +177,20 @@ def test_earlier_rounds_score_like_shorter_models(training):
         assert found == pytest.approx(expected, abs=1e-12)
 
 
+def test_only_a_few_boosted_fits_run_at_once(spark, monkeypatch):
+    running, peaks = [], []
+
+    def slow_fit(estimator, dataset):
+        running.append(estimator)
+        time.sleep(0.3)
+        peaks.append(len(running))
+        running.remove(estimator)
+
+    monkeypatch.setattr(GBTClassifier, "_fit", slow_fit)
+    run_together(spark, [partial(BoostedTrees().fit, None) for _ in range(12)], at_once=12)
+    assert 1 < max(peaks) <= BOOSTED_FITS_AT_ONCE
+
+
 def test_saving_again_replaces_a_model_and_an_unknown_name_is_an_error(spark, training, work_dir):
     store = ModelStore(Workspace(spark, work_dir))
     for depth in (3, 1):
