@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from holdfast.schema import KEY
-from holdfast.sources.scratch import materialize
+from holdfast.sources.scratch import materialize_lookup
 
 
 def restrict_to_cohort(summary: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -30,8 +30,8 @@ def enrich(cohort: DataFrame, *summaries: DataFrame) -> DataFrame:
 def join_lookup(events: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join events that cannot be summarised first to a table with one row per key.
 
-    The lookup is written out beforehand. Spark then knows its real size and broadcasts it only
-    if it is small. If it is not, both sides reach the join straight from a shuffle, which is the
-    only shape in which adaptive execution splits a hot key over many tasks.
+    The lookup is written out and measured, and broadcast only if it is small. If it is not, both
+    sides now reach the join straight from a shuffle, which is the only shape in which adaptive
+    execution splits a hot key over many tasks.
     """
-    return events.join(materialize(lookup), list(keys), how)
+    return events.join(materialize_lookup(lookup), list(keys), how)

@@ -17,7 +17,7 @@ from holdfast.concurrency import run_together
 from holdfast.functions.subscriber import stated_gender
 from holdfast.operators.ordering import running_totals_by_value
 from holdfast.operators.quantiles import modes, quantiles, value_counts
-from holdfast.sources.scratch import checkpoint, materialize
+from holdfast.sources.scratch import checkpoint, materialize_lookup
 
 # The three encodings of gender, and the column that holds each.
 ORDINAL, ONEHOT, SCALED = "ordinal", "onehot", "scaled"
@@ -180,7 +180,7 @@ def indicator_positions(rows: DataFrame, training: DataFrame, codes: Sequence[st
     value sets none. The values stay in a table that is joined, so there may be any number.
     """
     distinct = checkpoint(value_counts(training, codes).withColumn("n", F.lit(1)))
-    vocabulary = materialize(running_totals_by_value(distinct, ["feature"], "value", "n"))
+    vocabulary = materialize_lookup(running_totals_by_value(distinct, ["feature"], "value", "n"))
     sizes = dict(vocabulary.groupBy("feature").count().collect())
     encoded, width = rows, 0
     for name in codes:

@@ -6,7 +6,10 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from holdfast.sources import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+BROADCAST_LIMIT_BYTES = 8 * 2**20
 
 _setting_up = threading.Lock()
 
@@ -40,9 +43,19 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into Parquet, so later plans prune columns and know the true size."""
-    spark = rows.sparkSession
-    path = new_folder(spark)
+def _written(rows: DataFrame, path: str) -> DataFrame:
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute the rows once into Parquet, so that later plans read only the columns they need."""
+    return _written(rows, new_folder(rows.sparkSession))
+
+
+def materialize_lookup(rows: DataFrame) -> DataFrame:
+    """``materialize`` one side of a join, and mark it for broadcast if it turns out small."""
+    path = new_folder(rows.sparkSession)
+    stored = _written(rows, path)
+    is_small = files.size_in_bytes(rows.sparkSession, path) <= BROADCAST_LIMIT_BYTES
+    return stored.hint("broadcast") if is_small else stored

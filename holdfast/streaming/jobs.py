@@ -30,6 +30,7 @@ from holdfast.sources.exports import read_export, typed, typed_log_days, typed_r
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.workspace import Workspace
 from holdfast.streaming.feeds import BATCHES, append_to, follow, upsert_into, wait_for
+from holdfast.streaming.repeats import first_arrivals
 
 
 def _current(work: Workspace, name: str, key: str) -> DataFrame:
@@ -88,18 +89,12 @@ def stream_daily_usage(
 ) -> DataFrame:
     """Keep listening totals per day, counting a row that is sent twice only once.
 
-    A repeat may come at any distance, so the state remembers every distinct row. It is spread by
-    the whole row and not by subscriber. Rows without key or date go to ``live_logs_set_aside``.
+    Rows without key or date go to ``live_logs_set_aside``.
     """
     work = Workspace(spark, work_dir)
     arriving = follow(work, data_dir, schema.NEXT_USER_LOGS, batches)
-    totals = (
-        typed(arriving, schema.NEXT_USER_LOGS)
-        .where(has_subscriber_day())
-        .dropDuplicates()
-        .groupBy("date")
-        .agg(F.count("*").alias("n_rows"), *measure_sums())
-    )
+    logs = first_arrivals(typed(arriving, schema.NEXT_USER_LOGS).where(has_subscriber_day()))
+    totals = logs.groupBy("date").agg(F.count("*").alias("n_rows"), *measure_sums())
     wait_for(
         upsert_into(work, "live_daily_usage", totals, "date", interval),
         append_to(work, "live_logs_set_aside", arriving.where(lacks_subscriber_day()), interval),

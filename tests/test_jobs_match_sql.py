@@ -1,7 +1,10 @@
 """Every batch job that SQL can state returns the same columns, types and rows as DuckDB."""
 
+from functools import partial
+
 import pytest
 
+from holdfast.concurrency import run_together
 from holdfast.plans import (
     audits,
     audits_sql,
@@ -96,15 +99,16 @@ ALL_JOBS = JOBS_FOR_ANY_INPUT | JOBS_THAT_NEED_TRAINING_ROWS
 
 
 @pytest.mark.parametrize("job", ALL_JOBS)
-def test_on_a_typical_delivery(spark, small_dir, job):
-    assert_matches_sql(job(spark, small_dir), small_dir, ALL_JOBS[job])
-
-
-@pytest.mark.parametrize("job", ALL_JOBS)
-def test_on_an_awkward_delivery(spark, awkward_dir, job):
-    assert_matches_sql(job(spark, awkward_dir), awkward_dir, ALL_JOBS[job])
+def test_on_typical_awkward_and_empty_deliveries(spark, small_dir, awkward_dir, empty_dir, job):
+    deliveries = {"typical": small_dir, "awkward": awkward_dir}
+    if job in JOBS_FOR_ANY_INPUT:
+        deliveries["empty"] = empty_dir
 
+    def compare(kind, data_dir):
+        try:
+            assert_matches_sql(job(spark, data_dir), data_dir, ALL_JOBS[job])
+        except Exception as error:
+            error.add_note(f"on the {kind} delivery")
+            raise
 
-@pytest.mark.parametrize("job", JOBS_FOR_ANY_INPUT)
-def test_on_an_empty_delivery(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), empty_dir, ALL_JOBS[job])
+    run_together(spark, [partial(compare, *delivery) for delivery in deliveries.items()])

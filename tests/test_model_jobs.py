@@ -3,11 +3,13 @@
 import json
 import shutil
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pytest
 
+from holdfast.concurrency import run_together
 from holdfast.learning import families
 from holdfast.learning.model_store import ModelStore, UnknownModelError
 from holdfast.plans import (
@@ -25,6 +27,14 @@ from tests import brute_force
 from tests.support import assert_rows, run_sql
 
 SHORT = {"rounds": [2, 3], "trees": [5, 10]}
+# Each job with the SQL for its prepared rows, and the AUC that it must reach.
+TREE_JOBS = {
+    training.decision_tree: (totals_sql.ENCODED_TOTALS, 0.55),
+    training.gradient_boosting: (totals_sql.ENCODED_TOTALS, 0.7),
+    training.random_forest: (features_sql.ENCODED_FEATURES, 0.75),
+    training.boosting_depthwise: (features_sql.ENCODED_FEATURES, 0.7),
+    training.boosting_categorical: (features_sql.ENCODED_FEATURES, 0.75),
+}
 
 
 def shortened(family):
@@ -73,19 +83,17 @@ def test_l1_coefficients_reach_the_minimum_that_they_state(spark, small_dir):
     assert any(row.is_zero for row in terms)
 
 
-@pytest.mark.parametrize(
-    ("job", "prepared", "least_auc"),
-    [
-        (training.decision_tree, totals_sql.ENCODED_TOTALS, 0.55),
-        (training.gradient_boosting, totals_sql.ENCODED_TOTALS, 0.7),
-        (training.random_forest, features_sql.ENCODED_FEATURES, 0.75),
-        (training.boosting_depthwise, features_sql.ENCODED_FEATURES, 0.7),
-        (training.boosting_categorical, features_sql.ENCODED_FEATURES, 0.75),
-    ],
-    ids=lambda value: getattr(value, "__name__", ""),
-)
-def test_full_size_trees_rank_all_held_out_subscribers(spark, small_dir, job, prepared, least_auc):
-    scored = job(spark, small_dir).collect()
+@pytest.fixture(scope="module")
+def tree_scores(spark, small_dir):
+    """The tree jobs' results. One fit leaves most cores idle, so they are made side by side."""
+    results = run_together(spark, [partial(job, spark, small_dir) for job in TREE_JOBS])
+    return dict(zip(TREE_JOBS, results))
+
+
+@pytest.mark.parametrize("job", TREE_JOBS)
+def test_full_size_trees_rank_all_held_out_subscribers(tree_scores, small_dir, job):
+    prepared, least_auc = TREE_JOBS[job]
+    scored = tree_scores[job].collect()
     _, held_out = run_sql(small_dir, f"FROM ({prepared}) WHERE split <> 'train'")
     expected = [(key, label) for key, _, label, *_ in held_out]
     assert sorted((row.msno, row.is_churn) for row in scored) == sorted(expected)

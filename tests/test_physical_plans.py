@@ -10,6 +10,7 @@ from holdfast.operators.joins import join_lookup
 from holdfast.plans import audits, deliveries, evaluation, sampling, usage
 from holdfast.plans.features import cohort_features
 from holdfast.plans.subscribers import modelling_table
+from holdfast.sources import scratch
 from holdfast.sources.workspace import Workspace
 from tests.support import final_plan, session_settings
 
@@ -63,7 +64,7 @@ def test_rows_are_ranked_within_buckets_and_not_whole_groups(spark, tiny_dir, mo
     assert "SinglePartition" not in plan
 
 
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
+def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, monkeypatch):
     hot_third = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     events = spark.range(60_000, numPartitions=8).select(hot_third.alias("key"), F.xxhash64("id"))
     lookup = spark.range(60_000).groupBy(F.col("id").alias("key")).count()
@@ -72,6 +73,8 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark):
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "20k",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }
+    assert "BroadcastHashJoin" in final_plan(join_lookup(events, lookup, ["key"], "left"))
+    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 20_000)
     with session_settings(spark, scaled_down):
         assert "skew=true" in final_plan(join_lookup(events, lookup, ["key"], "left"))
 

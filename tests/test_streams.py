@@ -14,6 +14,7 @@ from holdfast.sources.csv_files import write_csv
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.workspace import Workspace
 from holdfast.streaming import feeds, jobs, jobs_sql
+from holdfast.streaming.repeats import drop_nearby_copies
 from tests.awkward_tables import write_table
 from tests.support import assert_matches_sql, assert_rows
 
@@ -68,6 +69,11 @@ def test_files_that_arrive_later_are_added_and_their_repeats_ignored(
     assert_matches_sql(set_aside, awkward_dir, unusable)
 
 
+def test_a_mass_of_copies_is_thinned_before_it_is_shuffled(spark):
+    rows = spark.range(30_000, numPartitions=3).selectExpr("nullif(id % 2, 1) AS x", "'a' AS y")
+    assert_rows(drop_nearby_copies(rows), [(0, "a"), (None, "a")] * 3)
+
+
 def test_a_folder_of_csv_files_is_followed_where_it_is(spark, tiny_dir, tmp_path, work_dir):
     payments = spark.read.parquet(f"{tiny_dir}/payments.parquet").repartition(3)
     write_csv(payments, str(tmp_path / "payments.csv"))
