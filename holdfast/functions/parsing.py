@@ -6,6 +6,7 @@ for an exception on every bad value, so a pattern guards each of them.
 """
 
 import math
+from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -35,6 +36,11 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_COMPACT_DATE), dashed.try_cast("date"))
 
 
+def compact_date(day: date) -> str:
+    """The one text that ``parse_date`` reads as this day."""
+    return day.isoformat().replace("-", "")
+
+
 def parse_string(text: Column) -> Column:
     """The text as it stands, or null if it is empty."""
     return F.when(text != "", text)

@@ -1,12 +1,12 @@
 """Reading the input tables from a data folder that holds them as Parquet or CSV."""
 
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from holdfast.functions.parsing import finite, parse
+from holdfast.functions.parsing import compact_date, finite, parse
 from holdfast.schema import KEY, Table
 from holdfast.sources import files
 from holdfast.sources.csv_files import read_csv_text
@@ -79,12 +79,16 @@ def read_export(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 def typed_log_days(raw: DataFrame, table: Table, first: date, last: date) -> DataFrame:
     """The typed rows of a listening log that are dated ``first`` to ``last``, both included.
 
-    A filter on the parsed date cannot reach the scan. Compact dates sort like the days they
-    name, so the text is narrowed first and Parquet skips the row groups of other weeks.
+    A filter on the parsed date cannot reach the scan, and parses once per bound. Compact dates
+    sort like the days they name, so a range on the text lets Parquet skip other weeks, and a
+    lookup among the days' spellings then drops what is no date.
     """
-    if dict(raw.dtypes)["date"] == "string":
-        raw = raw.where(F.col("date").between(f"{first:%Y%m%d}", f"{last:%Y%m%d}"))
-    return typed(raw, table).where(F.col("date").between(first, last))
+    if dict(raw.dtypes)["date"] != "string":
+        return typed(raw, table).where(F.col("date").between(first, last))
+    days = [first + timedelta(days=offset) for offset in range((last - first).days + 1)]
+    text = F.col("date")
+    in_range = text.between(compact_date(first), compact_date(last))
+    return typed(raw.where(in_range & text.isin([compact_date(day) for day in days])), table)
 
 
 def read_log_days(

@@ -11,7 +11,7 @@ from holdfast import schema
 from holdfast.plans import datasets, datasets_sql, deliveries, deliveries_sql, totals, totals_sql
 from holdfast.sources import files
 from holdfast.sources.csv_files import read_csv_inferred, read_csv_text, write_csv
-from holdfast.sources.exports import InputError, read_export, read_raw
+from holdfast.sources.exports import InputError, read_export, read_raw, typed_log_days
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.run_log import Run, RunLog
 from holdfast.sources.scratch import materialize, shared_folder
@@ -37,6 +37,18 @@ def test_csv_lines_may_end_the_windows_way(spark, tmp_path, multiline):
     assert_rows(rows.select("msno", "n"), [("ann", "1"), ("bob", None)])
 
 
+def test_a_window_keeps_only_real_days_whether_dates_are_text_or_typed(spark):
+    table = schema.Table("log", {"date": "date"})
+    window = date(2017, 1, 30), date(2017, 2, 2)
+    # The corrupted dates are made up for the test; as text they all sort within the window.
+    unreal = ["20170132", "20170200", "2017020", "20170201 ", "201702011"]
+    texts = ["20170129", "20170130", "20170202", "20170203", None, *unreal]
+    as_text = spark.createDataFrame([(text,) for text in texts], "date string")
+    as_dates = typed_log_days(as_text, table, date(2017, 1, 1), date(2017, 12, 31))
+    for rows in (as_text, as_dates):
+        assert_rows(typed_log_days(rows, table, *window), [(day,) for day in window])
+
+
 def test_csv_types_are_inferred_without_a_declaration(spark, tmp_path):
     (tmp_path / "rows.csv").write_text("msno,n,price,day\nann,1,9.5,2017-02-28\nbob,,3,\n")
     rows = read_csv_inferred(spark, str(tmp_path / "rows.csv"))
