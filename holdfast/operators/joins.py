@@ -2,10 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from holdfast.schema import KEY
-from holdfast.sources.scratch import materialize_lookup
+from holdfast.sources.scratch import materialize_measured
+
+BROADCAST_LIMIT_BYTES = 8 * 2**20
+# A key is hot from about this many events on. Beyond the hottest thousand, no key can hold more
+# than a thousandth of all events.
+HOT_KEY_EVENTS = 10_000
+MOST_HOT_KEYS = 1_000
+PROBED_SHARE = 0.01
 
 
 def restrict_to_cohort(summary: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -30,8 +38,26 @@ def enrich(cohort: DataFrame, *summaries: DataFrame) -> DataFrame:
 def join_lookup(events: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join events that cannot be summarised first to a table with one row per key.
 
-    The lookup is written out and measured, and broadcast only if it is small. If it is not, both
-    sides now reach the join straight from a shuffle, which is the only shape in which adaptive
-    execution splits a hot key over many tasks.
+    The lookup is written out and measured, and broadcast whole only if it is small. Otherwise
+    just its rows for the hot keys are broadcast, so that their events stay in the tasks that read
+    them, and all other events are shuffled. ``how`` is an inner join or one of the left joins.
     """
-    return events.join(materialize_lookup(lookup), list(keys), how)
+    lookup, size = materialize_measured(lookup)
+    keys = list(keys)
+    if size <= BROADCAST_LIMIT_BYTES:
+        return events.join(F.broadcast(lookup), keys, how)
+    key_hash = F.xxhash64(*[F.col(key).try_cast(events.schema[key].dataType) for key in keys])
+    hot_hashes = _commonest(events, key_hash)
+    if not hot_hashes:
+        return events.join(lookup, keys, how)
+    hot = key_hash.isin(hot_hashes)
+    in_place = events.where(hot).join(F.broadcast(lookup.where(hot)), keys, how)
+    return events.where(~hot).join(lookup, keys, how).unionByName(in_place)
+
+
+def _commonest(events: DataFrame, key_hash: Column) -> list[int]:
+    """The hashes of the hot keys, judged by a sample. They steer the join and not its result."""
+    probed = events.sample(PROBED_SHARE, seed=0)
+    counts = probed.groupBy(key_hash.alias("hash")).count()
+    common = counts.where(F.col("count") >= HOT_KEY_EVENTS * PROBED_SHARE)
+    return [row.hash for row in common.orderBy(F.desc("count")).take(MOST_HOT_KEYS)]

@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from holdfast.concurrency import run_together
 from holdfast.functions.subscriber import stated_gender
+from holdfast.operators.joins import join_lookup
 from holdfast.operators.ordering import running_totals_by_value
 from holdfast.operators.quantiles import modes, quantiles, value_counts
-from holdfast.sources.scratch import checkpoint, materialize_lookup
+from holdfast.sources.scratch import checkpoint
 
 # The three encodings of gender, and the column that holds each.
 ORDINAL, ONEHOT, SCALED = "ordinal", "onehot", "scaled"
@@ -180,7 +181,7 @@ def indicator_positions(rows: DataFrame, training: DataFrame, codes: Sequence[st
     value sets none. The values stay in a table that is joined, so there may be any number.
     """
     distinct = checkpoint(value_counts(training, codes).withColumn("n", F.lit(1)))
-    vocabulary = materialize_lookup(running_totals_by_value(distinct, ["feature"], "value", "n"))
+    vocabulary = checkpoint(running_totals_by_value(distinct, ["feature"], "value", "n"))
     sizes = dict(vocabulary.groupBy("feature").count().collect())
     encoded, width = rows, 0
     for name in codes:
@@ -188,7 +189,7 @@ def indicator_positions(rows: DataFrame, training: DataFrame, codes: Sequence[st
             F.col("value").cast("int").alias(name),
             (F.col("before") + width).cast("int").alias(f"{name}_position"),
         )
-        encoded = encoded.join(numbered, name, "left")
+        encoded = join_lookup(encoded, numbered, [name], "left")
         width += sizes.get(name, 0)
     positions = F.array_compact(F.array(*[f"{name}_position" for name in codes]))
     return encoded.select(*rows.columns, F.lit(width).alias("width"), positions.alias("positions"))

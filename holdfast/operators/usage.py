@@ -97,17 +97,16 @@ def repeated_days(logs: DataFrame) -> DataFrame:
     )
 
 
-def overlay_days(earlier: DataFrame, later: DataFrame) -> DataFrame:
-    """All rows of ``later``, and those of ``earlier`` for subscriber days that it lacks.
+def without_restated_days(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """The rows of ``earlier`` for the subscriber days that ``later`` lacks.
 
     Deliveries seldom overlap by much, so only that part of ``later`` enters the join.
     """
     first, last = earlier.agg(F.min("date"), F.max("date")).first()
     restated = later.where(F.col("date").between(first, last)).select(*SUBSCRIBER_DAY).distinct()
-    return join_lookup(earlier, restated, SUBSCRIBER_DAY, "left_anti").unionByName(later)
+    return join_lookup(earlier, restated, SUBSCRIBER_DAY, "left_anti")
 
 
-def keep_last_delivery(logs: DataFrame) -> DataFrame:
-    """Of every subscriber day, only the rows with its highest ``delivery`` number."""
-    winners = logs.groupBy(*SUBSCRIBER_DAY).agg(F.max("delivery").alias("delivery"))
-    return join_lookup(logs, winners, winners.columns, "left_semi").select(*logs.columns)
+def overlay_days(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """All rows of ``later``, and those of ``earlier`` for subscriber days that it lacks."""
+    return without_restated_days(earlier, later).unionByName(later)

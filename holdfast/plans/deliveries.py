@@ -1,5 +1,6 @@
 """Taking in deliveries: loading exports into stored tables and merging later ones into them."""
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,9 +12,10 @@ from holdfast.functions.parsing import is_missing, parse
 from holdfast.operators.payments import correct_prices, latest_payments, newer_payments
 from holdfast.operators.usage import (
     has_subscriber_day,
-    keep_last_delivery,
     lacks_subscriber_day,
     measure_sums,
+    overlay_days,
+    without_restated_days,
 )
 from holdfast.schema import KEY, LABEL, Table
 from holdfast.sources.csv_files import read_csv_text
@@ -171,20 +173,30 @@ def merge_logs(work: Workspace, raw: DataFrame, delivery: int) -> None:
     rows = usable.distinct().withColumn("delivery", F.lit(delivery))
     writes = [
         partial(work.write, f"logs_set_aside/delivery={delivery}", set_aside),
-        partial(_restate_days, store, rows, delivery),
+        partial(_store_delivery, store, rows, delivery),
     ]
     run_together(work.spark, writes)
 
 
-def _restate_days(store: PartitionedTable, rows: DataFrame, delivery: int) -> None:
+def _days_of(logs: DataFrame) -> list[date]:
+    """The calendar bounds this list, and naming the days lets a scan skip all other folders."""
+    return [row.date for row in logs.select("date").distinct().collect()]
+
+
+def _store_delivery(store: PartitionedTable, rows: DataFrame, delivery: int) -> None:
+    """Write the days that no other delivery has as they are, and merge only the shared ones."""
     if not store.exists():
         store.replace_partitions(rows)
         return
-    rows = materialize(rows)
-    # The calendar bounds this list, and naming the days lets the scan skip all other folders.
-    days = [row.date for row in rows.select("date").distinct().collect()]
-    others = store.read().where(F.col("date").isin(days) & (F.col("delivery") != delivery))
-    store.rewrite_partitions(keep_last_delivery(others.unionByName(rows)))
+    rows, number = materialize(rows), F.col("delivery")
+    others = store.read().where(F.col("date").isin(_days_of(rows)) & (number != delivery))
+    is_shared = F.col("date").isin(_days_of(others))
+    stored, arrived = others.where(is_shared), rows.where(is_shared)
+    merged = without_restated_days(stored.where(number < delivery), arrived).unionByName(
+        overlay_days(arrived, stored.where(number > delivery))
+    )
+    store.rewrite_partitions(merged)
+    store.replace_partitions(rows.where(~is_shared))
 
 
 def user_logs_late_merge(

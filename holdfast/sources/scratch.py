@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from holdfast.sources import files
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-BROADCAST_LIMIT_BYTES = 8 * 2**20
 
 _setting_up = threading.Lock()
 
@@ -53,9 +52,8 @@ def materialize(rows: DataFrame) -> DataFrame:
     return _written(rows, new_folder(rows.sparkSession))
 
 
-def materialize_lookup(rows: DataFrame) -> DataFrame:
-    """``materialize`` one side of a join, and mark it for broadcast if it turns out small."""
+def materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` the rows, and also give the bytes that they take as Parquet."""
     path = new_folder(rows.sparkSession)
     stored = _written(rows, path)
-    is_small = files.size_in_bytes(rows.sparkSession, path) <= BROADCAST_LIMIT_BYTES
-    return stored.hint("broadcast") if is_small else stored
+    return stored, files.size_in_bytes(rows.sparkSession, path)

@@ -96,6 +96,25 @@ def test_the_highest_log_delivery_wins_in_any_order_and_other_days_are_untouched
     assert_rows(set_aside, [(None, "20170302", 3), ("cy", "?", 3)])
 
 
+def test_a_log_merge_that_stops_before_its_new_days_can_be_run_again(spark, work_dir, monkeypatch):
+    work = Workspace(spark, work_dir)
+    first = log_delivery(spark, ("ann", "20170301", "1"), ("bob", "20170301", "3"))
+    second = log_delivery(spark, ("ann", "20170301", "7"), ("bob", "20170302", "8"))
+    deliveries.merge_logs(work, first, 1)
+    rewrite = PartitionedTable.rewrite_partitions
+
+    def stop_afterwards(store, rows):
+        rewrite(store, rows)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(PartitionedTable, "rewrite_partitions", stop_afterwards)
+        deliveries.merge_logs(work, second, 2)
+    deliveries.merge_logs(work, second, 2)
+    expected = [("ann", FIRST, 7, 2), ("bob", FIRST, 3, 1), ("bob", SECOND, 8, 2)]
+    assert_rows(merged_plays(work), expected)
+
+
 def test_a_log_merge_that_stops_between_two_folders_loses_nothing(spark, work_dir, monkeypatch):
     work = Workspace(spark, work_dir)
     first = log_delivery(spark, ("ann", "20170302", "2"), ("bob", "20170302", "3"))

@@ -5,14 +5,13 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from holdfast.operators import ordering
+from holdfast.operators import joins, ordering
 from holdfast.operators.joins import join_lookup
 from holdfast.plans import audits, deliveries, evaluation, sampling, usage
 from holdfast.plans.features import cohort_features
 from holdfast.plans.subscribers import modelling_table
-from holdfast.sources import scratch
 from holdfast.sources.workspace import Workspace
-from tests.support import final_plan, session_settings
+from tests.support import assert_rows, final_plan, session_settings
 
 
 @pytest.fixture(autouse=True)
@@ -64,7 +63,21 @@ def test_rows_are_ranked_within_buckets_and_not_whole_groups(spark, tiny_dir, mo
     assert "SinglePartition" not in plan
 
 
-def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, monkeypatch):
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_events_of_hot_keys_stay_spread_when_the_lookup_is_large(spark, monkeypatch, how):
+    third = F.col("id") % 3
+    hot_null_or_rare = F.when(third == 0, 0).when(third == 1, F.col("id"))
+    events = spark.range(60_000, numPartitions=8).select(hot_null_or_rare.alias("key"), "id")
+    lookup = spark.range(0, 60_000, 2).select(F.col("id").cast("int").alias("key"), F.lit("found"))
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 20_000)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = join_lookup(events, lookup, ["key"], how)
+        assert max(joined.rdd.glom().map(len).collect()) < 6_000
+    assert_rows(joined, events.join(lookup, "key", how).collect())
+
+
+def test_a_hot_key_that_the_probe_misses_is_split_adaptively(spark, monkeypatch):
+    monkeypatch.setattr(joins, "HOT_KEY_EVENTS", 10**9)
     hot_third = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id"))
     events = spark.range(60_000, numPartitions=8).select(hot_third.alias("key"), F.xxhash64("id"))
     lookup = spark.range(60_000).groupBy(F.col("id").alias("key")).count()
@@ -74,7 +87,7 @@ def test_a_hot_key_is_split_when_the_lookup_is_too_large_to_broadcast(spark, mon
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k",
     }
     assert "BroadcastHashJoin" in final_plan(join_lookup(events, lookup, ["key"], "left"))
-    monkeypatch.setattr(scratch, "BROADCAST_LIMIT_BYTES", 20_000)
+    monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 20_000)
     with session_settings(spark, scaled_down):
         assert "skew=true" in final_plan(join_lookup(events, lookup, ["key"], "left"))
 
