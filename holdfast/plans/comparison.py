@@ -32,6 +32,7 @@ TUNED_FAMILIES = (
     families.BOOSTING_DEPTHWISE,
     families.BOOSTING_CATEGORICAL,
 )
+TUNING_DRAWS = 50
 RUN_METRICS = {
     "mean_cv_f1_score": "double",
     "std_cv_f1_score": "double",
@@ -95,7 +96,7 @@ def tuned_model_search(
     data_dir: str,
     work_dir: str | None = None,
     *,
-    draws: int = 50,
+    draws: int = TUNING_DRAWS,
     seed: int = DRAW_SEED,
     folds: int = FOLDS,
     lineup: Sequence[Family] = TUNED_FAMILIES,

@@ -1,32 +1,56 @@
 """Short trials of the three long searches, to prove a setup before giving it hours.
 
-A boosted fit is a Spark job per tree level and round, so a full search is about a million jobs. A
-trial runs the same code on all rows, folds and grids, but stops after the first few draws. Its
-seeds are picked so that those draws have few rounds; its winners are no substitute for tuning.
+A boosted fit is a Spark job per tree level and round, so a full search is up to a million jobs. A
+trial makes the full search's own draws and tries only the quickest few of each family, on all rows
+and folds. Those have few and shallow trees, so a trial's winners are no substitute for tuning.
 """
 
+import math
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 
-from holdfast.plans.comparison import tuned_model_search
-from holdfast.plans.selection import auto_model_selection, boosting_search_refinement
+from holdfast.learning.families import BOOSTING_CATEGORICAL, Family, Settings
+from holdfast.learning.search import draw
+from holdfast.plans import comparison, selection
+
+
+def _effort(settings: Settings) -> int:
+    """A measure of the work in a fit, comparable within a family."""
+    return math.prod(settings.get(name, 1) for name in ("rounds", "trees", "depth"))
+
+
+def quickest_draws(family: Family, draws: int, tried: int) -> Family:
+    """The family with a grid of just the ``tried`` quickest of its draws, in the order drawn."""
+    if tried < 1:
+        raise ValueError(f"a trial needs at least one candidate, not {tried}")
+    drawn = draw(family.grid, draws)
+    quickest = sorted(sorted(drawn, key=_effort)[:tried], key=drawn.index)
+    points = [{name: [value] for name, value in settings.items()} for settings in quickest]
+    return replace(family, grid=points)
 
 
 def tuned_model_search_trial(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, tried: int = 4
 ) -> DataFrame:
-    """Run ``tuned_model_search`` with 4 draws per family in place of 50."""
-    return tuned_model_search(spark, data_dir, work_dir, draws=4, seed=676)
+    """Run ``tuned_model_search`` on the quickest few of each family's 50 draws."""
+    draws = comparison.TUNING_DRAWS
+    lineup = [quickest_draws(family, draws, tried) for family in comparison.TUNED_FAMILIES]
+    return comparison.tuned_model_search(spark, data_dir, work_dir, lineup=lineup)
 
 
 def auto_model_selection_trial(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, tried: int = 2
 ) -> DataFrame:
-    """Run ``auto_model_selection`` with 2 draws per family in place of 10."""
-    return auto_model_selection(spark, data_dir, work_dir, draws=2, seed=1485)
+    """Run ``auto_model_selection`` on the quickest few of each family's 10 draws."""
+    draws = selection.SELECTION_DRAWS
+    lineup = [quickest_draws(family, draws, tried) for family in selection.TOTALS_FAMILIES]
+    return selection.auto_model_selection(spark, data_dir, work_dir, lineup=lineup)
 
 
 def boosting_search_refinement_trial(
-    spark: SparkSession, data_dir: str, work_dir: str | None = None
+    spark: SparkSession, data_dir: str, work_dir: str | None = None, *, tried: int = 4
 ) -> DataFrame:
-    """Run ``boosting_search_refinement`` with 4 draws in place of 300, and the whole fine grid."""
-    return boosting_search_refinement(spark, data_dir, work_dir, draws=4, seed=676)
+    """Run ``boosting_search_refinement`` on the quickest few of its 300 draws and the fine grid."""
+    family = quickest_draws(BOOSTING_CATEGORICAL, selection.REFINEMENT_DRAWS, tried)
+    return selection.boosting_search_refinement(spark, data_dir, work_dir, family=family)

@@ -18,6 +18,7 @@ from holdfast.learning.model_store import ModelStore, UnknownModelError
 from holdfast.learning.models import TrainingSet, fit_model, training_set
 from holdfast.learning.tuning import tune
 from holdfast.operators.features import FeatureSet
+from holdfast.plans.trials import quickest_draws
 from holdfast.schema import FeatureLayout
 from holdfast.sources.workspace import Workspace
 from tests import brute_force
@@ -218,6 +219,15 @@ def test_grids_expand_and_draws_are_distinct_and_repeatable():
         search.choose_candidates(families.TREE_GRID, "bayesian", 10, 1)
 
 
+def test_a_trial_keeps_the_quickest_of_the_full_draws_in_their_order():
+    family = families.BOOSTING_DEPTHWISE
+    drawn = search.draw(family.grid, 50)
+    tried = search.draw(quickest_draws(family, 50, 4).grid, 50)
+    assert len(tried) == 4 and tried == [settings for settings in drawn if settings in tried]
+    assert {(settings["rounds"], settings["depth"]) for settings in tried} == {(100, 3)}
+    assert search.draw(quickest_draws(family, 50, 50).grid, 50) == drawn
+
+
 def test_cross_validation_matches_a_local_loop(training):
     family = families.LOGISTIC_REGRESSION
     found = search.score_candidates(training, family, [{}], search.THREE_METRICS)
