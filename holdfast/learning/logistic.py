@@ -3,17 +3,20 @@
 Prices and play counts are close to collinear. On them MLlib's L-BFGS takes some two hundred
 passes and still stops with probabilities off in the sixth decimal. With only a few dozen features
 Newton's method is the better trade: Spark sums each row's gradient and curvature, and a step is a
-solve on that one small matrix.
+solve on that one small matrix. All the fits of a search share the same passes.
 """
 
-from dataclasses import dataclass
+import json
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import asdict, dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark.ml import Estimator, Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_PASSES = 200
@@ -23,6 +26,18 @@ TOLERANCE = 1e-14
 SUMMING_NOISE = 1e-12
 
 
+class Fit(NamedTuple):
+    """One fit of a search: its candidate, and the fold that it leaves out."""
+
+    candidate_id: int
+    fold: int
+
+
+def _chance(weights: Column, intercept: Column) -> Column:
+    terms = F.zip_with(vector_to_array("features"), weights, lambda x, w: x * w)
+    return 1 / (1 + F.exp(-F.aggregate(terms, intercept, lambda total, term: total + term)))
+
+
 @dataclass(eq=False)
 class LogisticModel(Model):
     """Weights, intercept, and the value of the minimised objective."""
@@ -35,12 +50,9 @@ class LogisticModel(Model):
         super().__init__()
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        terms = F.zip_with(vector_to_array("features"), F.lit(self.weights), lambda x, w: x * w)
-        margin = F.aggregate(terms, F.lit(self.intercept), lambda total, term: total + term)
-        leaving = F.col("probability")
-        return dataset.withColumn("probability", 1 / (1 + F.exp(-margin))).withColumn(
-            "probability", array_to_vector(F.array(1 - leaving, leaving))
-        )
+        chance = _chance(F.lit(self.weights), F.lit(self.intercept))
+        scored, leaving = dataset.withColumn("probability", chance), F.col("probability")
+        return scored.withColumn("probability", array_to_vector(F.array(1 - leaving, leaving)))
 
 
 class NewtonLogisticRegression(Estimator):
@@ -60,51 +72,98 @@ class NewtonLogisticRegression(Estimator):
         self.c = c
 
     def _fit(self, dataset: DataFrame) -> LogisticModel:
-        rows = dataset.select(F.array_append(vector_to_array("features"), 1.0).alias("x"), "label")
-        width = len(rows.first().x)
+        in_one_fold, on_all_rows = dataset.withColumn("fold", F.lit(0)), Fit(0, fold=1)
+        return next(fit_together(in_one_fold, {on_all_rows: self}))[on_all_rows]
+
+
+class _Descent:
+    """The state of one fit between passes. ``trial`` holds the weights to be measured next."""
+
+    def __init__(self, estimator: NewtonLogisticRegression, width: int):
         penalised = np.append(np.ones(width - 1), 0.0)
-        l1, l2 = penalised * (self.penalty == "l1"), penalised * (self.penalty == "l2")
-        weights, step, lowest = np.zeros(width), np.zeros(width), np.inf
-        for _ in range(MAX_PASSES):
-            trial = weights + step
-            loss, gradient, curvature = (self.c * total for total in _summed_terms(rows, trial))
-            objective = loss + l1 @ np.abs(trial) + l2 @ trial**2 / 2
-            if objective > lowest * (1 + SUMMING_NOISE):
-                step /= 2
-                continue
-            weights, lowest = trial, objective
-            gradient, curvature = gradient + l2 * weights, curvature + np.diag(l2)
-            target = _minimise_quadratic(weights, gradient, curvature, l1)
-            step = target - weights
-            gain = l1 @ (np.abs(weights) - np.abs(target)) - gradient @ step
-            if abs(gain) <= TOLERANCE * objective:
-                return LogisticModel(target[:-1].tolist(), float(target[-1]), float(objective))
-        raise RuntimeError(f"the logistic fit did not converge in {MAX_PASSES} passes")
-
-
-def _summed_terms(rows: DataFrame, weights: np.ndarray) -> tuple[float, np.ndarray, np.ndarray]:
-    """The log loss of all rows at these weights, with its gradient and its second derivatives."""
-    width = len(weights)
+        self.c = estimator.c
+        self.l1 = penalised * (estimator.penalty == "l1")
+        self.l2 = penalised * (estimator.penalty == "l2")
+        self.best, self.lowest = np.zeros(width), np.inf
+        self.trial = self.best
+
+    def advance(self, sums: np.ndarray) -> LogisticModel | None:
+        """Step on from the ``_summed_terms`` at ``trial``, and give the model once it is final."""
+        weights, l1, l2 = self.trial, self.l1, self.l2
+        (loss,), gradient, curvature = np.split(self.c * sums, [1, 1 + len(weights)])
+        objective = loss + l1 @ np.abs(weights) + l2 @ weights**2 / 2
+        if objective > self.lowest * (1 + SUMMING_NOISE):
+            self.trial = (self.best + weights) / 2
+            return None
+        gradient = gradient + l2 * weights
+        curvature = curvature.reshape(len(weights), -1) + np.diag(l2)
+        target = _minimise_quadratic(weights, gradient, curvature, l1)
+        self.best, self.lowest, self.trial = weights, objective, target
+        gain = l1 @ (np.abs(weights) - np.abs(target)) - gradient @ (target - weights)
+        if abs(gain) <= TOLERANCE * objective:
+            return LogisticModel(target[:-1].tolist(), float(target[-1]), float(objective))
+        return None
+
+
+def fit_together(
+    vectors: DataFrame, estimators: Mapping[Fit, NewtonLogisticRegression]
+) -> Iterator[dict[Fit, LogisticModel]]:
+    """Run many fits on shared passes over the rows, yielding the models as they converge."""
+    with_intercept = F.array_append(vector_to_array("features"), 1.0)
+    rows = vectors.select(with_intercept.alias("x"), "label", "fold")
+    width = len(rows.first().x)
+    running = {fit: _Descent(estimator, width) for fit, estimator in estimators.items()}
+    for _ in range(MAX_PASSES):
+        sums = _summed_terms(rows, [(descent.trial, fit.fold) for fit, descent in running.items()])
+        outcomes = {fit: running[fit].advance(own) for fit, own in zip(running, sums, strict=True)}
+        if converged := {fit: model for fit, model in outcomes.items() if model}:
+            yield converged
+        running = {fit: descent for fit, descent in running.items() if fit not in converged}
+        if not running:
+            return
+    raise RuntimeError(f"the logistic fit did not converge in {MAX_PASSES} passes")
+
+
+def held_out_probabilities(vectors: DataFrame, models: Mapping[Fit, LogisticModel]) -> DataFrame:
+    """Each row's ``probability`` by every model that left its fold out, from a single pass."""
+    described = json.dumps([fit._asdict() | asdict(model) for fit, model in models.items()])
+    fields = "candidate_id int, fold int, weights array<double>, intercept double"
+    every_model = F.from_json(F.lit(described), f"array<struct<{fields}>>")
+    judges = F.filter(every_model, lambda model: model["fold"] == F.col("fold"))
+    chance = _chance(F.col("model.weights"), F.col("model.intercept"))
+    return vectors.withColumn("model", F.explode(judges)).select(
+        "model.candidate_id", "fold", "label", chance.alias("probability")
+    )
+
+
+def _summed_terms(rows: DataFrame, trials: Sequence[tuple[np.ndarray, int]]) -> list[np.ndarray]:
+    """Measure each pair of weights and a fold on all rows outside that fold.
+
+    A measurement is the summed log loss, its gradient and its second derivatives, end to end.
+    """
+    width = len(trials[0][0])
+
+    def terms(x, label, counted, weights):
+        margin = x @ weights
+        loss_if_stayed, loss_if_left = np.logaddexp(0, margin), np.logaddexp(0, -margin)
+        leaving, staying = np.exp(-loss_if_left), np.exp(-loss_if_stayed)
+        loss = counted @ np.where(label == 1, loss_if_left, loss_if_stayed)
+        gradient = (counted * (leaving - label)) @ x
+        curvature = x.T * (counted * leaving * staying) @ x
+        return np.concatenate([[loss], gradient, curvature.ravel()])
 
     def sum_partition(batches):
-        sums = np.zeros(1 + width + width**2)
+        sums = np.zeros((len(trials), 1 + width + width**2))
         for batch in batches:
             x = batch["x"].flatten().to_numpy().reshape(-1, width)
-            label, margin = batch["label"].to_numpy(), x @ weights
-            loss_if_stayed, loss_if_left = np.logaddexp(0, margin), np.logaddexp(0, -margin)
-            leaving, staying = np.exp(-loss_if_left), np.exp(-loss_if_stayed)
-            sums += np.concatenate(
-                [
-                    [np.where(label == 1, loss_if_left, loss_if_stayed).sum()],
-                    (leaving - label) @ x,
-                    (x.T * (leaving * staying) @ x).ravel(),
-                ]
-            )
-        yield pa.record_batch({"sums": [sums]})
-
-    partial_sums = rows.mapInArrow(sum_partition, "sums array<double>")
-    sums = partial_sums.agg(Summarizer.sum(array_to_vector("sums"))).collect()[0][0].toArray()
-    return sums[0], sums[1 : 1 + width], sums[1 + width :].reshape(width, width)
+            label, fold = batch["label"].to_numpy(), batch["fold"].to_numpy()
+            for own, (weights, left_out) in zip(sums, trials):
+                own += terms(x, label, fold != left_out, weights)
+        yield pa.record_batch({"trial": range(len(trials)), "sums": list(sums)})
+
+    partial_sums = rows.mapInArrow(sum_partition, "trial bigint, sums array<double>")
+    totals = partial_sums.groupBy("trial").agg(Summarizer.sum(array_to_vector("sums")))
+    return [sums.toArray() for _, sums in sorted(totals.collect())]
 
 
 def _minimise_quadratic(

@@ -122,12 +122,15 @@ class TrainingSet:
             estimator.setMaxBins(max(estimator.getMaxBins(), self.input.category_count))
         return estimator
 
+    def check_classes(self, family: Family, without_fold: int | None = None) -> None:
+        if {label for fold, label in self.sizes if fold != without_fold} != {0, 1}:
+            raise ValueError(f"{family.name} needs both leavers and stayers to learn from")
+
     def fit(
         self, family: Family, settings: Settings | None = None, without_fold: int | None = None
     ) -> ChurnModel:
         """Fit on all rows, or on all but one fold. ``settings`` override the family's defaults."""
-        if {label for fold, label in self.sizes if fold != without_fold} != {0, 1}:
-            raise ValueError(f"{family.name} needs both leavers and stayers to learn from")
+        self.check_classes(family, without_fold)
         rows = self.vectors.where(~F.col("fold").eqNullSafe(without_fold))
         return ChurnModel(self.input, self.estimator(family, settings).fit(rows))
 

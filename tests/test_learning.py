@@ -10,7 +10,7 @@ from pyspark.ml.classification import GBTClassifier, LogisticRegression
 from pyspark.sql import functions as F
 
 from holdfast.concurrency import run_together
-from holdfast.learning import families, search
+from holdfast.learning import families, logistic, search
 from holdfast.learning.boosting import probabilities_by_round
 from holdfast.learning.ensembles import BOOSTED_FITS_AT_ONCE, BoostedTrees
 from holdfast.learning.journal import SearchJournal
@@ -241,6 +241,26 @@ def test_cross_validation_matches_a_local_loop(training):
         assert score["log_loss"] == pytest.approx(brute_force.log_loss(labels, expected))
 
 
+def test_a_logistic_grid_takes_about_as_many_passes_as_one_fit(training, monkeypatch):
+    summed_terms, fits_per_pass = logistic._summed_terms, []
+
+    def noting(rows, trials):
+        fits_per_pass.append(len(trials))
+        return summed_terms(rows, trials)
+
+    monkeypatch.setattr(logistic, "_summed_terms", noting)
+    family, candidates = families.LOGISTIC_REGRESSION, search.expand(families.LOGISTIC_GRID)
+    found = search.score_candidates(training, family, candidates, ["log_loss"])
+    assert fits_per_pass[0] == len(found.scores) == 12
+    assert len(fits_per_pass) <= 15
+    for score in found.scores:
+        others = arrays(training.vectors.where(F.col("fold") != score["fold"]))
+        weights = brute_force.logistic_weights(*others, **candidates[score["candidate_id"]])
+        x, labels = arrays(training.fold(score["fold"]))
+        expected = brute_force.log_loss(labels, brute_force.logistic_probabilities(x, weights))
+        assert score["log_loss"] == pytest.approx(expected)
+
+
 def test_candidates_that_share_a_fit_score_as_they_would_alone(training, fits):
     family = families.BOOSTING_CATEGORICAL
     candidates = search.expand({"rounds": [2, 4], "depth": [2, 9], "leaves": [4]})
