@@ -100,18 +100,20 @@ def tuned_model_search(
     seed: int = DRAW_SEED,
     folds: int = FOLDS,
     lineup: Sequence[Family] = TUNED_FAMILIES,
+    resumable: bool = False,
 ) -> DataFrame:
     """Tune three families by random search, and refit the candidate with the best F1 of each.
 
     The winners are scored on validation, recorded as runs and saved under the family's name. F1,
-    AUC and log loss of every candidate and fold are kept in ``searches``.
+    AUC and log loss of every candidate and fold are kept in ``searches``. A ``resumable`` search
+    keeps its finished fits when it is started again, also with more draws.
     """
     work = Workspace(spark, work_dir)
 
     def assess(family: Family, features: FeatureSet) -> dict[str, Any]:
         candidates = draw(family.grid, draws, seed)
         with training_set(features, folds) as training:
-            tuned = tune_and_save(work, training, family, candidates, THREE_METRICS)
+            tuned = tune_and_save(work, training, family, candidates, THREE_METRICS, resumable)
         run = Run(f"Grid search: {family.name}", tuned.settings, _run_metrics(tuned, features))
         RunLog(work).record(run)
         return {

@@ -3,6 +3,7 @@
 import time
 from dataclasses import replace
 from functools import partial
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -16,7 +17,7 @@ from holdfast.learning.ensembles import BOOSTED_FITS_AT_ONCE, BoostedTrees
 from holdfast.learning.journal import SearchJournal
 from holdfast.learning.model_store import ModelStore, UnknownModelError
 from holdfast.learning.models import TrainingSet, fit_model, training_set
-from holdfast.learning.tuning import tune
+from holdfast.learning.tuning import tune, tune_and_save
 from holdfast.operators.features import FeatureSet
 from holdfast.plans.trials import quickest_draws
 from holdfast.schema import FeatureLayout
@@ -313,3 +314,19 @@ def test_a_stopped_search_runs_only_the_missing_fits(spark, training, work_dir,
     assert_rows(resumed.table(spark), unbroken.table(spark).collect())
     with pytest.raises(ValueError, match="a different search"):
         journal.run(training, family, candidates[::-1])
+
+
+def test_a_resumable_search_redoes_only_new_and_half_written_fits(spark, training, work_dir, fits):
+    work, family = Workspace(spark, work_dir), families.DECISION_TREE
+    stump, deeper = {"depth": 1}, {"depth": 2}
+    tune_and_save(work, training, family, [stump], resumable=True)
+    # A score that a stop cut short, made up for the test.
+    folder = Path(work.path("search_journals/decision_tree/fits"))
+    (folder / "0-1.json").write_text('{"candidate_id": 0, "fo')
+    (folder / ".0-1.json.crc").unlink()
+    fits.clear()
+    tuned = tune_and_save(work, training, family, [stump, deeper], resumable=True)
+    held_out = {(settings["depth"], fold) for settings, fold in fits if fold is not None}
+    assert held_out == {(1, 1), (2, 0), (2, 1), (2, 2)}
+    unbroken = search.score_candidates(training, family, [stump, deeper])
+    assert_rows(tuned.search.table(spark), unbroken.table(spark).collect())
