@@ -26,9 +26,10 @@ def prediction(threshold: float = THRESHOLD) -> Column:
     return (F.col("probability") > threshold).cast("int")
 
 
-def class_weights() -> list[Column]:
-    """A row's label as counts of ``leavers`` and ``stayers``, which can be summed ahead."""
-    return [F.col("label").alias("leavers"), (1 - F.col("label")).alias("stayers")]
+def class_weights(n_rows: int | Column = 1) -> list[Column]:
+    """The label of ``n_rows`` as counts of ``leavers`` and ``stayers``, to be summed ahead."""
+    label = F.col("label")
+    return [(label * n_rows).alias("leavers"), ((1 - label) * n_rows).alias("stayers")]
 
 
 def _surprise(chance: Column) -> Column:

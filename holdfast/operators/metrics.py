@@ -10,11 +10,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions import scores
+from holdfast.functions.lanes import merge_lane
 from holdfast.functions.reporting import report_rows
 from holdfast.operators.ordering import running_totals_by_value, sum_before
 from holdfast.sources.scratch import checkpoint
 
-# Each class is stood in for by this many of its quantiles. With the sketch's own rank error, an
+# In every lane, this many quantiles stand in for a class. With the sketch's own rank error, an
 # estimated AUC is off by at most 2 * (1 / (2 * 500) + 1 / 2000) = 0.003.
 AUC_QUANTILES = 500
 AUC_SKETCH_ACCURACY = 2_000
@@ -81,23 +82,23 @@ def estimate_roc_auc(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     shares = ", ".join(f"{(step + 0.5) / AUC_QUANTILES}D" for step in range(AUC_QUANTILES))
     sketch = F.percentile_approx("probability", F.expr(f"array({shares})"), AUC_SKETCH_ACCURACY)
-    classes = scored.groupBy(*by, "label").agg(F.count("*").alias("n"), sketch.alias("quantiles"))
-    group = Window.partitionBy(*by)
-    sized = classes.withColumns(
-        {
-            "n_positive": F.sum(F.col("n") * F.col("label")).over(group),
-            "n_negative": F.sum(F.col("n") * (1 - F.col("label"))).over(group),
-        }
+    points = (
+        scored.groupBy(*by, "label", merge_lane())
+        .agg(F.count("*").alias("n"), F.explode(sketch).alias("probability"))
+        .select(*by, "probability", *scores.class_weights(F.col("n")))
     )
-    keys = [*by, "n_positive", "n_negative"]
-    point = F.explode("quantiles").alias("probability")
-    points = sized.select(*keys, point, *scores.class_weights())
-    pairs = F.sum("leavers") * F.sum("stayers")
+    # Every point carries all the rows of its sketch, so a row is counted once per quantile.
+    leavers, stayers = F.sum("leavers"), F.sum("stayers")
+    below = sum_before("stayers", Window.partitionBy(*by).orderBy("probability"))
     return (
-        _by_probability(points, keys)
-        .withColumn("before", sum_before("stayers", group.orderBy("probability")))
-        .groupBy(*keys)
-        .agg(F.try_divide(_pairs_in_order(), pairs).alias("approx_auc"))
+        _by_probability(points, by)
+        .withColumn("before", below)
+        .groupBy(*by)
+        .agg(
+            (leavers / AUC_QUANTILES).cast("bigint").alias("n_positive"),
+            (stayers / AUC_QUANTILES).cast("bigint").alias("n_negative"),
+            F.try_divide(_pairs_in_order(), leavers.cast("double") * stayers).alias("approx_auc"),
+        )
     )
 
 

@@ -5,6 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.functions.lanes import merge_lane
 from holdfast.functions.parsing import is_missing, parse
 from holdfast.functions.reporting import percent, report_rows
 from holdfast.operators.joins import join_lookup
@@ -17,7 +18,8 @@ WHISKER_REACH = 1.5
 FENCE_TOLERANCE = 1e-7
 # 65,536 hashes estimate a key count with a standard error of 0.4%.
 KEY_SKETCH_BITS = 16
-QUANTILE_SKETCH_ACCURACY = 5_000
+# A KLL sketch of this size misses a rank by under 0.02% of the values, 99 times in 100.
+QUANTILE_SKETCH_SIZE = 16_384
 
 
 def missing_values(rows: DataFrame) -> DataFrame:
@@ -66,8 +68,10 @@ def estimated_key_counts(rows: DataFrame) -> DataFrame:
     """``key_counts`` from a sketch of the smallest key hashes, with no shuffle of the keys."""
     # Hashed beforehand because the sketch would skip null and empty keys.
     sketch = F.theta_sketch_agg(F.xxhash64(KEY), KEY_SKETCH_BITS)
-    counts = rows.agg(
-        F.count("*").alias("n_rows"), F.theta_sketch_estimate(sketch).alias("approx_keys")
+    lanes = rows.groupBy(merge_lane()).agg(F.count("*").alias("n"), sketch.alias("sketch"))
+    counts = lanes.agg(
+        F.coalesce(F.sum("n"), F.lit(0)).alias("n_rows"),
+        F.theta_sketch_estimate(F.theta_union_agg("sketch", KEY_SKETCH_BITS)).alias("approx_keys"),
     )
     return counts.withColumn("approx_key_pct", percent("approx_keys", "n_rows"))
 
@@ -164,20 +168,30 @@ def estimated_quartiles(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
     def summary(name: str) -> dict[str, object]:
         value = F.col(name).cast("double")
-        sketch = F.percentile_approx(value, list(QUARTILES.values()), QUANTILE_SKETCH_ACCURACY)
         return {
             "feature": name,
             "n": F.count(value),
-            "min_value": F.min(value),
-            **{quartile: sketch[index] for index, quartile in enumerate(QUARTILES)},
-            "max_value": F.max(value),
+            "lowest": F.min(value),
+            "highest": F.max(value),
+            "sketch": F.kll_sketch_agg_double(value, QUANTILE_SKETCH_SIZE),
         }
 
+    merged = F.kll_merge_agg_double("sketch", QUANTILE_SKETCH_SIZE)
+    quartiles = [
+        F.kll_sketch_get_quantile_double(merged, F.lit(share)).alias(name)
+        for name, share in QUARTILES.items()
+    ]
     return (
-        rows.groupBy(LABEL)
+        rows.groupBy(LABEL, merge_lane())
         .agg(report_rows(map(summary, columns)))
         .where(F.col("n") > 0)
-        .select("feature", LABEL, "n", "min_value", *QUARTILES, "max_value")
+        .groupBy("feature", LABEL)
+        .agg(
+            F.sum("n").alias("n"),
+            F.min("lowest").alias("min_value"),
+            *quartiles,
+            F.max("highest").alias("max_value"),
+        )
     )
 
 

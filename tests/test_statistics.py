@@ -6,6 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from holdfast.functions import lanes
 from holdfast.operators import metrics, ordering, profiling
 from holdfast.operators.quantiles import QUARTILES, quantiles, value_counts
 from holdfast.plans import audits, evaluation, exploration
@@ -118,3 +119,21 @@ def test_estimated_quartiles_are_values_of_nearly_the_right_rank(spark, request,
         for share, estimate in [(0.25, row.q1), (0.5, row.median), (0.75, row.q3)]:
             places = np.flatnonzero(values == estimate) + 1
             assert np.abs(places - share * row.n).min() <= 0.001 * row.n + 1
+
+
+def test_sketches_hold_their_bounds_when_merged_over_uneven_lanes(spark, monkeypatch):
+    monkeypatch.setattr(lanes, "MERGE_LANES", 3)
+    size = 700_000
+    numbers = spark.range(size, numPartitions=7)
+    rows = numbers.select("id", F.lit(1).alias("is_churn"), F.lit(None).alias("absent"))
+    (found,) = profiling.estimated_quartiles(rows, ["id", "absent"]).collect()
+    assert (found.n, found.min_value, found.max_value) == (size, 0, size - 1)
+    exact = [share * size for share in (0.25, 0.5, 0.75)]
+    assert [found.q1, found.median, found.q3] == pytest.approx(exact, abs=0.001 * size)
+
+    probability = F.col("id") / size
+    label = (F.pmod(F.xxhash64("id"), 1000) < 1000 * probability**3).cast("int")
+    scored = numbers.withColumns({"run": F.lit(1), "label": label, "probability": probability})
+    truth = metrics.evaluate(scored, ["roc_auc"], ["run"]).first()
+    expected = (1, truth.tp + truth.fn, truth.tn + truth.fp, truth.roc_auc)
+    assert_rows(metrics.estimate_roc_auc(scored, ["run"]), [expected], tolerance=0.003)
