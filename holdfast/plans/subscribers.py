@@ -12,13 +12,7 @@ from pyspark.sql import functions as F
 from holdfast import schema
 from holdfast.operators.joins import enrich
 from holdfast.operators.payments import latest_payments
-from holdfast.operators.usage import (
-    has_subscriber_day,
-    mean_usage,
-    overlay_days,
-    total_usage,
-    usage_window,
-)
+from holdfast.operators.usage import mean_usage, overlay_days, total_usage, usage_window
 from holdfast.schema import FEBRUARY_CUTOFF, KEY, MARCH_CUTOFF, USAGE_WINDOW_DAYS
 from holdfast.sources.exports import read_export, read_log_days
 
@@ -69,7 +63,7 @@ def next_month_table(
     """The modelling table of the second cohort, from both deliveries together."""
     window = usage_window(cutoff, window_days)
     first_logs, next_logs = (
-        read_log_days(spark, data_dir, table, *window).where(has_subscriber_day())
+        read_log_days(spark, data_dir, table, *window)
         for table in (schema.USER_LOGS, schema.NEXT_USER_LOGS)
     )
     payments = read_export(spark, data_dir, schema.PAYMENTS).unionByName(
