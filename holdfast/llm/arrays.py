@@ -36,6 +36,21 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return ordered[runs(ordered)[0]]
 
 
+def sort_with_order(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Non-negative 64-bit keys in stable order, and where each came from.
+
+    If a key leaves room for its position, one plain sort does this several times faster.
+    """
+    spare = len(keys).bit_length()
+    if int(keys.max(initial=0)).bit_length() + spare > 63:
+        order = np.argsort(keys, kind="stable")
+        return keys[order], order
+    packed = keys << spare
+    packed |= np.arange(len(keys))
+    packed.sort()
+    return packed >> spare, packed & (2**spare - 1)
+
+
 def reduce_each(function: np.ufunc, values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """Reduce every sequence to one value; an empty one gives 0."""
     filled = offsets[1:] > offsets[:-1]

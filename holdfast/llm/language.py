@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import offsets_of, reduce_each, runs
-from holdfast.llm.columns import over_blocks, text_blocks, with_fields
+from holdfast.llm.columns import on_text_alone, over_blocks, text_blocks, with_fields
 from holdfast.llm.labelled import draw_sample
 from holdfast.llm.texts import Texts, numbers_at_every_byte
 
@@ -111,6 +111,15 @@ def identify_language(
     return with_fields(documents, predict("text"))
 
 
+def drop_unidentified(
+    documents: DataFrame, model: LanguageModel, min_confidence: float = MIN_CONFIDENCE
+) -> DataFrame:
+    """The documents that ``identify_language`` accepts, with their own columns."""
+    return on_text_alone(
+        documents, lambda rows: identify_language(rows, model, min_confidence).where("accepted")
+    )
+
+
 def _has_letter(texts: pa.Array) -> np.ndarray:
     return pc.match_substring_regex(texts, r"\pL").fill_null(False).to_numpy(zero_copy_only=False)
 

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import offsets_of, ranges, reduce_each
-from holdfast.llm.columns import over_blocks, with_fields
+from holdfast.llm.columns import on_text_alone, over_blocks, with_fields
 from holdfast.llm.labelled import Sample, draw_sample, labels_of
 from holdfast.llm.texts import Texts, numbers_at_every_byte
 
@@ -92,6 +92,15 @@ def score_quality(
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
+def drop_poor_quality(
+    documents: DataFrame, model: QualityModel, threshold: float = KEEP_THRESHOLD
+) -> DataFrame:
+    """The documents that ``score_quality`` accepts, with their own columns."""
+    return on_text_alone(
+        documents, lambda rows: score_quality(rows, model, threshold).where("predicted = 1")
+    )
+
+
 def _symbols(texts: Texts) -> tuple[np.ndarray, np.ndarray]:
     """The input of the network, and the number of cells of it that each text takes."""
     cells = np.maximum((np.diff(texts.offsets) + REPEAT_REACH) // CELL_BYTES + 1, 2)
