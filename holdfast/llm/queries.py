@@ -6,11 +6,23 @@ training and mark it ``held_out``, so that their accuracy can be measured on it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from holdfast.llm.decontamination import find_contamination
 from holdfast.llm.labelled import in_fold
 from holdfast.llm.language import fit_language_model, identify_language
+from holdfast.llm.licenses import scan_licenses
+from holdfast.llm.near_duplicates import near_duplicate_groups
+from holdfast.llm.packing import pack_documents
 from holdfast.llm.quality import fit_quality_model, score_quality
+from holdfast.llm.token_counts import count_section_tokens, sentence_lengths
+from holdfast.llm.token_store import read_token_store, write_token_store
 from holdfast.llm.toxicity import fit_toxicity_model, score_toxicity
+from holdfast.sources.scratch import new_folder
+
+BYTE_TOKENIZER = "byte_bpe_50k.json"
+WORD_TOKENIZER = "word_bpe_49k.json"
+END_OF_DOCUMENT = 1
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,3 +50,67 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     documents, held_out = read_table(spark, data_dir, "documents"), in_fold(4, 2)
     named = identify_language(documents, fit_language_model(documents.where(~held_out)))
     return named.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "accepted")
+
+
+def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's number of shingles, and the smallest id in its group of near duplicates."""
+    return near_duplicate_groups(read_table(spark, data_dir, "documents"))
+
+
+def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of every document come from the benchmark, with a digest of those items."""
+    documents = read_table(spark, data_dir, "documents")
+    return find_contamination(documents, read_table(spark, data_dir, "benchmark")).select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("item_ids").cast("bigint").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def stored_token_ids(
+    spark: SparkSession,
+    data_dir: str,
+    store_dir: str | None = None,
+    tokenizer_path: str = WORD_TOKENIZER,
+) -> DataFrame:
+    """Write the token store, and read back every document's place, length and checksum."""
+    documents, store_dir = read_table(spark, data_dir, "documents"), store_dir or new_folder(spark)
+    write_token_store(documents, store_dir, tokenizer_path, END_OF_DOCUMENT)
+    stored = read_token_store(spark, store_dir)
+    return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names or quotes, with the coverage and span of each match."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    return scanned.select("doc_id", "licenses", "matches")
+
+
+def sentence_token_counts(
+    spark: SparkSession, data_dir: str, tokenizer_path: str = BYTE_TOKENIZER
+) -> DataFrame:
+    """The tokens of every sentence of every document; one that spans two counts with most of it."""
+    documents = read_table(spark, data_dir, "documents")
+    counted = count_section_tokens(documents, sentence_lengths(F.col("text")), tokenizer_path)
+    sentences = F.posexplode("sections").alias("sentence", "counts")
+    exploded = counted.select("doc_id", F.col("n_tokens").alias("doc_tokens"), sentences)
+    return exploded.select("doc_id", "sentence", "counts.*", "doc_tokens")
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_path: str = BYTE_TOKENIZER
+) -> DataFrame:
+    """Where every piece of every document lies in the training sequences, with its checksum."""
+    documents = read_table(spark, data_dir, "documents")
+    return pack_documents(documents, tokenizer_path, END_OF_DOCUMENT).select(
+        "doc_id",
+        "start",
+        "length",
+        F.crc32("ids").alias("ids_crc32"),
+        "doc_tokens",
+        "sequence_id",
+        "offset",
+    )
