@@ -13,6 +13,19 @@ from holdfast.sources.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
 
+_RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
+def settle(rows: DataFrame) -> DataFrame:
+    """``materialize`` the rows, and have Spark give up the shuffles behind them at once."""
+    conf = rows.sparkSession.conf
+    earlier = conf.get(_RELEASE_SHUFFLES)
+    conf.set(_RELEASE_SHUFFLES, "true")
+    try:
+        return materialize(rows)
+    finally:
+        conf.set(_RELEASE_SHUFFLES, earlier)
+
 
 def with_group_total(
     rows: DataFrame,

@@ -20,10 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import from_binary
-from holdfast.llm.grouping import connected_components, unite, with_group_total
+from holdfast.llm.grouping import connected_components, settle, unite, with_group_total
 from holdfast.llm.shingles import shingle_profiles
 from holdfast.llm.signature_tree import SignatureTree
-from holdfast.sources.scratch import materialize
 
 SHINGLE_WORDS = 5
 THRESHOLD = 0.8
@@ -49,7 +48,7 @@ def near_duplicate_groups(
     Other columns are ignored.
     """
     join = _Join.prepare(documents, threshold, shingle_words, slice_shingles)
-    links = materialize(join.connect(join.single_slices()))
+    links = settle(join.connect(join.single_slices()))
     crowded = join.followers.where("n_slices > 1")
     if not crowded.isEmpty():
         so_far = connected_components(links)
@@ -118,20 +117,20 @@ class _Join:
         if not 0 < threshold <= 1:
             raise ValueError(f"threshold must be above 0 and at most 1, not {threshold}")
         exact = Fraction(threshold).limit_denominator(10**6)
-        profiles = materialize(shingle_profiles(documents, shingle_words, exact))
+        profiles = settle(shingle_profiles(documents, shingle_words, exact))
         hopeful = profiles.where(F.length("set_id") > 0)
         copies = hopeful.select("doc_id", "set_id")
         classes = with_group_total(copies, ["set_id"], F.min, "doc_id", "class_id")
-        classes = materialize(classes.select("doc_id", "class_id"))
+        classes = settle(classes.select("doc_id", "class_id"))
 
         weight = F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")
         representatives = hopeful.join(classes.where("doc_id = class_id"), "doc_id", "left_semi")
         prefixes = representatives.select("doc_id", weight, F.explode("prefix").alias("shingle"))
         led = with_group_total(prefixes, ["shingle"], F.min, "doc_id", "leader")
         followers = led.where("doc_id != leader").select("leader", "doc_id", "weight").distinct()
-        sized = with_group_total(materialize(followers), ["leader"], F.sum, "weight", "total")
+        sized = with_group_total(settle(followers), ["leader"], F.sum, "weight", "total")
         sliced = sized.withColumn("n_slices", F.ceil(F.col("total") / slice_shingles))
-        return cls(exact, slice_shingles, profiles, classes, materialize(sliced.drop("total")))
+        return cls(exact, slice_shingles, profiles, classes, settle(sliced.drop("total")))
 
     def single_slices(self) -> DataFrame:
         """Seats in a tile for each slice: its followers, and the leader that connects them."""
@@ -143,7 +142,7 @@ class _Join:
     def slice_pairs(self, followers: DataFrame) -> DataFrame:
         """Seats in tiles that pair each slice of the ``stray`` followers with each slice of all."""
         stray_weight = F.col("weight") * F.col("stray").cast("int")
-        sized = materialize(with_group_total(followers, ["leader"], F.sum, stray_weight, "astray"))
+        sized = settle(with_group_total(followers, ["leader"], F.sum, stray_weight, "astray"))
         n_rows, n_columns = F.ceil(F.col("astray") / self.slice_shingles), F.col("n_slices")
 
         def seats(rows: DataFrame, row: Column, column: Column) -> DataFrame:
@@ -197,6 +196,6 @@ def _mark_strays(followers: DataFrame) -> DataFrame:
     """Mark the followers that are outside the largest component among those of their leader."""
     sized = with_group_total(followers, ["leader", "component_id"], F.sum, "weight", "size")
     largest = F.struct("size", "component_id")
-    compared = with_group_total(materialize(sized), ["leader"], F.max, largest, "largest")
+    compared = with_group_total(settle(sized), ["leader"], F.max, largest, "largest")
     stray = F.col("component_id") != F.col("largest.component_id")
     return compared.select(*followers.columns, stray.alias("stray"))
