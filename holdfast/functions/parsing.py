@@ -15,6 +15,7 @@ _WHOLE_NUMBER = r"\A *+[+-]?[0-9]++ *+\z"
 _DECIMAL = r"\A *+[+-]?(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _SHORT_DECIMAL = r"\A[0-9]{1,18}+(?:\.[0-9]*+)?\z"
 _COMPACT_DATE = r"\A(?!0000)[0-9]{8}\z"
+_ISO_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def parse_int(text: Column) -> Column:
@@ -23,6 +24,11 @@ def parse_int(text: Column) -> Column:
     return F.when((F.octet_length(text) == 1) | text.rlike(_WHOLE_NUMBER), text.try_cast("int"))
 
 
+def parse_bigint(text: Column) -> Column:
+    """Like ``parse_int``, within 64 bits."""
+    return F.when(text.rlike(_WHOLE_NUMBER), text.try_cast("bigint"))
+
+
 def parse_double(text: Column) -> Column:
     """A finite decimal number; sign, point, exponent and outer spaces are optional."""
     number = text.try_cast("double")
@@ -36,6 +42,11 @@ def parse_date(text: Column) -> Column:
     return F.when(text.rlike(_COMPACT_DATE), dashed.try_cast("date"))
 
 
+def parse_iso_date(text: Column) -> Column:
+    """Exactly ``yyyy-MM-dd``, naming a real day."""
+    return F.when(text.rlike(_ISO_DATE), text.try_cast("date"))
+
+
 def compact_date(day: date) -> str:
     """The one text that ``parse_date`` reads as this day."""
     return day.isoformat().replace("-", "")
@@ -46,7 +57,15 @@ def parse_string(text: Column) -> Column:
     return F.when(text != "", text)
 
 
-_PARSERS = {"int": parse_int, "double": parse_double, "date": parse_date, "string": parse_string}
+DATE_FORMATS = {"yyyyMMdd": parse_date, "yyyy-MM-dd": parse_iso_date}
+
+_PARSERS = {
+    "int": parse_int,
+    "bigint": parse_bigint,
+    "double": parse_double,
+    "date": parse_date,
+    "string": parse_string,
+}
 
 
 def parse(text: Column, kind: str) -> Column:

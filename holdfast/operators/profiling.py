@@ -1,8 +1,9 @@
 """Summaries for getting to know a table. Each treats all its columns in the same pass."""
 
 from collections.abc import Mapping, Sequence
+from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions.lanes import merge_lane
@@ -16,6 +17,8 @@ from holdfast.sources.scratch import checkpoint
 WHISKER_REACH = 1.5
 # A value this close to a fence is on it; the last digits of a mean must not make an outlier.
 FENCE_TOLERANCE = 1e-7
+# Quartiles are a row per column and class, so only a broken label column makes more than this.
+MOST_BROADCAST_BOXES = 10_000
 # 65,536 hashes estimate a key count with a standard error of 0.4%.
 KEY_SKETCH_BITS = 16
 # A KLL sketch of this size misses a rank by under 0.02% of the values, 99 times in 100.
@@ -48,8 +51,9 @@ def incomplete_share(rows: DataFrame) -> DataFrame:
 
 def class_shares(rows: DataFrame) -> DataFrame:
     """Each class's size and percentage. Rows without a label count only in the divisor."""
-    classes = rows.where(F.col(LABEL).isNotNull()).groupBy(LABEL).agg(F.count("*").alias("n_rows"))
-    return classes.withColumn("pct", 100.0 * F.col("n_rows") / rows.count())
+    classes = rows.groupBy(LABEL).agg(F.count("*").alias("n_rows"))
+    share = 100.0 * F.col("n_rows") / F.sum("n_rows").over(Window.partitionBy())
+    return classes.withColumn("pct", share).where(F.col(LABEL).isNotNull())
 
 
 def key_counts(rows: DataFrame) -> DataFrame:
@@ -203,6 +207,15 @@ def _outlier_side() -> Column:
     )
 
 
+def _with_quartiles(values: DataFrame, counts: DataFrame) -> DataFrame:
+    """Give values the quartiles of their ``feature`` and class, from checkpointed counts."""
+    box, quartiles = ["feature", LABEL], quantiles(counts, QUARTILES, [LABEL])
+    few = quartiles.limit(MOST_BROADCAST_BOXES + 1).toArrow()
+    if len(few) > MOST_BROADCAST_BOXES:
+        return join_lookup(values, quartiles, box, "inner")
+    return values.join(F.broadcast(values.sparkSession.createDataFrame(few, quartiles.schema)), box)
+
+
 def box_stats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The numbers of a box plot per class and column: quartiles, whiskers and outlier count."""
     box = ["feature", LABEL]
@@ -210,7 +223,7 @@ def box_stats(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     outlying = _outlier_side().isNotNull()
     inlier = F.when(~outlying, F.col("value"))
     return (
-        join_lookup(counts, quantiles(counts, QUARTILES, [LABEL]), box, "inner")
+        _with_quartiles(counts, counts)
         .groupBy(*box, *QUARTILES)
         .agg(
             F.sum("n").alias("n"),
@@ -226,9 +239,57 @@ def outliers(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Every subscriber's values beyond the whiskers of their class. Reads ``rows`` twice."""
     box = ["feature", LABEL]
     labelled = rows.where(F.col(LABEL).isNotNull())
-    boxes = quantiles(checkpoint(value_counts(labelled, columns, [LABEL])), QUARTILES, [LABEL])
+    counts = checkpoint(value_counts(labelled, columns, [LABEL]))
     return (
-        join_lookup(long_form(labelled, columns, [KEY, LABEL]), boxes, box, "inner")
+        _with_quartiles(long_form(labelled, columns, [KEY, LABEL]), counts)
         .select(KEY, *box, "value", _outlier_side().alias("side"))
         .where(F.col("side").isNotNull())
     )
+
+
+def column_ranges(rows: DataFrame) -> DataFrame:
+    """For every column its type and its nulls, and its extremes if it holds numbers."""
+
+    def summary(name: str, kind: str) -> dict[str, object]:
+        number = (F.col(name) if kind in ("int", "bigint", "double") else F.lit(None)).cast("double")
+        return {
+            "column_name": name,
+            "data_type": kind,
+            "n_rows": F.count("*"),
+            "n_missing": F.count_if(F.isnull(name)),
+            "min_value": F.min(number),
+            "max_value": F.max(number),
+        }
+
+    return rows.select(report_rows(summary(*column) for column in rows.dtypes))
+
+
+def pair_correlations(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per class and pair of columns, Pearson's coefficient over the rows that have both values.
+
+    It is null where a column is constant. Each task reduces its rows to running moments per pair,
+    which stay accurate beside extreme values, and only those are shuffled.
+    """
+    names = sorted(columns)
+    pairs = ", ".join(f"struct({i} AS i, {j} AS j)" for i, j in combinations(range(len(names)), 2))
+    values = F.array(*names).cast("array<double>").alias("row")
+    paired = (
+        rows.select(LABEL, values)
+        .select("*", F.expr(f"inline(array({pairs}))"))
+        .selectExpr(LABEL, "i", "j", "row[i] AS a", "row[j] AS b")
+    )
+    a, b = F.when(F.isnotnull("b"), F.col("a")), F.when(F.isnotnull("a"), F.col("b"))
+    spread = F.stddev_pop(a) * F.stddev_pop(b)
+    clipped = F.greatest(F.least(F.covar_pop(a, b) / spread, F.lit(1.0)), F.lit(-1.0))
+    both_vary = (F.min(a) < F.max(a)) & (F.min(b) < F.max(b)) & (spread > 0)
+    return (
+        paired.where(F.col(LABEL).isNotNull())
+        .groupBy(LABEL, "i", "j")
+        .agg(
+            F.lit(names)[F.col("i")].alias("column_a"),
+            F.lit(names)[F.col("j")].alias("column_b"),
+            F.count(a).alias("n"),
+            F.when(both_vary, clipped).alias("correlation"),
+        )
+        .drop("i", "j")
+    )

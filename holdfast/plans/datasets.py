@@ -19,7 +19,7 @@ from holdfast.plans.subscribers import (
     next_month_table,
 )
 from holdfast.schema import FEBRUARY_CUTOFF, KEY, MARCH_CUTOFF, USAGE_WINDOW_DAYS
-from holdfast.sources.exports import read_export
+from holdfast.sources.exports import InputError, read_export
 from holdfast.sources.scratch import checkpoint
 from holdfast.sources.workspace import Workspace
 
@@ -27,6 +27,8 @@ MODELLING_TABLE = "model_dataset"
 MODELLING_OUTPUTS = ("cohort_members", "latest_payments", "usage_summary", MODELLING_TABLE)
 ENGINEERED_TABLE = "engineered_dataset"
 NEGATIVE_DISCOUNTS = "negative_discounts"
+# Inside the table's folder, so that a new table never inherits it. Readers skip it by its name.
+_CUTOFF_NOTE = f"{MODELLING_TABLE}/_cutoff.json"
 
 log = logging.getLogger(__name__)
 
@@ -53,13 +55,28 @@ def model_dataset(
         joined.select(*schema.MODELLING_COLUMNS),
     ]
     run_together(spark, [partial(work.write_csv, *pair) for pair in zip(MODELLING_OUTPUTS, tables)])
+    work.write_json(_CUTOFF_NOTE, cutoff.isoformat())
     return stored_modelling_table(work, data_dir)
 
 
-def stored_modelling_table(work: Workspace, data_dir: str) -> DataFrame:
-    """The workspace's modelling table, which is built from the exports if it is absent."""
-    if not work.has(MODELLING_TABLE):
-        work.write_csv(MODELLING_TABLE, modelling_table(work.spark, data_dir))
+def stored_cutoff(work: Workspace) -> date | None:
+    """The cutoff of the workspace's modelling table, or None without a finished one."""
+    noted = work.has(MODELLING_TABLE) and work.read_json(_CUTOFF_NOTE)
+    return date.fromisoformat(noted) if noted else None
+
+
+def stored_modelling_table(work: Workspace, data_dir: str, cutoff: date | None = None) -> DataFrame:
+    """The workspace's modelling table, which is built from the exports if it is absent.
+
+    A table with another cutoff than the one asked for is an error: its usage would not belong to it.
+    """
+    stored = stored_cutoff(work)
+    cutoff = cutoff or stored or FEBRUARY_CUTOFF
+    if not stored:
+        work.write_csv(MODELLING_TABLE, modelling_table(work.spark, data_dir, cutoff))
+        work.write_json(_CUTOFF_NOTE, cutoff.isoformat())
+    elif stored != cutoff:
+        raise InputError(f"{work.path(MODELLING_TABLE)} has the cutoff {stored}, not {cutoff}")
     return work.read_subscriber_csv(MODELLING_TABLE, schema.MODELLING_COLUMNS)
 
 
@@ -75,17 +92,18 @@ def engineered_dataset(
     data_dir: str,
     work_dir: str | None = None,
     *,
-    cutoff: date = FEBRUARY_CUTOFF,
+    cutoff: date | None = None,
 ) -> DataFrame:
     """Repair list prices, derive discount and tenure, and clean ages in the modelling table.
 
-    Stores the result as CSV, and the rows that needed repair as ``negative_discounts``.
+    Stores the result as CSV, and the rows that needed repair as ``negative_discounts``. Usage and
+    tenure share one cutoff, by default that of the stored table or else February's.
     """
     work = Workspace(spark, work_dir)
-    table = stored_modelling_table(work, data_dir)
+    table = stored_modelling_table(work, data_dir, cutoff)
     writes = [
         partial(list_negative_discounts, work, NEGATIVE_DISCOUNTS, table),
-        partial(work.write_csv, ENGINEERED_TABLE, engineer(table, cutoff)),
+        partial(work.write_csv, ENGINEERED_TABLE, engineer(table, stored_cutoff(work))),
     ]
     run_together(spark, writes)
     return stored_engineered_table(work, data_dir)
@@ -102,8 +120,8 @@ def engineered_rows(work: Workspace, data_dir: str) -> DataFrame:
     """The engineered table from the latest stage that the workspace holds, storing nothing."""
     if work.has(ENGINEERED_TABLE):
         return work.read_subscriber_csv(ENGINEERED_TABLE, schema.ENGINEERED_COLUMNS)
-    if work.has(MODELLING_TABLE):
-        return engineer(stored_modelling_table(work, data_dir))
+    if cutoff := stored_cutoff(work):
+        return engineer(stored_modelling_table(work, data_dir), cutoff)
     return engineer(modelling_table(work.spark, data_dir))
 
 

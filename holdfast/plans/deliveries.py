@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from holdfast import schema
 from holdfast.concurrency import run_together
 from holdfast.functions.parsing import is_missing, parse
+from holdfast.operators.combining import append_named
 from holdfast.operators.payments import correct_prices, latest_payments, newer_payments
+from holdfast.operators.profiling import column_ranges
 from holdfast.operators.usage import (
     has_subscriber_day,
     lacks_subscriber_day,
@@ -17,9 +19,10 @@ from holdfast.operators.usage import (
     overlay_days,
     without_restated_days,
 )
+from holdfast.plans.datasets import MODELLING_TABLE, stored_modelling_table
 from holdfast.schema import KEY, LABEL, Table
-from holdfast.sources.csv_files import read_csv_text
-from holdfast.sources.exports import read_export, read_raw, read_records, typed
+from holdfast.sources.csv_files import MISSHAPEN, read_csv_inferred, read_csv_text
+from holdfast.sources.exports import locate, read_export, read_raw, read_records, typed
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.partitioned_table import PartitionedTable
 from holdfast.sources.scratch import checkpoint, materialize
@@ -40,15 +43,18 @@ def ingest(work: Workspace, raw: DataFrame, table: Table) -> DataFrame:
 
     One pass stores clean rows in ``typed_<table>/status=loaded`` and the others in
     ``typed_<table>/status=quarantined``, where ``text`` holds what was delivered. Returns all rows,
-    typed, with their ``bad_columns`` and ``status``.
+    typed, with their ``bad_columns`` and ``status``. A record that is marked as misshapen is set
+    aside whole, and that mark is listed among its bad columns.
     """
     parsed = raw.select(
         *[parse(F.col(name), kind).alias(name) for name, kind in table.columns.items()],
-        F.struct(*table.columns).alias("text"),
+        F.struct("*").alias("text"),
     )
     unreadable = [
         F.when(F.isnull(name) & ~is_missing(F.col("text")[name]), name) for name in table.columns
     ]
+    if MISSHAPEN in raw.columns:
+        unreadable.append(F.when(F.col("text")[MISSHAPEN].isNotNull(), MISSHAPEN))
     rejected = F.isnull(KEY) | (F.col("bad_columns") != "")
     judged = parsed.withColumn("bad_columns", F.concat_ws(",", *unreadable)).withColumns(
         {
@@ -63,10 +69,31 @@ def payments_typed_ingest(
     spark: SparkSession, data_dir: str, work_dir: str | None = None
 ) -> DataFrame:
     """Load the payment export into a typed table, and quarantine the rows that cannot be."""
-    raw = read_raw(spark, data_dir, schema.PAYMENTS)
+    raw = read_raw(spark, data_dir, schema.PAYMENTS, mark_misshapen=True)
     return ingest(Workspace(spark, work_dir), raw, schema.PAYMENTS)
 
 
+def csv_inferred_load(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Load the second delivery's CSV exports and the modelling table by the types that they show.
+
+    Only dates are declared. The typed tables are stored in ``inferred``, and every column is
+    reported with its type, nulls and extremes, so a single stray value shows up as a 'string'.
+    """
+    work, inputs = Workspace(spark, work_dir), {}
+    for table in (schema.NEXT_LABELS, schema.MEMBERS, schema.NEXT_PAYMENTS, schema.NEXT_USER_LOGS):
+        inputs[table.name] = locate(spark, data_dir, table, ["csv"]), table.columns, "yyyyMMdd"
+    stored_modelling_table(work, data_dir)
+    inputs[MODELLING_TABLE] = work.path(MODELLING_TABLE), schema.MODELLING_COLUMNS, "yyyy-MM-dd"
+
+    def load(name: str) -> DataFrame:
+        path, columns, date_format = inputs[name]
+        dates = {column: date_format for column, kind in columns.items() if kind == "date"}
+        return column_ranges(work.write(f"inferred/{name}", read_csv_inferred(spark, path, dates)))
+
+    reports = run_together(spark, [partial(load, name) for name in inputs])
+    return append_named("table_name", dict(zip(inputs, reports)))
+
+
 def daily_log_store(work: Workspace) -> PartitionedTable:
     """The typed listening log with one folder per day."""
     return PartitionedTable(work.spark, work.path("logs_by_day"), schema.USER_LOGS.columns, "date")

@@ -81,18 +81,16 @@ def ddl(columns: Columns) -> str:
 class Table:
     """An input table: its file name and the types that its columns stand for.
 
-    ``alias`` is a second file name under which the table is exported. ``free_text`` marks a table
-    whose values are typed in by people and may hold line breaks.
+    ``alias`` is a second file name under which the table is exported.
     """
 
     name: str
     columns: Columns
     alias: str | None = None
-    free_text: bool = False
 
 
 LABELS = Table("churn_labels", LABEL_COLUMNS, alias="train")
-MEMBERS = Table("members", {KEY: "string", **PROFILE_COLUMNS}, alias="members_v3", free_text=True)
+MEMBERS = Table("members", {KEY: "string", **PROFILE_COLUMNS}, alias="members_v3")
 PAYMENTS = Table("payments", {KEY: "string", **PAYMENT_COLUMNS}, alias="transactions")
 USER_LOGS = Table("user_logs", {KEY: "string", "date": "date", **MEASURES})
 
@@ -108,12 +106,10 @@ PRICE_CORRECTIONS = Table(
         "transaction_date": "date",
         "plan_list_price": "double",
     },
-    free_text=True,
 )
 MODEL_RUNS = Table(
     "model_runs",
     {"run_id": "bigint", "run_name": "string", "model_name": "string", "params": "string"},
-    free_text=True,
 )
 PAST_SCORES = Table(
     "past_scores",

@@ -1,7 +1,11 @@
 """CSV files with a header that carry any text unharmed."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Mapping
 
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+
+from holdfast.functions.parsing import DATE_FORMATS, parse
 from holdfast.schema import Columns, ddl
 
 # RFC 4180 quoting. By default Spark escapes with backslashes and trims values on writing, and on
@@ -15,6 +19,12 @@ DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# What other tools write for a missing value.
+NULL_SPELLINGS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
+MISSHAPEN = "misshapen_record"
+
+_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
+_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -29,20 +39,54 @@ def dialect_of(spark: SparkSession, path: str) -> dict[str, object]:
     return DIALECT | {"lineSep": line_end}
 
 
-def read_csv_text(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """Read every column as text, named by the header. Empty text comes back as null.
+def read_csv_text(spark: SparkSession, path: str, *, mark_misshapen: bool = False) -> DataFrame:
+    """Read every column of a file or a folder as text, named by the header. Empty text is null.
+
+    A file whose header differs from the others' is an error and not silently misread. With
+    ``mark_misshapen``, a further column holds any record that has too many or too few fields.
+    """
+    reader = _text_reader(spark, path)
+    rows = reader.csv(path)
+    if not mark_misshapen:
+        return rows
+    columns = ddl(dict.fromkeys([*rows.columns, MISSHAPEN], "string"))
+    return reader.csv(path, columns, columnNameOfCorruptRecord=MISSHAPEN)
+
+
+def read_csv_inferred(
+    spark: SparkSession, path: str, dates: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Like ``read_csv_text``, with the narrowest type that fits all the values of each column.
 
-    ``multiline`` allows line breaks within quoted values, at the price of one task per file. A
-    file whose header differs from the others' is an error and not silently misread.
+    That is 'bigint', 'double' or 'string', and 'double' for a column without values. Dates are not
+    guessed: ``dates`` gives their columns and formats. Spark's own inference is not used, since it
+    takes text such as ``1d`` for a number.
     """
-    reader = spark.read.options(**dialect_of(spark, path))
-    return reader.csv(path, multiLine=multiline, enforceSchema=False)
+    text, dates = read_csv_text(spark, path), dates or {}
+    values = {name: F.when(~text[name].isin(*NULL_SPELLINGS), text[name]) for name in text.columns}
+    kinds = text.select([_narrowest_type(value) for value in values.values()]).first()
+    typed = {name: parse(value, kind) for (name, value), kind in zip(values.items(), kinds)}
+    return text.withColumns(typed | {name: DATE_FORMATS[dates[name]](text[name]) for name in dates})
 
 
-def read_csv_inferred(spark: SparkSession, path: str, *, multiline: bool = True) -> DataFrame:
-    """Like ``read_csv_text``, with the types that an extra pass over the values suggests."""
-    reader = spark.read.options(**dialect_of(spark, path))
-    return reader.csv(path, multiLine=multiline, inferSchema=True)
+def _narrowest_type(value: Column) -> Column:
+    def fits(kind: str) -> Column:
+        return F.count(parse(value, kind)) == F.count(value)
+
+    whole = fits("bigint") & (F.count(value) > 0)
+    return F.when(whole, "bigint").when(fits("double"), "double").otherwise("string")
+
+
+def _text_reader(spark: SparkSession, path: str) -> DataFrameReader:
+    """A reader that splits files across tasks, unless a quoted value runs over a line break.
+
+    Only the start of such a file tells where its records begin, so it takes one task. A
+    distributed pass over the lines finds out which case it is.
+    """
+    dialect, line = dialect_of(spark, path), F.col("value")
+    lines = spark.read.text(path, lineSep=dialect["lineSep"])
+    broken = not lines.where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
+    return spark.read.options(**dialect, multiLine=broken, enforceSchema=False)
 
 
 def read_csv_typed(spark: SparkSession, path: str, columns: Columns) -> DataFrame:

@@ -1,6 +1,6 @@
 """Reading the input tables from a data folder that holds them as Parquet or CSV."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from holdfast.functions.parsing import compact_date, finite, parse
 from holdfast.schema import KEY, Table
 from holdfast.sources import files
-from holdfast.sources.csv_files import read_csv_text
+from holdfast.sources.csv_files import MISSHAPEN, read_csv_text
 
 
 class InputError(ValueError):
@@ -24,28 +24,30 @@ def require_columns(rows: DataFrame, names: Iterable[str], source: str) -> DataF
     return rows.select(*wanted)
 
 
-def locate(spark: SparkSession, data_dir: str, table: Table) -> str:
+def locate(
+    spark: SparkSession, data_dir: str, table: Table, formats: Sequence[str] = ("parquet", "csv")
+) -> str:
     """The path of the file or folder that holds the table."""
     stems = filter(None, (table.name, table.alias))
-    names = [f"{stem}.{suffix}" for stem in stems for suffix in ("parquet", "csv")]
+    names = [f"{stem}.{suffix}" for stem in stems for suffix in formats]
     for name in names:
         if files.exists(spark, f"{data_dir}/{name}"):
             return f"{data_dir}/{name}"
     raise InputError(f"{data_dir} holds none of {', '.join(names)}")
 
 
-def read_raw(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+def read_raw(
+    spark: SparkSession, data_dir: str, table: Table, *, mark_misshapen: bool = False
+) -> DataFrame:
     """The table's declared columns, exactly as delivered.
 
-    A folder of CSV files is read file by file and may hold line breaks anywhere. A single CSV
-    file is split by lines across tasks, unless the table has free text.
+    ``mark_misshapen`` adds a column for the CSV records that have too many or too few fields.
     """
     path = locate(spark, data_dir, table)
-    if path.endswith(".csv"):
-        rows = read_csv_text(spark, path, multiline=table.free_text or files.is_folder(spark, path))
-    else:
-        rows = spark.read.parquet(path)
-    return require_columns(rows, table.columns, path)
+    if not path.endswith(".csv"):
+        return require_columns(spark.read.parquet(path), table.columns, path)
+    rows = read_csv_text(spark, path, mark_misshapen=mark_misshapen)
+    return require_columns(rows, [*table.columns, *[MISSHAPEN] * mark_misshapen], path)
 
 
 def typed(raw: DataFrame, table: Table) -> DataFrame:

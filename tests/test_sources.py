@@ -16,11 +16,12 @@ from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.run_log import Run, RunLog
 from holdfast.sources.scratch import materialize, shared_folder
 from holdfast.sources.workspace import Workspace
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, session_settings
 
 
-def test_csv_carries_any_text(spark, work_dir):
-    pieces = ['"', ",", "\\", "\n", "\r", " ", "\t", "#", "\0", "\ufeff", "é", "a"]
+@pytest.mark.parametrize("line_break", ["\n", ";"])
+def test_csv_carries_any_text(spark, work_dir, line_break):
+    pieces = ['"', ",", "\\", line_break, "\r", " ", "\t", "#", "\0", "\ufeff", "é", "a"]
     texts = ["".join(mix) for size in (1, 2, 3) for mix in itertools.product(pieces, repeat=size)]
     rows = [(text, text) for text in [*texts, "NA", "null", "007", "x" * 100_000, None]]
     rows.append(("first", "last"))
@@ -30,11 +31,41 @@ def test_csv_carries_any_text(spark, work_dir):
     assert_rows(read_csv_text(spark, work_dir), rows)
 
 
-@pytest.mark.parametrize("multiline", [True, False])
-def test_csv_lines_may_end_the_windows_way(spark, tmp_path, multiline):
-    (tmp_path / "rows.csv").write_bytes(b'"msno","n"\r\nann,1\r\nbob,\r\n')
-    rows = read_csv_text(spark, str(tmp_path / "rows.csv"), multiline=multiline)
-    assert_rows(rows.select("msno", "n"), [("ann", "1"), ("bob", None)])
+@pytest.mark.parametrize("name", ["ann", "a\r\nn"])
+def test_csv_lines_may_end_the_windows_way(spark, tmp_path, name):
+    (tmp_path / "rows.csv").write_bytes(f'"msno","n"\r\n"{name}",1\r\nbob,\r\n'.encode())
+    rows = read_csv_text(spark, str(tmp_path / "rows.csv"))
+    assert_rows(rows.select("msno", "n"), [(name, "1"), ("bob", None)])
+
+
+@pytest.mark.parametrize("file", ["payments.csv", "payments.csv/part-0.csv"])
+def test_a_file_and_a_folder_are_ingested_alike(spark, tmp_path, work_dir, file):
+    # The damaged records are made up for the test.
+    rest = "149,149,1,20170201,20170301,0"
+    records = [f"ann,1,30,{rest}", f'bob,1,"3\n0",{rest}', f"cy,1,30,{rest},surplus", "di,1"]
+    (tmp_path / file).parent.mkdir(exist_ok=True)
+    (tmp_path / file).write_text("\n".join([",".join(schema.PAYMENTS.columns), *records]))
+    ingested = deliveries.payments_typed_ingest(spark, str(tmp_path), work_dir)
+    assert_rows(
+        ingested.select("msno", "bad_columns", "status"),
+        [
+            ("ann", "", "loaded"),
+            ("bob", "payment_plan_days", "quarantined"),
+            ("cy", "misshapen_record", "quarantined"),
+            ("di", "misshapen_record", "quarantined"),
+        ],
+    )
+    kept = Workspace(spark, work_dir).read("typed_payments").select("text.misshapen_record")
+    assert_rows(kept.dropna(), [(record,) for record in records[2:]])
+
+
+def test_one_large_file_without_quoted_line_breaks_is_read_by_several_tasks(spark, tmp_path):
+    lines = [f'k{number},"a, ""b""",30,,7,20160101' for number in range(2_000)]
+    (tmp_path / "members.csv").write_text("\n".join([",".join(schema.MEMBERS.columns), *lines]))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+        members = read_raw(spark, str(tmp_path), schema.MEMBERS)
+        assert members.rdd.getNumPartitions() > 3
+        assert_rows(members.groupBy("city").count(), [('a, "b"', 2_000)])
 
 
 def test_a_window_keeps_only_real_days_whether_dates_are_text_or_typed(spark):
@@ -49,11 +80,17 @@ def test_a_window_keeps_only_real_days_whether_dates_are_text_or_typed(spark):
         assert_rows(typed_log_days(rows, table, *window), [(day,) for day in window])
 
 
-def test_csv_types_are_inferred_without_a_declaration(spark, tmp_path):
-    (tmp_path / "rows.csv").write_text("msno,n,price,day\nann,1,9.5,2017-02-28\nbob,,3,\n")
-    rows = read_csv_inferred(spark, str(tmp_path / "rows.csv"))
-    assert [kind for _, kind in rows.dtypes] == ["string", "int", "double", "date"]
-    assert_rows(rows, [("ann", 1, 9.5, date(2017, 2, 28)), ("bob", None, 3.0, None)])
+def test_csv_types_are_inferred_from_every_value(spark, tmp_path):
+    (tmp_path / "rows.csv").write_text(
+        "msno,n,price,huge,stray,empty,day\n"
+        "ann, +9000000000,9.5,9223372036854775808,1,,2017-02-28\n"
+        "NA,null,3,1,1d,NaN,2017-02-30\n"
+    )
+    rows = read_csv_inferred(spark, str(tmp_path / "rows.csv"), {"day": "yyyy-MM-dd"})
+    kinds = ["string", "bigint", "double", "double", "string", "double", "date"]
+    assert [kind for _, kind in rows.dtypes] == kinds
+    first = ("ann", 9_000_000_000, 9.5, 2.0**63, "1", None, date(2017, 2, 28))
+    assert_rows(rows, [first, (None, None, 3.0, 1.0, "1d", None, None)])
 
 
 def test_single_csv_files_under_their_export_names_give_the_same_tables(spark, tiny_dir, tmp_path):

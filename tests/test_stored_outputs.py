@@ -24,6 +24,7 @@ from holdfast.plans import (
 )
 from holdfast.plans.shared_sql import PAYMENTS
 from holdfast.sources.csv_files import read_csv_inferred
+from holdfast.sources.exports import InputError
 from holdfast.sources.run_log import Run, RunLog
 from holdfast.sources.workspace import Workspace
 from tests.awkward_tables import write_table
@@ -47,6 +48,17 @@ def test_a_rerun_replaces_the_ingredients_of_the_modelling_table(work, tiny_dir,
         assert_matches_sql(stored, awkward_dir, sql)
 
 
+def test_usage_and_tenure_share_one_cutoff(work, tiny_dir):
+    folders, january = (work.spark, tiny_dir, work.folder), date(2017, 1, 31)
+    engineered = datasets.engineered_dataset(*folders, cutoff=january).collect()
+    usage = datasets.model_dataset(work.spark, tiny_dir, cutoff=january)
+    assert_rows(usage.select("msno", "avg_num_100"), [(r.msno, r.avg_num_100) for r in engineered])
+    assert_rows(datasets.engineered_dataset(*folders), engineered)
+    assert {row.cut_off_date for row in engineered} == {january}
+    with pytest.raises(InputError, match="has the cutoff 2017-01-31, not 2017-02-28"):
+        datasets.engineered_dataset(*folders, cutoff=schema.FEBRUARY_CUTOFF)
+
+
 def test_later_stages_need_only_the_stored_modelling_table(work, awkward_dir):
     datasets.model_dataset(work.spark, awkward_dir, work.folder)
     folders = (work.spark, "/no/exports/here", work.folder)
