@@ -1,7 +1,8 @@
 """Reading files as a stream, and writing a stream's changes to a stored table."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -52,6 +53,18 @@ def follow(work: Workspace, data_dir: str, table: Table, batches: int = BATCHES)
     return watch_folder(spark, source, dict(export.dtypes), file_format, files_per_batch)
 
 
+@contextmanager
+def held_by_key(table: DataFrame, key: str) -> Iterator[DataFrame]:
+    """A fixed table, shuffled and sorted once, so that in a join only each new batch moves."""
+    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    held = table.repartition(partitions, key).sortWithinPartitions(key).persist()
+    try:
+        held.count()
+        yield held
+    finally:
+        held.unpersist()
+
+
 def _start(
     writer: DataStreamWriter, work: Workspace, name: str, interval: str | None
 ) -> StreamingQuery:

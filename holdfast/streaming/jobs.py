@@ -6,6 +6,7 @@ None of them sets a watermark, because a row counts however late it comes.
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from holdfast.schema import FEBRUARY_CUTOFF, KEY, MARCH_CUTOFF, USAGE_WINDOW_DAY
 from holdfast.sources.exports import read_export, typed, typed_log_days, typed_records
 from holdfast.sources.keyed_table import KeyedTable
 from holdfast.sources.workspace import Workspace
-from holdfast.streaming.feeds import BATCHES, append_to, follow, upsert_into, wait_for
+from holdfast.streaming.feeds import BATCHES, append_to, follow, held_by_key, upsert_into, wait_for
 from holdfast.streaming.repeats import first_arrivals
 
 
@@ -55,11 +56,10 @@ def stream_usage_means(
     first, last = usage_window(cutoff, window_days)
     arriving = follow(work, data_dir, schema.USER_LOGS, batches)
     usage = mean_usage(typed_log_days(arriving, schema.USER_LOGS, first, last))
-    cohort = read_export(spark, data_dir, schema.LABELS)
     name = f"live_usage/{first}_to_{last}"
-    wait_for(
-        upsert_into(work, name, usage, KEY, interval, lambda rows: restrict_to_cohort(rows, cohort))
-    )
+    with held_by_key(read_export(spark, data_dir, schema.LABELS).select(KEY), KEY) as cohort:
+        labelled = partial(restrict_to_cohort, cohort=cohort)
+        wait_for(upsert_into(work, name, usage, KEY, interval, labelled))
     return _current(work, name, KEY)
 
 
@@ -151,7 +151,8 @@ def stream_churn_scoring(
         prepared = prepare_next_month(work, data_dir, model.input.steps, cutoff)
         work.write(stored, prepared.drop(schema.LABEL))
     due = follow(work, data_dir, schema.NEXT_LABELS, batches).select(KEY).dropDuplicates()
-    scored = model.score(due.join(work.read(stored), KEY)).select(KEY, "probability", "prediction")
     name = f"renewal_scores/{cutoff}"
-    wait_for(append_to(work, name, scored, interval))
+    with held_by_key(work.read(stored), KEY) as features:
+        scored = model.score(due.join(features, KEY)).select(KEY, "probability", "prediction")
+        wait_for(append_to(work, name, scored, interval))
     return spark.read.schema(scored.schema).parquet(work.path(name))

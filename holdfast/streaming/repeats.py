@@ -2,6 +2,9 @@
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DIGEST_BYTES = 16
 
 
 def drop_nearby_copies(rows: DataFrame) -> DataFrame:
@@ -16,9 +19,13 @@ def drop_nearby_copies(rows: DataFrame) -> DataFrame:
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, however far apart its copies arrive; the state keeps them all.
+    """Each distinct row once, however far apart its copies arrive; the state keeps a digest of each.
 
     Unlike a batch query, a stream sends every copy to the task that holds the row's state. They
-    are thinned first, so that one row sent a billion times does not swamp that task.
+    are thinned first, so that one row sent a billion times does not swamp that task. Nor does a
+    stream know that -0.0 equals 0.0; adding zero makes them the same.
     """
-    return drop_nearby_copies(rows).dropDuplicates()
+    unsigned = {name: F.col(name) + 0.0 for name, kind in rows.dtypes if kind == "double"}
+    digest = F.unhex(F.sha2(F.to_json(F.struct("*")), 256)).substr(1, DIGEST_BYTES)
+    thinned = drop_nearby_copies(rows.withColumns(unsigned))
+    return thinned.withColumn("digest", digest).dropDuplicates(["digest"]).drop("digest")

@@ -3,6 +3,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from holdfast import schema
 from holdfast.learning.model_store import ModelStore
@@ -16,7 +17,7 @@ from holdfast.sources.workspace import Workspace
 from holdfast.streaming import feeds, jobs, jobs_sql
 from holdfast.streaming.repeats import drop_nearby_copies
 from tests.awkward_tables import write_table
-from tests.support import assert_matches_sql, assert_rows
+from tests.support import assert_matches_sql, assert_rows, session_settings
 
 STREAMS = {
     jobs.stream_usage_means: usage_sql.COHORT_USAGE_MEANS,
@@ -69,6 +70,26 @@ def test_files_that_arrive_later_are_added_and_their_repeats_ignored(
     assert_matches_sql(set_aside, awkward_dir, unusable)
 
 
+def test_zeros_of_either_sign_count_once_and_the_state_holds_digests(spark, tmp_path, work_dir):
+    rows = [["ann", "20170301", *"123456", seconds] for seconds in ("0", "-0")]
+    write_table(tmp_path, schema.NEXT_USER_LOGS, rows)
+    assert jobs.stream_daily_usage(spark, str(tmp_path), work_dir, batches=2).first().n_rows == 1
+    reader = spark.read.format("statestore").option("operatorId", 1)
+    ((key,),) = reader.load(f"{work_dir}/stream_progress/live_daily_usage").select("key").collect()
+    assert list(map(len, key)) == [16]
+
+
+def test_a_batch_does_not_shuffle_the_fixed_table_again(spark):
+    batch = spark.range(10).groupBy((F.col("id") % 5).alias("id")).count()
+    with (
+        session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}),
+        feeds.held_by_key(spark.range(1_000), "id") as fixed,
+    ):
+        plan = batch.join(fixed, "id")._jdf.queryExecution().executedPlan().toString()
+    in_every_batch = plan.partition("InMemoryRelation")[0]
+    assert in_every_batch.count("Exchange") == in_every_batch.count("Sort [") == 1
+
+
 def test_a_mass_of_copies_is_thinned_before_it_is_shuffled(spark):
     rows = spark.range(30_000, numPartitions=3).selectExpr("nullif(id % 2, 1) AS x", "'a' AS y")
     assert_rows(drop_nearby_copies(rows), [(0, "a"), (None, "a")] * 3)
