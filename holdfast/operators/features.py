@@ -19,6 +19,7 @@ from holdfast.operators.preprocessing import (
     Scaler,
     Step,
     apply_steps,
+    gender_encoder,
 )
 from holdfast.operators.sampling import STAYER_FRACTION, kept_by_downsampling
 from holdfast.schema import FEBRUARY_CUTOFF, KEY, LABEL, SPLIT, TRAIN, FeatureLayout
@@ -83,7 +84,8 @@ class FeatureSet:
 
     def standardised(self) -> Self:
         """Scale every split by the means and deviations of the training rows now present."""
-        scaler = Scaler.fit(self.split(TRAIN), self.layout.columns, with_gender=True)
+        indicators = len(gender_encoder(self.steps).genders)
+        scaler = Scaler.fit(self.split(TRAIN), self.layout.columns, indicators)
         rows = scaler.transform(self.rows)
         return replace(self, rows=rows, steps=(*self.steps, scaler), encoding=SCALED)
 

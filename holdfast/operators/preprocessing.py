@@ -5,6 +5,7 @@ stream, and it is saved as plain JSON. MLlib's own stages differ where it matter
 is approximate and its scaler divides by the sample deviation.
 """
 
+import json
 from collections.abc import Iterable, Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -25,9 +26,6 @@ ORDINAL, ONEHOT, SCALED = "ordinal", "onehot", "scaled"
 GENDER_CODE, GENDER_ONEHOT, GENDER_SCALED = "gender_code", "gender_onehot", "gender_scaled"
 GENDER_COLUMNS = {ORDINAL: GENDER_CODE, ONEHOT: GENDER_ONEHOT, SCALED: GENDER_SCALED}
 
-# Every row carries an indicator per gender, so more than this can only be a broken export.
-MAX_GENDERS = 10_000
-
 
 def _learn_medians(rows: DataFrame, columns: Sequence[str]) -> dict[str, float | None]:
     if not columns:
@@ -83,9 +81,8 @@ class GenderEncoder:
 
     @classmethod
     def fit(cls, rows: DataFrame) -> Self:
-        found = rows.select(stated_gender().alias("gender")).distinct().take(MAX_GENDERS + 1)
-        if len(found) > MAX_GENDERS:
-            raise ValueError(f"gender has over {MAX_GENDERS} different values; check the export")
+        """Learn every gender. Each encoded row is as long as their list, so it needs no limit."""
+        found = rows.select(stated_gender().alias("gender")).distinct().collect()
         return cls(sorted(row.gender for row in found))
 
     def unseen(self, rows: DataFrame) -> DataFrame:
@@ -100,7 +97,8 @@ class GenderEncoder:
         return coded.withColumn(GENDER_ONEHOT, F.slice(marked, 1, width))
 
     def _code(self) -> Column:
-        found_at = F.array_position(F.lit(self.genders).cast("array<string>"), stated_gender())
+        known = F.from_json(F.lit(json.dumps(self.genders)), "array<string>")
+        found_at = F.array_position(known, stated_gender())
         return F.when(found_at > 0, found_at - 1).otherwise(len(self.genders)).cast("int")
 
 
@@ -117,24 +115,17 @@ class Scaler:
     deviations: list[float | None]
 
     @classmethod
-    def fit(cls, rows: DataFrame, columns: Sequence[str], with_gender: bool = False) -> Self:
-        values = F.array(*columns).cast("array<double>")
-        if with_gender:
-            values = F.concat(values, GENDER_ONEHOT)
+    def fit(cls, rows: DataFrame, columns: Sequence[str], indicators: int = 0) -> Self:
+        """Learn the columns and that many gender ``indicators``, in one wide aggregate."""
+        values = [f"double(`{name}`)" for name in columns]
+        values += [f"double({GENDER_ONEHOT}[{index}])" for index in range(indicators)]
+        moments = [f"array(min({x}), max({x}), avg({x}), stddev_pop({x}))" for x in values]
         # Summing leaves a trace of rounding, so a constant column is known by its extremes.
-        constant = F.min("value") == F.max("value")
-        moments = sorted(
-            rows.select(F.posexplode(values).alias("position", "value"))
-            .groupBy("position")
-            .agg(
-                F.when(constant, F.min("value")).otherwise(F.avg("value")).alias("mean"),
-                F.when(constant, 1.0).otherwise(F.stddev_pop("value")).alias("deviation"),
-            )
-            .collect()
-        )
-        if not moments:
-            return cls(list(columns), [None] * len(columns), [None] * len(columns))
-        return cls(list(columns), [row.mean for row in moments], [row.deviation for row in moments])
+        learned = [
+            (low, 1.0) if low is not None and low == high else (mean, deviation)
+            for low, high, mean, deviation in rows.selectExpr(*moments).first()
+        ]
+        return cls(list(columns), *map(list, zip(*learned)))
 
     def transform(self, rows: DataFrame) -> DataFrame:
         scaled = {

@@ -80,7 +80,7 @@ def test_fitted_steps_survive_json(spark):
     assert preprocessing.steps_from_json(json.loads(text)) == steps
 
 
-def test_a_flood_of_genders_is_an_error_and_is_not_cut_off(spark, monkeypatch):
-    monkeypatch.setattr(preprocessing, "MAX_GENDERS", 2)
-    with pytest.raises(ValueError, match="over 2 different values"):
-        GenderEncoder.fit(spark.createDataFrame(TRAINING_ROWS, COLUMNS))
+def test_a_flood_of_genders_is_not_cut_off(spark):
+    rows = spark.range(12_000).selectExpr("lpad(string(id), 5, '0') AS gender")
+    encoded = GenderEncoder.fit(rows).transform(rows.where("gender = '11999'")).first()
+    assert (encoded.gender_code, len(encoded.gender_onehot)) == (11_999, 12_000)
