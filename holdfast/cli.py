@@ -25,6 +25,7 @@ from holdfast.plans import (
     evaluation,
     exploration,
     features,
+    insights,
     payments,
     preprocessing,
     sampling,
@@ -33,7 +34,6 @@ from holdfast.plans import (
     selection,
     totals,
     training,
-    trials,
     usage,
 )
 from holdfast.session import build_session
@@ -55,8 +55,8 @@ JOB_MODULES = (
     searches,
     comparison,
     selection,
-    trials,
     scoring,
+    insights,
     evaluation,
     streams,
 )

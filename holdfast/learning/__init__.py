@@ -1 +1 @@
-"""Fitting, cross-validating, tuning and saving MLlib classifiers."""
+"""Fitting, cross-validating, tuning and saving classifiers."""

@@ -1,42 +1,195 @@
-"""Scoring a boosted model as it stood after earlier rounds, without fitting it again."""
+"""Gradient-boosted trees, of which a whole search is fitted and scored in a few Spark jobs.
 
-import json
-import re
-from collections.abc import Iterable
+Choosing splits from all rows takes a job per tree level, and so ten thousand for one long model.
+But a bounded sample finds the same useful splits; it is the leaf values that gain from more rows.
+One job therefore grows the trees of all candidates on the sample, a task for each. If there are
+more rows than that, one shared pass sums the loss of all of them in every leaf and sets the values
+anew. Another shared pass scores every row that a model held out.
+"""
 
-from pyspark.ml.classification import GBTClassificationModel
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Model
+from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from holdfast.learning.trees import Binning, Ensemble, Nodes, Shape, grow, leaf_values
 
-def _leaf_steps(model: GBTClassificationModel) -> list[list[float]]:
-    """What each leaf of each tree adds to the margin.
+NO_FOLD = -1
+NODES_PER_BATCH = 16_000_000
+NODE_COLUMNS = {"feature": "int", "right_bins": "int", "step": "int", "value": "double"}
 
-    Only the model's description shows leaf values to Python. It lists them in leaf number order.
-    """
-    _, *trees = re.split(r"\n +Tree \d+ ", model.toDebugString)
-    return [
-        [weight * float(value) for value in re.findall(r"Predict: (\S+)", tree)]
-        for weight, tree in zip(model.treeWeights, trees, strict=True)
-    ]
+
+class Plan(NamedTuple):
+    """An ensemble to fit: a member for each of ``folds``, which learns from all other folds."""
+
+    shape: Shape
+    folds: Sequence[int] = (NO_FOLD,)
+
+    def most_nodes(self, n_rows: int) -> int:
+        """A row has a curvature of a quarter at most, so a leaf needs at least four."""
+        leaves = min(2**self.shape.depth, math.ceil(n_rows / max(self.shape.min_leaf, 4)))
+        return 2 * leaves * self.shape.rounds * len(self.folds)
+
+    def counted(self, fold: np.ndarray) -> np.ndarray:
+        return np.not_equal.outer(self.folds, fold)
+
+
+@dataclass(eq=False)
+class BoostedModel(Model):
+    """An ensemble of one member, with the bins that its splits refer to."""
+
+    binning: Binning
+    ensemble: Ensemble
+
+    def __post_init__(self) -> None:
+        super().__init__()
+
+    @property
+    def rounds(self) -> int:
+        return len(self.ensemble.starts)
+
+    def staged(self, rounds: Sequence[int]) -> Column:
+        """An array with a row's chance of leaving after each of these rounds."""
+        binning, ensemble = self.binning, self.ensemble
+
+        def chances(features: pa.Array) -> pa.Array:
+            by_round = ensemble.probabilities(binning.apply(_matrix(features)), 0, rounds)
+            offsets = np.arange(len(features) + 1) * len(rounds)
+            return pa.ListArray.from_arrays(offsets, by_round.T.ravel())
+
+        return F.arrow_udf(chances, "array<double>")(vector_to_array("features"))
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        scored = dataset.withColumn("probability", self.staged([self.rounds])[0])
+        leaving = F.col("probability")
+        return scored.withColumn("probability", array_to_vector(F.array(1 - leaving, leaving)))
 
 
 def probabilities_by_round(
-    model: GBTClassificationModel, vectors: DataFrame, rounds: Iterable[int]
+    model: BoostedModel, vectors: DataFrame, rounds: Iterable[int]
 ) -> DataFrame:
     """Every row once per ``round_number``, with its ``probability`` from the trees up to it."""
-    leaf_steps = F.from_json(F.lit(json.dumps(_leaf_steps(model))), "array<array<double>>")
-    steps = F.zip_with(
-        leaf_steps, vector_to_array("leaves"), lambda tree, leaf: tree[leaf.cast("int")]
-    )
-    margin = F.aggregate(
-        F.slice("steps", 1, "round_number"), F.lit(0.0), lambda total, step: total + step
-    )
+    rounds = list(rounds)
+    stages = F.arrays_zip(F.lit(rounds), model.staged(rounds))
     kept = vectors.drop("features").columns
-    return (
-        model.transform(vectors, {model.leafCol: "leaves"})
-        .select(*kept, steps.alias("steps"))
-        .withColumn("round_number", F.explode(F.lit(list(rounds))))
-        .select(*kept, "round_number", (1 / (1 + F.exp(-2 * margin))).alias("probability"))
-    )
+    return vectors.select(*kept, F.inline(stages).alias("round_number", "probability"))
+
+
+def in_batches(plans: Sequence[Plan], n_rows: int) -> Iterator[slice]:
+    """Runs of plans whose trees together are small enough to be sent to every task."""
+    start, nodes = 0, 0
+    for number, plan in enumerate(plans):
+        nodes += plan.most_nodes(n_rows)
+        if nodes > NODES_PER_BATCH and number > start:
+            yield slice(start, number)
+            start, nodes = number, plan.most_nodes(n_rows)
+    if plans:
+        yield slice(start, len(plans))
+
+
+def fit_together(
+    vectors: DataFrame, sample: DataFrame, last_is_category: bool, plans: Sequence[Plan]
+) -> tuple[Binning, list[Ensemble]]:
+    """Fit all the plans. The splits come from ``sample``, which must be of a bounded size."""
+    (drawn,) = _numeric(sample).toArrow().sort_by("lot").combine_chunks().to_batches()
+    binning = Binning.fit(_matrix(drawn["x"]), last_is_category)
+    bins, labels, fold = _binned(binning, drawn)
+
+    def grow_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for number in (number for batch in batches for number in batch["id"].to_pylist()):
+            plan = plans[number]
+            priors, starts, nodes = grow(binning, bins, labels, plan.counted(fold), plan.shape)
+            parts = {"priors": priors, "starts": starts, **node_columns(nodes)}
+            yield pa.record_batch({name: [values] for name, values in parts.items()})
+
+    kinds = {"priors": "double", "starts": "bigint", **NODE_COLUMNS}
+    columns = ", ".join(f"{name} array<{kind}>" for name, kind in kinds.items())
+    tasks = vectors.sparkSession.range(len(plans), numPartitions=len(plans))
+    ensembles = []
+    for arrays in zip(*tasks.mapInArrow(grow_each, columns).toArrow().columns):
+        priors, starts, *nodes = (array.values.to_numpy() for array in arrays)
+        ensembles.append(Ensemble(priors, starts, nodes_from(nodes)))
+    if sample is not vectors:
+        ensembles = _with_leaves_from(vectors, binning, plans, ensembles)
+    return binning, ensembles
+
+
+def held_out_probabilities(
+    vectors: DataFrame,
+    binning: Binning,
+    fitted: Sequence[tuple[Plan, Ensemble, Mapping[int, int]]],
+) -> DataFrame:
+    """Each row's ``probability`` by every candidate's model without its fold, from a single pass.
+
+    Each ensemble comes with the candidate ids that it serves, and the rounds of each.
+    """
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for bins, labels, folds in (_binned(binning, batch) for batch in batches):
+            for plan, ensemble, rounds_by_id in fitted:
+                ids, rounds = zip(*rounds_by_id.items())
+                for member, fold in enumerate(plan.folds):
+                    held = np.flatnonzero(folds == fold)
+                    chances = ensemble.probabilities(bins[held], member, rounds).ravel()
+                    rows = np.tile(held, len(ids))
+                    values = [np.repeat(ids, len(held)), folds[rows], labels[rows], chances]
+                    yield pa.record_batch(values, ["candidate_id", "fold", "label", "probability"])
+
+    columns = "candidate_id bigint, fold int, label int, probability double"
+    return _numeric(vectors).mapInArrow(score, columns)
+
+
+def node_columns(nodes: Nodes) -> dict[str, np.ndarray]:
+    """The nodes in the ``NODE_COLUMNS``, since Spark has no unsigned integers."""
+    return nodes._replace(right_bins=nodes.right_bins.view(np.int32))._asdict()
+
+
+def nodes_from(columns: Sequence[np.ndarray]) -> Nodes:
+    nodes = Nodes(*columns)
+    return nodes._replace(right_bins=nodes.right_bins.view(np.uint32))
+
+
+def _with_leaves_from(
+    vectors: DataFrame, binning: Binning, plans: Sequence[Plan], ensembles: Sequence[Ensemble]
+) -> list[Ensemble]:
+    """Set the leaf values from all rows.
+
+    Each partition is a random share of the subscribers. It follows the rounds by its own steps, so
+    that no task waits for another, and Spark adds up what all of them found in each leaf.
+    """
+
+    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if parts := [_binned(binning, batch) for batch in batches]:
+            bins, labels, fold = map(np.concatenate, zip(*parts))
+            for number, (plan, ensemble) in enumerate(zip(plans, ensembles)):
+                sums = ensemble.leaf_sums(bins, labels, plan.counted(fold), plan.shape.rate)
+                yield pa.record_batch({"plan": [number], "sums": [sums.ravel()]})
+
+    partial_sums = _numeric(vectors).mapInArrow(sum_partition, "plan bigint, sums array<double>")
+    total = vector_to_array(Summarizer.sum(array_to_vector("sums"))).alias("sums")
+    totals = partial_sums.groupBy("plan").agg(total).toArrow().sort_by("plan")["sums"]
+    refitted = []
+    for plan, ensemble, sums in zip(plans, ensembles, totals, strict=True):
+        values = leaf_values(sums.values.to_numpy().reshape(2, -1), plan.shape.rate)
+        refitted.append(ensemble._replace(nodes=ensemble.nodes._replace(value=values)))
+    return refitted
+
+
+def _numeric(vectors: DataFrame) -> DataFrame:
+    return vectors.select(vector_to_array("features").alias("x"), "label", "fold", "lot")
+
+
+def _matrix(features: pa.Array) -> np.ndarray:
+    return features.flatten().to_numpy().reshape(len(features), -1)
+
+
+def _binned(binning: Binning, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    return binning.apply(_matrix(rows["x"])), rows["label"].to_numpy(), rows["fold"].to_numpy()

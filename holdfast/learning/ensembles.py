@@ -1,23 +1,9 @@
-"""MLlib's tree ensembles, adapted to being fitted hundreds of times in one session."""
+"""MLlib's random forest, adapted to being fitted hundreds of times in one session."""
 
-import threading
+from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
-from pyspark.sql import DataFrame
 
-# A boosted fit runs a job per tree level, and one thread in Spark cleans up after all of them.
-# With more fits at once it falls behind, blocks pile up, and every later job gets slower.
-BOOSTED_FITS_AT_ONCE = 6
-
-_boosting_slots = threading.BoundedSemaphore(BOOSTED_FITS_AT_ONCE)
-
-
-class _TreesOnDemand:
+class _ForestModel(RandomForestClassificationModel):
     """Spares a model a Python object for each tree, which can take longer than growing it.
 
     PySpark 4.1 looks for parameters by reading every attribute that is not a plain property.
@@ -28,23 +14,6 @@ class _TreesOnDemand:
         return super().trees
 
 
-class _ForestModel(_TreesOnDemand, RandomForestClassificationModel):
-    pass
-
-
-class _BoostedModel(_TreesOnDemand, GBTClassificationModel):
-    pass
-
-
 class Forest(RandomForestClassifier):
     def _create_model(self, java_model) -> RandomForestClassificationModel:
         return _ForestModel(java_model)
-
-
-class BoostedTrees(GBTClassifier):
-    def _fit(self, dataset: DataFrame) -> GBTClassificationModel:
-        with _boosting_slots:
-            return super()._fit(dataset)
-
-    def _create_model(self, java_model) -> GBTClassificationModel:
-        return _BoostedModel(java_model)

@@ -9,8 +9,9 @@ from typing import Any
 from pyspark.ml import Estimator
 from pyspark.ml.classification import DecisionTreeClassifier
 
-from holdfast.learning.ensembles import BoostedTrees, Forest
+from holdfast.learning.ensembles import Forest
 from holdfast.learning.logistic import NewtonLogisticRegression
+from holdfast.learning.trees import Shape
 
 Settings = Mapping[str, Any]
 Grid = Mapping[str, Sequence[Any]] | Sequence[Mapping[str, Sequence[Any]]]
@@ -18,23 +19,35 @@ Grid = Mapping[str, Sequence[Any]] | Sequence[Mapping[str, Sequence[Any]]]
 
 MODEL_SEED = 1
 DEEPEST_TREE = 30
+# A fully grown tree has about a node for every five rows, so the rows must be bounded.
+TREE_ROWS = 100_000
+BOOSTING_ROWS = 250_000
 
 
 @dataclass(frozen=True)
 class Family:
     """A kind of classifier.
 
-    ``build`` takes the settings as keywords. Its estimator reads ``features`` and ``label``, and
-    the fitted model adds a ``probability`` vector.
+    ``build`` takes the settings as keywords, and gives an MLlib estimator or the shape of a boosted
+    model. Either learns from ``features`` and ``label``, and its model adds a ``probability``.
+
+    ``max_rows`` bounds the subscribers from which trees are grown; a setting of that name replaces
+    it. They are chosen by a hash of their key, and all others are still scored.
     """
 
     name: str
-    build: Callable[..., Estimator]
+    build: Callable[..., Estimator | Shape]
     defaults: Settings
     grid: Grid
+    max_rows: int | None = None
+
+    def row_limit(self, settings: Settings | None = None) -> int | None:
+        return {**self.defaults, **(settings or {})}.get("max_rows", self.max_rows)
 
-    def estimator(self, settings: Settings | None = None) -> Estimator:
+    def estimator(self, settings: Settings | None = None) -> Estimator | Shape:
         chosen = {**self.defaults, **(settings or {})}
+        if self.max_rows:
+            chosen.pop("max_rows", None)
         try:
             inspect.signature(self.build).bind(**chosen)
         except TypeError as error:
@@ -79,16 +92,12 @@ def _boosting(
     subsample: float,
     min_leaf: int = 1,
     leaves: int = 2**DEEPEST_TREE,
-) -> Estimator:
-    """MLlib grows trees level by level, so a leaf budget becomes the depth that can hold it."""
-    return BoostedTrees(
-        maxIter=rounds,
-        maxDepth=min(depth, math.ceil(math.log2(leaves)), DEEPEST_TREE),
-        stepSize=rate,
-        subsamplingRate=subsample,
-        minInstancesPerNode=min_leaf,
-        seed=MODEL_SEED,
-    )
+) -> Shape:
+    """Trees grow level by level, so a leaf budget becomes the depth that can hold it."""
+    depth = min(depth, math.ceil(math.log2(leaves)), DEEPEST_TREE)
+    if min(rounds, depth, rate, subsample, min_leaf) <= 0 or subsample > 1:
+        raise ValueError("boosting needs positive settings, two leaves and a subsample of at most 1")
+    return Shape(rounds, depth, rate, subsample, min_leaf)
 
 
 _FULLY_GROWN = {"criterion": "gini", "min_split": 2, "min_leaf": 1, "depth": DEEPEST_TREE}
@@ -133,25 +142,30 @@ REFINED_CATEGORICAL_GRID = {
 LOGISTIC_REGRESSION = Family(
     "logistic_regression", NewtonLogisticRegression, {"penalty": "l2", "c": 1.0}, LOGISTIC_GRID
 )
-DECISION_TREE = Family("decision_tree", _tree, _FULLY_GROWN, TREE_GRID)
-RANDOM_FOREST = Family("random_forest", _forest, {"trees": 100, **_FULLY_GROWN}, FOREST_GRID)
+DECISION_TREE = Family("decision_tree", _tree, _FULLY_GROWN, TREE_GRID, TREE_ROWS)
+RANDOM_FOREST = Family(
+    "random_forest", _forest, {"trees": 100, **_FULLY_GROWN}, FOREST_GRID, TREE_ROWS
+)
 GRADIENT_BOOSTING = Family(
     "gradient_boosting",
     _boosting,
     {"rounds": 100, "depth": 3, "rate": 0.1, "subsample": 1.0},
     GRADIENT_BOOSTING_GRID,
+    BOOSTING_ROWS,
 )
 BOOSTING_DEPTHWISE = Family(
     "boosting_depthwise",
     _boosting,
     {"rounds": 100, "depth": 6, "rate": 0.3, "subsample": 1.0},
     DEPTHWISE_GRID,
+    BOOSTING_ROWS,
 )
 BOOSTING_CATEGORICAL = Family(
     "boosting_categorical",
     _boosting,
     {"rounds": 100, "depth": 5, "rate": 0.1, "subsample": 1.0, "min_leaf": 20, "leaves": 31},
     CATEGORICAL_GRID,
+    BOOSTING_ROWS,
 )
 
 FAMILIES = (

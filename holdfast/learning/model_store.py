@@ -5,11 +5,15 @@ from dataclasses import asdict
 from functools import partial
 from typing import Any
 
-from pyspark.ml import PipelineModel
+import numpy as np
+import pyarrow as pa
+from pyspark.ml import Model, PipelineModel
 
 from holdfast.concurrency import run_together
+from holdfast.learning.boosting import NODE_COLUMNS, BoostedModel, node_columns, nodes_from
 from holdfast.learning.logistic import LogisticModel
 from holdfast.learning.models import ChurnModel, ModelInput
+from holdfast.learning.trees import Binning, Ensemble
 from holdfast.operators.preprocessing import steps_from_json, steps_to_json
 from holdfast.sources.workspace import Workspace
 
@@ -22,7 +26,8 @@ class ModelStore:
     """The ``models`` folder of a workspace.
 
     ``<name>/model.json`` holds the fill values, genders and scaling, and a logistic model's
-    weights. An MLlib classifier lies beside it in Spark's own format.
+    weights. Beside it lie a boosted model's ``nodes`` as Parquet, or an MLlib classifier in Spark's
+    own format.
     """
 
     def __init__(self, work: Workspace):
@@ -31,19 +36,24 @@ class ModelStore:
     def has(self, name: str) -> bool:
         return self._description(name) is not None
 
-    def save(self, name: str, model: ChurnModel) -> None:
+    def origin(self, name: str) -> dict[str, Any] | None:
+        """What was saved about the search that chose the model, if one did."""
+        return (self._description(name) or {}).get("origin")
+
+    def save(self, name: str, model: ChurnModel, origin: dict[str, Any] | None = None) -> None:
         """Save the model in place of any earlier one of that name."""
         description = {
             "columns": model.input.columns,
             "encoding": model.input.encoding,
             "steps": steps_to_json(model.input.steps),
+            "origin": origin,
         }
         if isinstance(model.classifier, LogisticModel):
             description["logistic"] = asdict(model.classifier)
         else:
             # Withdrawn first, so that a stop never pairs old steps with a new classifier.
             self.work.write_json(f"models/{name}/model.json", None)
-            PipelineModel([model.classifier]).write().overwrite().save(self._classifier_path(name))
+            description |= self._save_beside(name, model.classifier)
         self.work.write_json(f"models/{name}/model.json", description)
 
     def load(self, name: str) -> ChurnModel:
@@ -52,6 +62,8 @@ class ModelStore:
             raise UnknownModelError(f"no model named {name!r} in {self.work.path('models')}")
         if "logistic" in saved:
             classifier = LogisticModel(**saved["logistic"])
+        elif "boosted" in saved:
+            classifier = self._load_boosted(name, **saved["boosted"])
         else:
             (classifier,) = PipelineModel.load(self._classifier_path(name)).stages
         steps = steps_from_json(saved["steps"])
@@ -61,6 +73,22 @@ class ModelStore:
         models = run_together(self.work.spark, [partial(self.load, name) for name in names])
         return dict(zip(names, models))
 
+    def _save_beside(self, name: str, classifier: Model) -> dict[str, Any]:
+        """Store a classifier that is too large for the description, and give what that must add."""
+        if not isinstance(classifier, BoostedModel):
+            PipelineModel([classifier]).write().overwrite().save(self._classifier_path(name))
+            return {}
+        priors, starts, nodes = classifier.ensemble
+        table = pa.table({"node": np.arange(len(nodes.value)), **node_columns(nodes)})
+        self.work.write(f"models/{name}/nodes", self.work.spark.createDataFrame(table).coalesce(1))
+        binning = asdict(classifier.binning)
+        return {"boosted": {"binning": binning, "priors": priors.tolist(), "starts": starts.tolist()}}
+
+    def _load_boosted(self, name: str, binning: dict, priors: list, starts: list) -> BoostedModel:
+        table = self.work.read(f"models/{name}/nodes").toArrow().sort_by("node")
+        nodes = nodes_from([table[column].to_numpy() for column in NODE_COLUMNS])
+        return BoostedModel(Binning(**binning), Ensemble(np.array(priors), np.array(starts), nodes))
+
     def _description(self, name: str) -> dict[str, Any] | None:
         return self.work.read_json(f"models/{name}/model.json")
 

@@ -1,17 +1,22 @@
 """Training rows in the shape that MLlib wants, and the models that are fitted on them."""
 
 import math
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.ml import Estimator, Model
+import numpy as np
+from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.functions.scores import prediction
+from holdfast.learning.boosting import NO_FOLD, BoostedModel, Plan, fit_together
 from holdfast.learning.families import Family, Settings
+from holdfast.learning.trees import Shape
 from holdfast.operators.features import FeatureSet
 from holdfast.operators.preprocessing import (
     GENDER_CODE,
@@ -95,7 +100,10 @@ class ChurnModel:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Cached ``label``, ``features`` and ``fold``, with the row count of each (fold, label)."""
+    """Cached ``label``, ``features``, ``fold`` and ``lot``, a hash of the subscriber's key.
+
+    ``sizes`` has the row count of each (fold, label).
+    """
 
     input: ModelInput
     vectors: DataFrame
@@ -113,14 +121,24 @@ class TrainingSet:
     def fold(self, number: int) -> DataFrame:
         return self.vectors.where(F.col("fold") == number)
 
-    def estimator(self, family: Family, settings: Settings | None = None) -> Estimator:
-        """The family's estimator; trees get a bin per category and no depth they cannot reach."""
-        estimator = family.estimator(settings)
-        if estimator.hasParam("maxBins"):
-            most_leaves = self.n_rows // estimator.getMinInstancesPerNode()
-            estimator.setMaxDepth(min(estimator.getMaxDepth(), max(most_leaves - 1, 1)))
-            estimator.setMaxBins(max(estimator.getMaxBins(), self.input.category_count))
-        return estimator
+    @cached_property
+    def fingerprint(self) -> list[float]:
+        """For each fold and label, its size and the feature means under weights from the keys."""
+        means = Summarizer.mean(F.col("features"), 2 + F.col("lot") / 2.0**63)
+        cells = self.vectors.groupBy("fold", "label").agg(F.count("*"), vector_to_array(means))
+        return [number for *cell, own in sorted(cells.collect()) for number in (*cell, *own)]
+
+    def matches(self, fingerprint: Sequence[float]) -> bool:
+        """Whether these rows gave that fingerprint, apart from the order in which sums ran."""
+        own = self.fingerprint
+        return len(own) == len(fingerprint) and np.allclose(own, fingerprint, 1e-10, 1e-10)
+
+    def sample(self, limit: int | None) -> DataFrame:
+        """The ``limit`` rows with the lowest lots, or the ``vectors`` themselves if that is all."""
+        if limit is None or self.n_rows <= limit:
+            return self.vectors
+        (highest,) = self.vectors.select("lot").orderBy("lot").limit(limit).agg(F.max("lot")).first()
+        return self.vectors.where(F.col("lot") <= highest)
 
     def check_classes(self, family: Family, without_fold: int | None = None) -> None:
         if {label for fold, label in self.sizes if fold != without_fold} != {0, 1}:
@@ -129,20 +147,26 @@ class TrainingSet:
     def fit(
         self, family: Family, settings: Settings | None = None, without_fold: int | None = None
     ) -> ChurnModel:
-        """Fit on all rows, or on all but one fold. ``settings`` override the family's defaults."""
+        """Fit on all folds, or on all but one. ``settings`` override the family's defaults."""
         self.check_classes(family, without_fold)
-        rows = self.vectors.where(~F.col("fold").eqNullSafe(without_fold))
-        return ChurnModel(self.input, self.estimator(family, settings).fit(rows))
+        estimator, sample = family.estimator(settings), self.sample(family.row_limit(settings))
+        left_out = NO_FOLD if without_fold is None else without_fold
+        if isinstance(estimator, Shape):
+            plans, has_category = [Plan(estimator, [left_out])], self.input.category_count > 0
+            binning, (ensemble,) = fit_together(self.vectors, sample, has_category, plans)
+            return ChurnModel(self.input, BoostedModel(binning, ensemble))
+        if estimator.hasParam("maxBins"):
+            estimator.setMaxBins(max(estimator.getMaxBins(), self.input.category_count))
+        return ChurnModel(self.input, estimator.fit(sample.where(F.col("fold") != left_out)))
 
 
-def _task_count(rows: DataFrame, folds: int) -> int:
-    """Tasks per fit: enough to fill the cores, but not so many that starting them is the work.
+def _task_count(n_rows: int) -> int:
+    """Tasks per pass. Their number and their size grow together, until the size is at its limit.
 
-    A fit runs a job per pass or tree level, and the fits of several folds run side by side.
+    MLlib resamples partition by partition, so the count must not depend on the cluster.
     """
-    n_rows, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    worth_starting = min(math.ceil(n_rows / (FEWEST_ROWS_PER_TASK * folds)), cores)
-    return max(1, worth_starting, math.ceil(n_rows / MOST_ROWS_PER_TASK))
+    growing = math.sqrt(n_rows / FEWEST_ROWS_PER_TASK)
+    return max(1, math.floor(growing), math.ceil(n_rows / MOST_ROWS_PER_TASK))
 
 
 @contextmanager
@@ -157,10 +181,11 @@ def training_set(features: FeatureSet, folds: int | None = None) -> Iterator[Tra
     rows = features.split(TRAIN).select(KEY, LABEL, *model_input.columns, gender)
     folded = rows.withColumn("fold", F.lit(0)) if folds is None else assign_folds(rows, folds)
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    label, lot = F.col(LABEL).alias("label", metadata=two_classes), F.xxhash64(KEY).alias("lot")
     vectors = checkpoint(
-        folded.repartition(_task_count(rows, folds or 1), KEY)
+        folded.repartition(_task_count(rows.count()), KEY)
         .sortWithinPartitions(KEY)
-        .select(F.col(LABEL).alias("label", metadata=two_classes), model_input.vector(), "fold")
+        .select(label, model_input.vector(), "fold", lot)
     ).persist()
     try:
         cells = vectors.groupBy("fold", "label").count().collect()

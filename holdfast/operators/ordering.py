@@ -5,13 +5,17 @@ buckets instead. The buckets' totals, a few rows per group, say where each bucke
 window runs within the buckets.
 """
 
+import json
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from holdfast.sources.scratch import materialize
+
 VALUES_PER_BUCKET = 250_000
 MAX_BUCKETS = 20_000
 
@@ -87,6 +91,20 @@ def sort_all(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
     return marked.orderBy(*order, "origin").drop("origin")
 
 
+def numbered(rows: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, int]:
+    """The rows with their ``position`` from 1 in an order without ties, and how many they are.
+
+    Each task numbers its range of the sorted rows, and only the sizes of the ranges meet.
+    """
+    part = F.spark_partition_id()
+    within = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
+    ranges = materialize(rows.orderBy(*order).withColumns({"part": part, "position": within + 1}))
+    sizes = dict(ranges.groupBy("part").count().collect())
+    *starts, total = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0) + 1)), initial=0)
+    start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[F.col("part")]
+    return ranges.withColumn("position", start + F.col("position")).drop("part"), total
+
+
 def preview(rows: DataFrame, order: Sequence[Column], size: int = 5) -> DataFrame:
     """The first ``size`` rows in that order, numbered from 1 in ``position``."""
     position = F.row_number().over(Window.orderBy(*order))

@@ -106,6 +106,12 @@ def box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.outliers(checkpoint(table), CONTINUOUS)
 
 
+def pair_correlations_by_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlate every two numeric columns for leavers and stayers, to find redundant features."""
+    numeric = [*schema.CATEGORY_CODES, *CONTINUOUS]
+    return profiling.pair_correlations(modelling_table(spark, data_dir), numeric)
+
+
 def approx_usage_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate quartiles of the daily measures for leavers and stayers over the whole log."""
     labels = read_export(spark, data_dir, schema.LABELS).where(F.isnotnull(LABEL))

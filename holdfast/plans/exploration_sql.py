@@ -88,3 +88,14 @@ BOX_STATISTICS = f"""
 OUTLIERS = f"""
     SELECT msno, feature, is_churn, value, side FROM ({_JUDGED_VALUES}) WHERE side IS NOT NULL
 """
+
+_NUMERIC = (*schema.CATEGORY_CODES, *schema.PRICES_AND_AGE, *schema.USAGE_MEAN_COLUMNS)
+PAIR_CORRELATIONS = f"""
+    WITH cells AS (
+        SELECT msno, is_churn, unnest([{each("'{0}'", _NUMERIC)}]) AS name,
+            unnest([{each("{0}::DOUBLE", _NUMERIC)}]) AS x
+        FROM ({MODELLING_TABLE}))
+    SELECT is_churn, a.name AS column_a, b.name AS column_b, count(a.x + b.x) AS n,
+        nullif(corr(a.x, b.x), 'NaN'::DOUBLE) AS correlation
+    FROM cells a JOIN cells b USING (msno, is_churn) WHERE a.name < b.name GROUP BY ALL
+"""

@@ -51,9 +51,9 @@ SCALED_FEATURES = standardised(rebalanced(ENCODED_FEATURES), MEANS_LAYOUT)
 _BOTH_COHORTS = f"""
     {_SPLIT_COHORT} UNION ALL SELECT *, 'next' FROM ({engineered(NEXT_MONTH_TABLE, "2017-03-31")})
 """
-NEXT_MONTH_FEATURES = f"""
-    SELECT * EXCLUDE (split) FROM ({encoded(_BOTH_COHORTS, MEANS_LAYOUT)}) WHERE split = 'next'
-"""
+ENCODED_COHORTS = encoded(_BOTH_COHORTS, MEANS_LAYOUT)
+
+NEXT_MONTH_FEATURES = f"SELECT * EXCLUDE (split) FROM ({ENCODED_COHORTS}) WHERE split = 'next'"
 
 CATEGORY_INDICATORS = f"""
     WITH cells AS (

@@ -30,6 +30,7 @@ from holdfast.sources.scratch import materialize
 from holdfast.sources.workspace import Workspace
 
 COHORT_SCORES = "cohort_scores"
+MONTHLY_SCORES = "monthly_scores"
 
 log = logging.getLogger(__name__)
 
@@ -61,7 +62,15 @@ def next_month_scoring(
         model = ModelStore(work).load(model_name)
     prepared = features.prepare_next_month(work, data_dir, model.input.steps, cutoff)
     scored = model.score(prepared).select(KEY, LABEL, "probability", "prediction")
-    return work.write(f"monthly_scores/cut_off_date={cutoff}", scored)
+    return work.write(f"{MONTHLY_SCORES}/cut_off_date={cutoff}", scored)
+
+
+def stored_monthly_scores(work: Workspace, data_dir: str, cutoff: date) -> DataFrame:
+    """The workspace's scores for that cutoff, which are made first if they are absent."""
+    name = f"{MONTHLY_SCORES}/cut_off_date={cutoff}"
+    if work.has(name):
+        return work.read(name)
+    return next_month_scoring(work.spark, data_dir, work.folder, cutoff=cutoff)
 
 
 def model_roundtrip(spark: SparkSession, data_dir: str, work_dir: str | None = None) -> DataFrame:
