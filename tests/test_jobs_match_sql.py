@@ -18,6 +18,8 @@ from holdfast.plans import (
     exploration_sql,
     features,
     features_sql,
+    insights,
+    insights_sql,
     payments,
     payments_sql,
     preprocessing,
@@ -67,6 +69,7 @@ JOBS_FOR_ANY_INPUT = {
     exploration.dataset_profile: exploration_sql.MISSING_VALUES,
     exploration.describe_numeric: exploration_sql.TOTALS_DESCRIPTION,
     exploration.incomplete_rows: exploration_sql.INCOMPLETE_SHARE,
+    exploration.pair_correlations_by_label: exploration_sql.PAIR_CORRELATIONS,
     exploration.totals_profile: exploration_sql.TOTALS_MISSING_VALUES,
     payments.churn_by_payment_flags: payments_sql.CHURN_BY_PAYMENT_FLAGS,
     payments.latest_payment: payments_sql.LATEST_PAYMENTS,
@@ -92,6 +95,7 @@ JOBS_THAT_NEED_TRAINING_ROWS = {
     features.next_month_features: features_sql.NEXT_MONTH_FEATURES,
     features.one_hot_categories: features_sql.CATEGORY_INDICATORS,
     features.scaled_training_table: features_sql.SCALED_FEATURES,
+    insights.feature_drift: insights_sql.STABILITY_INDEXES,
     totals.totals_encoded_features: totals_sql.ENCODED_TOTALS,
     totals.totals_training_table: totals_sql.SCALED_TOTALS,
 }

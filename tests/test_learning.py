@@ -1,25 +1,21 @@
 """Fitting, searching and saving, on a small cohort with a planted signal."""
 
-import time
 from dataclasses import replace
-from functools import partial
 from pathlib import Path
 
 import numpy as np
 import pytest
-from pyspark.ml.classification import GBTClassifier, LogisticRegression
+from pyspark import SparkContext
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
-from holdfast.concurrency import run_together
-from holdfast.learning import families, logistic, search
+from holdfast.learning import boosting, families, logistic, search, trees
 from holdfast.learning.boosting import probabilities_by_round
-from holdfast.learning.ensembles import BOOSTED_FITS_AT_ONCE, BoostedTrees
 from holdfast.learning.journal import SearchJournal
 from holdfast.learning.model_store import ModelStore, UnknownModelError
 from holdfast.learning.models import TrainingSet, fit_model, training_set
 from holdfast.learning.tuning import tune, tune_and_save
 from holdfast.operators.features import FeatureSet
-from holdfast.plans.trials import quickest_draws
 from holdfast.schema import FeatureLayout
 from holdfast.sources.workspace import Workspace
 from tests import brute_force
@@ -62,6 +58,14 @@ def training(features):
         yield prepared
 
 
+@pytest.fixture(scope="module")
+def many_features(features):
+    """Each subscriber fourteen times, with slightly different plays."""
+    copies = features.rows.withColumn("copy", F.explode(F.sequence(F.lit(1), F.lit(14))))
+    varied = {"msno": F.concat_ws("/", "msno", "copy"), "plays": F.expr("plays + copy / 3")}
+    return replace(features, rows=copies.withColumns(varied))
+
+
 @pytest.fixture
 def fits(monkeypatch):
     """The settings and left-out fold of every fit."""
@@ -179,18 +183,93 @@ def test_earlier_rounds_score_like_shorter_models(training):
         assert found == pytest.approx(expected, abs=1e-12)
 
 
-def test_only_a_few_boosted_fits_run_at_once(spark, monkeypatch):
-    running, peaks = [], []
-
-    def slow_fit(estimator, dataset):
-        running.append(estimator)
-        time.sleep(0.3)
-        peaks.append(len(running))
-        running.remove(estimator)
-
-    monkeypatch.setattr(GBTClassifier, "_fit", slow_fit)
-    run_together(spark, [partial(BoostedTrees().fit, None) for _ in range(12)], at_once=12)
-    assert 1 < max(peaks) <= BOOSTED_FITS_AT_ONCE
+def test_a_forest_does_not_depend_on_the_number_of_cores(features, many_features, monkeypatch):
+    scores = []
+    for cores in (1, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        with training_set(many_features) as prepared:
+            assert prepared.n_rows == 4_900 and prepared.vectors.rdd.getNumPartitions() > 1
+            forest = prepared.fit(families.RANDOM_FOREST, {"trees": 3, "min_leaf": 400})
+        scores.append(sorted(chances(forest, features.rows).collect()))
+        assert forest.classifier.getMaxDepth() == families.DEEPEST_TREE
+    assert scores[0] == scores[1]
+
+
+def test_a_row_limit_bounds_a_tree_and_everyone_is_still_scored(training):
+    family, settings = families.DECISION_TREE, {"max_rows": 20}
+    assert training.sample(20).count() == 20 and training.sample(350) is training.vectors
+    assert training.fit(family, settings).classifier.numNodes < 2 * 20
+    found = search.score_candidates(training, family, [settings])
+    assert sum(score["n_rows"] for score in found.scores) == 350
+
+
+def test_boosted_leaves_come_from_all_rows_beyond_the_row_limit(many_features):
+    settings = {"rounds": 1, "rate": 0.5, "max_rows": 300}
+    with training_set(many_features) as prepared:
+        model = prepared.fit(families.GRADIENT_BOOSTING, settings).classifier
+        x, labels = arrays(prepared.vectors)
+    nodes, prior = model.ensemble.nodes, 1 / (1 + np.exp(-model.ensemble.priors[0]))
+    (leaves,) = nodes.leaves(model.binning.apply(x), np.array([0]))
+    assert len(set(leaves)) > 3
+    for leaf in set(leaves):
+        own = labels[leaves == leaf]
+        step = (own - prior).sum() / (len(own) * prior * (1 - prior) + 1)
+        assert nodes.value[leaf] == pytest.approx(0.5 * step)
+
+
+def plainly_boosted(bins, labels, shape):
+    """The training margins of Newton boosting, by trying every split in turn."""
+
+    def steps(rows, depth):
+        sides = [(rows & (column <= cut), rows & (column > cut)) for column in bins.T for cut in range(8)]
+        sides = [
+            pair
+            for pair in sides
+            if all(side.sum() >= shape.min_leaf and curvature[side].sum() >= 1 for side in pair)
+        ]
+        best = max(sides, key=lambda pair: sum(map(merit, pair)), default=None)
+        if depth and best and sum(map(merit, best)) > merit(rows):
+            return sum(steps(side, depth - 1) for side in best)
+        return rows * -slope[rows].sum() / (curvature[rows].sum() + 1)
+
+    def merit(rows):
+        return slope[rows].sum() ** 2 / (curvature[rows].sum() + 1)
+
+    margins = np.full(len(labels), np.log(labels.mean() / (1 - labels.mean())))
+    for _ in range(shape.rounds):
+        chance = 1 / (1 + np.exp(-margins))
+        slope, curvature = chance - labels, chance * (1 - chance)
+        margins += shape.rate * steps(np.ones(len(labels), dtype=bool), shape.depth)
+    return margins
+
+
+def test_members_of_an_ensemble_match_plain_boosting_on_their_own_rows():
+    chance = np.random.default_rng(0)
+    x = chance.integers(0, 8, (400, 3)).astype(float)
+    labels = (x[:, 0] * x[:, 1] + chance.normal(0, 8, 400) > 15).astype(int)
+    counted = np.arange(400) % 3 != np.array([[0], [1]])
+    binning, shape = trees.Binning.fit(x, False), trees.Shape(4, 3, 0.3, 1.0, 12)
+    bins = binning.apply(x)
+    ensemble = trees.grow(binning, bins, labels, counted, shape)
+    for member, rows in enumerate(counted):
+        expected = 1 / (1 + np.exp(-plainly_boosted(bins[rows], labels[rows], shape)))
+        assert ensemble.probabilities(bins[rows], member, [4])[0] == pytest.approx(expected)
+    again = trees.leaf_values(ensemble.leaf_sums(bins, labels, counted, shape.rate), shape.rate)
+    is_leaf = ensemble.nodes.step == 0
+    assert again[is_leaf] == pytest.approx(ensemble.nodes.value[is_leaf])
+
+
+def test_many_boosted_candidates_take_no_more_jobs_than_one(spark, training):
+    def jobs_for(candidates):
+        context, group = spark.sparkContext, f"search of {len(candidates)}"
+        context.setLocalProperty("spark.jobGroup.id", group)
+        search.score_candidates(training, families.BOOSTING_DEPTHWISE, candidates)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(group))
+
+    grid = search.expand({"rounds": [5, 30], "depth": [2, 4], "rate": [0.1, 0.3, 0.5]})
+    assert 0 < jobs_for(grid) <= jobs_for(grid[:1]) < 10
 
 
 def test_saving_again_replaces_a_model_and_an_unknown_name_is_an_error(spark, training, work_dir):
@@ -220,15 +299,6 @@ def test_grids_expand_and_draws_are_distinct_and_repeatable():
         search.choose_candidates(families.TREE_GRID, "bayesian", 10, 1)
 
 
-def test_a_trial_keeps_the_quickest_of_the_full_draws_in_their_order():
-    family = families.BOOSTING_DEPTHWISE
-    drawn = search.draw(family.grid, 50)
-    tried = search.draw(quickest_draws(family, 50, 4).grid, 50)
-    assert len(tried) == 4 and tried == [settings for settings in drawn if settings in tried]
-    assert {(settings["rounds"], settings["depth"]) for settings in tried} == {(100, 3)}
-    assert search.draw(quickest_draws(family, 50, 50).grid, 50) == drawn
-
-
 def test_cross_validation_matches_a_local_loop(training):
     family = families.LOGISTIC_REGRESSION
     found = search.score_candidates(training, family, [{}], search.THREE_METRICS)
@@ -262,7 +332,14 @@ def test_a_logistic_grid_takes_about_as_many_passes_as_one_fit(training, monkeyp
         assert score["log_loss"] == pytest.approx(expected)
 
 
-def test_candidates_that_share_a_fit_score_as_they_would_alone(training, fits):
+def test_candidates_that_share_a_fit_score_as_they_would_alone(training, monkeypatch):
+    fit_together, fits = boosting.fit_together, []
+
+    def noting(*arguments):
+        fits.extend(fold for plan in arguments[-1] for fold in plan.folds)
+        return fit_together(*arguments)
+
+    monkeypatch.setattr(boosting, "fit_together", noting)
     family = families.BOOSTING_CATEGORICAL
     candidates = search.expand({"rounds": [2, 4], "depth": [2, 9], "leaves": [4]})
     together = search.score_candidates(training, family, candidates, ["log_loss"])
@@ -330,3 +407,14 @@ def test_a_resumable_search_redoes_only_new_and_half_written_fits(spark, trainin
     assert held_out == {(1, 1), (2, 0), (2, 1), (2, 2)}
     unbroken = search.score_candidates(training, family, [stump, deeper])
     assert_rows(tuned.search.table(spark), unbroken.table(spark).collect())
+
+
+def test_a_search_is_not_resumed_on_changed_features(spark, features, training, work_dir):
+    journal = SearchJournal(Workspace(spark, work_dir), "journal", ["f1_score"])
+    family, candidates = families.GRADIENT_BOOSTING, [{"rounds": 2}]
+    journal.run(training, family, candidates)
+    plays = F.when(F.col("msno") == "k1", 0.0).otherwise(F.col("plays"))
+    changed = replace(features, rows=features.rows.withColumn("plays", plays)).standardised()
+    with training_set(changed, folds=3) as other, pytest.raises(ValueError, match="other features"):
+        assert other.sizes == training.sizes
+        journal.run(other, family, candidates)

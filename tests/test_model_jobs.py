@@ -113,7 +113,7 @@ def test_a_recorded_fit_agrees_with_its_loss_by_round(work, small_dir):
         name: result[name] for name in training.RECORDED_METRICS
     }
     assert json.loads(recorded[0].params) == {"rounds": 4, "depth": 6, "rate": 0.3, "subsample": 1}
-    assert ModelStore(work).load(f"runs/{recorded[0].run_id}").classifier.getNumTrees == 4
+    assert ModelStore(work).load(f"runs/{recorded[0].run_id}").classifier.rounds == 4
 
     losses = sorted(training.boosting_loss_by_round(work.spark, small_dir, rounds=4).collect())
     assert [row[:3] for row in losses] == [(n, result.n_train, 300) for n in (1, 2, 3, 4)]
@@ -227,6 +227,9 @@ def test_custom_classifiers_are_ranked_by_the_callers_metric(work, small_dir):
     [
         (selection.auto_model_selection, {"search_type": "genetic"}, "'grid' or 'random'"),
         (selection.auto_model_selection, {"metric": "lift"}, "unknown metric"),
+        (selection.totals_baseline_cv, {"metric": "lift"}, "unknown metric"),
+        (selection.tuned_shortlist_evaluation, {"metrics": ["lift"]}, "unknown metric"),
+        (selection.tuned_shortlist_evaluation, {"shortlist": ["shrub"]}, "unknown model"),
         (selection.shortlist_test_evaluation, {"metrics": ["lift"]}, "unknown metric"),
         (selection.shortlist_test_evaluation, {"shortlist": ["shrub"]}, "unknown model"),
     ],
@@ -253,7 +256,7 @@ def test_refinement_compares_three_stages(work, small_dir):
     assert all(row.validation_f1 > 0.35 for row in stages)
     assert work.read("refinement").count() == 12
     saved = ModelStore(work).load("boosting_categorical").classifier
-    assert saved.getNumTrees == json.loads(stages[1].params)["rounds"]
+    assert saved.rounds == json.loads(stages[1].params)["rounds"]
 
 
 def test_reloaded_models_score_unfilled_rows_as_before(spark, awkward_dir):
