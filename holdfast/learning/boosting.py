@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.learning.trees import Binning, Ensemble, Nodes, Shape, grow, leaf_values
+from holdfast.shipping import ship_library
 
 NO_FOLD = -1
 NODES_PER_BATCH = 16_000_000
@@ -58,6 +59,7 @@ class BoostedModel(Model):
 
     def staged(self, rounds: Sequence[int]) -> Column:
         """An array with a row's chance of leaving after each of these rounds."""
+        ship_library()
         binning, ensemble = self.binning, self.ensemble
 
         def chances(features: pa.Array) -> pa.Array:
@@ -99,6 +101,7 @@ def fit_together(
     vectors: DataFrame, sample: DataFrame, last_is_category: bool, plans: Sequence[Plan]
 ) -> tuple[Binning, list[Ensemble]]:
     """Fit all the plans. The splits come from ``sample``, which must be of a bounded size."""
+    ship_library()
     (drawn,) = _numeric(sample).toArrow().sort_by("lot").combine_chunks().to_batches()
     binning = Binning.fit(_matrix(drawn["x"]), last_is_category)
     bins, labels, fold = _binned(binning, drawn)

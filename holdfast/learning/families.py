@@ -96,7 +96,7 @@ def _boosting(
     """Trees grow level by level, so a leaf budget becomes the depth that can hold it."""
     depth = min(depth, math.ceil(math.log2(leaves)), DEEPEST_TREE)
     if min(rounds, depth, rate, subsample, min_leaf) <= 0 or subsample > 1:
-        raise ValueError("boosting needs positive settings, two leaves and a subsample of at most 1")
+        raise ValueError("boosting needs positive settings, two leaves and a subsample up to 1")
     return Shape(rounds, depth, rate, subsample, min_leaf)
 
 

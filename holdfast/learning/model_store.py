@@ -81,8 +81,8 @@ class ModelStore:
         priors, starts, nodes = classifier.ensemble
         table = pa.table({"node": np.arange(len(nodes.value)), **node_columns(nodes)})
         self.work.write(f"models/{name}/nodes", self.work.spark.createDataFrame(table).coalesce(1))
-        binning = asdict(classifier.binning)
-        return {"boosted": {"binning": binning, "priors": priors.tolist(), "starts": starts.tolist()}}
+        roots = {"priors": priors.tolist(), "starts": starts.tolist()}
+        return {"boosted": {"binning": asdict(classifier.binning), **roots}}
 
     def _load_boosted(self, name: str, binning: dict, priors: list, starts: list) -> BoostedModel:
         table = self.work.read(f"models/{name}/nodes").toArrow().sort_by("node")

@@ -137,8 +137,8 @@ class TrainingSet:
         """The ``limit`` rows with the lowest lots, or the ``vectors`` themselves if that is all."""
         if limit is None or self.n_rows <= limit:
             return self.vectors
-        (highest,) = self.vectors.select("lot").orderBy("lot").limit(limit).agg(F.max("lot")).first()
-        return self.vectors.where(F.col("lot") <= highest)
+        lowest = self.vectors.select("lot").orderBy("lot").limit(limit)
+        return self.vectors.where(F.col("lot") <= lowest.agg(F.max("lot")).first()[0])
 
     def check_classes(self, family: Family, without_fold: int | None = None) -> None:
         if {label for fold, label in self.sizes if fold != without_fold} != {0, 1}:

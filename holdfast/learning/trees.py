@@ -48,7 +48,8 @@ class Binning:
             values, counts = np.unique(column, return_counts=True)
             last = np.arange(len(values))
             if len(values) > BINS:
-                last = np.unique(np.searchsorted(counts.cumsum(), np.arange(1, BINS) * len(x) / BINS))
+                ranks = np.arange(1, BINS) * len(x) / BINS
+                last = np.unique(np.searchsorted(counts.cumsum(), ranks))
             last = last[last < len(values) - 1]
             cuts.append((values[last] / 2 + values[last + 1] / 2).tolist())
         codes, counts = np.unique(x[:, -1] if last_is_category else [], return_counts=True)
@@ -135,7 +136,8 @@ def grow(
     margins, trees = np.repeat(priors[:, None], len(bins), axis=1), []
     for _ in range(shape.rounds):
         member, row = np.nonzero(counted & (random.random(len(bins)) < shape.subsample))
-        nodes = grower.trees(len(priors), member, row, _loss_terms(margins[member, row], labels[row]))
+        terms = _loss_terms(margins[member, row], labels[row])
+        nodes = grower.trees(len(priors), member, row, terms)
         margins += nodes.value[nodes.leaves(bins, np.arange(len(priors)))]
         trees.append(nodes)
     starts = np.cumsum([0, *(len(nodes.value) for nodes in trees[:-1])])
@@ -188,7 +190,14 @@ class _Grower:
         sums = [np.bincount(places, own, count * self.edges[-1]) for own in weights]
         return np.array(sums, dtype=float).reshape(3, count, -1)
 
-    def _children_sums(self, of_parents: np.ndarray, sizes: np.ndarray, node, row, terms):
+    def _children_sums(
+        self,
+        of_parents: np.ndarray,
+        sizes: np.ndarray,
+        node: np.ndarray,
+        row: np.ndarray,
+        terms: np.ndarray,
+    ) -> np.ndarray:
         """Only the smaller child is summed; its sibling has the rest of their parent."""
         smaller = np.arange(0, len(sizes), 2) + (sizes[1::2] < sizes[::2])
         inside = np.flatnonzero(smaller[node >> 1] == node)

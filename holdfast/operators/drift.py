@@ -37,7 +37,9 @@ def stability_indexes(
         .groupBy("feature", "value")
         .agg(*[F.count_if(F.col("side") == side).alias(side) for side in sides])
     )
-    before, now = (F.greatest(F.col(side) / max(n, 1), F.lit(LEAST_SHARE)) for side, n in sizes.items())
+    before, now = (
+        F.greatest(F.col(side) / max(n, 1), F.lit(LEAST_SHARE)) for side, n in sizes.items()
+    )
     index = F.when(F.lit(sizes["current"] > 0), F.sum((now - before) * F.log(now / before)))
     return in_bins.groupBy("feature").agg(
         *[F.lit(n).cast("bigint").alias(f"n_{side}") for side, n in sizes.items()],

@@ -100,7 +100,8 @@ def numbered(rows: DataFrame, order: Sequence[Column]) -> tuple[DataFrame, int]:
     within = F.monotonically_increasing_id() - F.shiftleft(part.cast("bigint"), 33)
     ranges = materialize(rows.orderBy(*order).withColumns({"part": part, "position": within + 1}))
     sizes = dict(ranges.groupBy("part").count().collect())
-    *starts, total = accumulate((sizes.get(n, 0) for n in range(max(sizes, default=0) + 1)), initial=0)
+    in_order = [sizes.get(number, 0) for number in range(max(sizes, default=0) + 1)]
+    *starts, total = accumulate(in_order, initial=0)
     start = F.from_json(F.lit(json.dumps(starts)), "array<bigint>")[F.col("part")]
     return ranges.withColumn("position", start + F.col("position")).drop("part"), total
 

@@ -251,7 +251,8 @@ def column_ranges(rows: DataFrame) -> DataFrame:
     """For every column its type and its nulls, and its extremes if it holds numbers."""
 
     def summary(name: str, kind: str) -> dict[str, object]:
-        number = (F.col(name) if kind in ("int", "bigint", "double") else F.lit(None)).cast("double")
+        is_number = kind in ("int", "bigint", "double")
+        number = (F.col(name) if is_number else F.lit(None)).cast("double")
         return {
             "column_name": name,
             "data_type": kind,

@@ -68,7 +68,7 @@ def stored_cutoff(work: Workspace) -> date | None:
 def stored_modelling_table(work: Workspace, data_dir: str, cutoff: date | None = None) -> DataFrame:
     """The workspace's modelling table, which is built from the exports if it is absent.
 
-    A table with another cutoff than the one asked for is an error: its usage would not belong to it.
+    A stored table with another cutoff is an error, since its usage is that of other days.
     """
     stored = stored_cutoff(work)
     cutoff = cutoff or stored or FEBRUARY_CUTOFF

@@ -17,7 +17,8 @@ STABILITY_INDEXES = f"""
     tenths AS (
         SELECT feature, [xs[(k * len(xs) + 9) // 10] FOR k IN range(1, 10)] AS cuts FROM sorted),
     bins AS (
-        SELECT feature, count(*) FILTER (split = 'train') AS a, count(*) FILTER (split = 'next') AS b
+        SELECT feature, count(*) FILTER (split = 'train') AS a,
+            count(*) FILTER (split = 'next') AS b
         FROM cells LEFT JOIN tenths USING (feature)
         GROUP BY feature, coalesce(len([c FOR c IN cuts IF x - c > 1e-7]), x)),
     shares AS (

@@ -19,7 +19,7 @@ def drop_nearby_copies(rows: DataFrame) -> DataFrame:
 
 
 def first_arrivals(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, however far apart its copies arrive; the state keeps a digest of each.
+    """Each distinct row once, however far apart its copies arrive; the state keeps its digest.
 
     Unlike a batch query, a stream sends every copy to the task that holds the row's state. They
     are thinned first, so that one row sent a billion times does not swamp that task. Nor does a

@@ -13,7 +13,9 @@ from tests.support import assert_rows, session_settings
 
 def test_equal_chances_are_ranked_by_key_across_partitions(spark):
     scored = spark.range(25).selectExpr(
-        "string(100 + id) AS msno", "int(id % 12 = 0) AS is_churn", "if(id < 23, 0.5D, 1D) probability"
+        "string(100 + id) AS msno",
+        "int(id % 12 = 0) AS is_churn",
+        "if(id < 23, 0.5D, 1D) AS probability",
     )
     with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         contacts = insights.contact_list(scored)
@@ -50,9 +52,10 @@ def test_importance_is_measured_from_the_saved_models_own_f1(spark, small_dir, w
     rows = insights.feature_importance(spark, small_dir, work_dir).collect()
     names = [family.name for family in insights.INTERPRETED_FAMILIES]
     work, features = Workspace(spark, work_dir), totals_training_features(spark, small_dir)
-    for judged in selection.evaluate_saved_models(work, features, names, [], ["f1_score"]).collect():
+    evaluated = selection.evaluate_saved_models(work, features, names, [], ["f1_score"])
+    for judged in evaluated.collect():
         own = {row.feature: row for row in rows if row.model_name == judged.model_name}
         assert set(own) == {*features.layout.columns, "gender"}
-        assert {(row.n_rows, row.base_f1) for row in own.values()} == {(judged.n_rows, judged.f1_score)}
+        assert {(r.n_rows, r.base_f1) for r in own.values()} == {(judged.n_rows, judged.f1_score)}
         assert all(r.importance == pytest.approx(r.base_f1 - r.shuffled_f1) for r in own.values())
         assert max(row.importance for row in own.values()) >= 0.05

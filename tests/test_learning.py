@@ -221,7 +221,7 @@ def plainly_boosted(bins, labels, shape):
     """The training margins of Newton boosting, by trying every split in turn."""
 
     def steps(rows, depth):
-        sides = [(rows & (column <= cut), rows & (column > cut)) for column in bins.T for cut in range(8)]
+        sides = [(rows & (x <= cut), rows & (x > cut)) for x in bins.T for cut in range(8)]
         sides = [
             pair
             for pair in sides

@@ -1,5 +1,7 @@
 import csv
 import itertools
+import sys
+import zipfile
 from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
@@ -9,6 +11,7 @@ import pytest
 
 from holdfast import schema
 from holdfast.plans import datasets, datasets_sql, deliveries, deliveries_sql, totals, totals_sql
+from holdfast.shipping import ship_library
 from holdfast.sources import files
 from holdfast.sources.csv_files import read_csv_inferred, read_csv_text, write_csv
 from holdfast.sources.exports import InputError, read_export, read_raw, typed_log_days
@@ -133,6 +136,16 @@ def test_a_missing_table_is_named(spark, tmp_path):
         read_export(spark, str(tmp_path), schema.USER_LOGS)
 
 
+def test_tasks_get_the_library_from_the_application(spark):
+    def module_in_archive(_):
+        archive = next(path for path in sys.path if path.endswith("holdfast.zip"))
+        return "holdfast/learning/trees.py" in zipfile.ZipFile(archive).namelist()
+
+    for _ in range(2):
+        ship_library()
+    assert spark.sparkContext.parallelize([0], 1).map(module_in_archive).collect() == [True]
+
+
 def test_scratch_tables_go_to_the_folder_that_the_session_names(spark):
     (file,) = materialize(spark.range(1, numPartitions=1)).inputFiles()
     assert spark.conf.get("spark.checkpoint.dir") in file

@@ -98,7 +98,8 @@ def test_the_overfit_gap_needs_both_splits(spark, exports):
 def test_indicators_follow_the_sorted_training_codes(spark):
     rows = spark.sql("VALUES (10, 1), (9, 1), (30, 0), (11, 0) AS rows(city, cancel)")
     encoded = indicator_positions(rows, rows.where("city <> 11"), ["city", "cancel"])
-    assert_rows(encoded, [(10, 1, 5, [1, 4]), (9, 1, 5, [0, 4]), (30, 0, 5, [2, 3]), (11, 0, 5, [3])])
+    expected = [(10, 1, 5, [1, 4]), (9, 1, 5, [0, 4]), (30, 0, 5, [2, 3]), (11, 0, 5, [3])]
+    assert_rows(encoded, expected)
 
 
 def test_correlations_use_the_rows_that_have_both_values(spark):
