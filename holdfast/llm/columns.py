@@ -12,6 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from holdfast.llm.arrays import batches
+from holdfast.shipping import ship_library
 
 BLOCK_BYTES = 2**20
 
@@ -28,6 +29,7 @@ def over_blocks(
 
     ``compute`` gets one block of each column as an Arrow array, and gives the values by field.
     """
+    ship_library()
     returned = StructType.fromDDL(fields)
     layout = list(to_arrow_type(returned))
 

@@ -45,6 +45,9 @@ def gram_hashes(text: Column, k: int) -> Column:
     """The Karp-Rabin hash of every run of ``k`` words, rolled on a word at a time for all runs."""
     words = F.regexp_extract_all(F.lower(F.coalesce(text, F.lit(""))), F.lit(_WORD), 0)
 
+    def word_hash(word: Column) -> Column:
+        return F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS)
+
     def roll(hashed: Column, word: Column) -> Column:
         return (hashed * _BASE + F.coalesce(word, F.lit(0))).bitwiseAND(2**_HASH_BITS - 1)
 
@@ -55,8 +58,7 @@ def gram_hashes(text: Column, k: int) -> Column:
             hashes = F.zip_with(hashes, F.slice(word_hashes, 1 + step, count), roll)
         return hashes
 
-    hashed = F.transform(words, lambda word: F.shiftrightunsigned(F.xxhash64(word), 64 - _HASH_BITS))
-    return _let(hashed, runs)
+    return _let(F.transform(words, word_hash), runs)
 
 
 def window_minima(hashes: Column, window: int) -> Column:
@@ -68,7 +70,8 @@ def window_minima(hashes: Column, window: int) -> Column:
     last = 2**_POSITION_BITS - 1
 
     def ranked(hashed: Column, position: Column) -> Column:
-        return F.shiftleft(F.shiftright(hashed, _HASH_BITS - 32), _POSITION_BITS) + (last - position)
+        leading = F.shiftright(hashed, _HASH_BITS - 32)
+        return F.shiftleft(leading, _POSITION_BITS) + (last - position)
 
     def widened(minima: Column, step: int) -> Column:
         def with_later(own: Column) -> Column:

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from holdfast.llm.columns import shuffle_partitions
+from holdfast.shipping import ship_library
 from holdfast.sources.scratch import materialize
 
 LINKS_PER_TASK = 1_000_000
@@ -52,6 +53,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     contracts the links it holds. Then all links are moved towards smaller ids by the large-star
     and small-star operations (Kiveris et al., 2014), which takes logarithmically many steps.
     """
+    ship_library()
     while True:
         links = materialize(links.select("doc_id", "other_id").where("doc_id != other_id"))
         tasks = max(math.ceil(links.count() / links_per_task), 1)

@@ -162,7 +162,11 @@ def _bags(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
 
 
 def _descend(
-    model: LanguageModel, texts: pa.Array, truth: np.ndarray, steps: int, random: np.random.Generator
+    model: LanguageModel,
+    texts: pa.Array,
+    truth: np.ndarray,
+    steps: int,
+    random: np.random.Generator,
 ) -> None:
     """Stochastic gradient descent, one document at a time, at a rate that falls to zero.
 
@@ -187,7 +191,7 @@ def _descend(
 def _calibrated(model: LanguageModel, texts: pa.Array, truth: np.ndarray) -> LanguageModel:
     """Choose the temperature of least log loss on texts that training did not see.
 
-    As in Platt scaling the targets are a little softened, or a flawless result would mean certainty.
+    As in Platt scaling the targets are softened, or a flawless result would mean certainty.
     """
     if not len(texts):
         return model

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.arrays import from_binary, owners, ranges, to_binary
 from holdfast.llm.columns import parts_of_size, text_blocks
 from holdfast.llm.tokenization import ID_TYPE, encoder_for, read_tokenizer
+from holdfast.shipping import ship_library
 
 SEQUENCE_LENGTH = 2048
 GROUP_TEXT_BYTES = 8 * 2**20
@@ -77,6 +78,7 @@ def pack_documents(
     A null text is empty and so takes only the end id. Rows with a null or repeated id are packed
     like any other, and other columns are ignored. The result does not depend on partitioning.
     """
+    ship_library()
     definition = read_tokenizer(tokenizer_path)
 
     def pack_group(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:

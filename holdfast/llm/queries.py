@@ -84,7 +84,7 @@ def stored_token_ids(
 
 
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licenses that every document names or quotes, with the coverage and span of each match."""
+    """The licenses that every document names or quotes, with the coverage and span of each."""
     scanned = scan_licenses(read_table(spark, data_dir, "documents"))
     return scanned.select("doc_id", "licenses", "matches")
 

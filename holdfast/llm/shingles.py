@@ -29,6 +29,7 @@ from holdfast.llm.arrays import (
 )
 from holdfast.llm.columns import parts_of_size, shuffle_partitions
 from holdfast.llm.texts import Texts, byte_class, gram_hashes
+from holdfast.shipping import ship_library
 
 BLOCK_TEXT_BYTES = 4 * 2**20
 
@@ -64,6 +65,7 @@ def shingle_profiles(documents: DataFrame, size: int, threshold: Fraction) -> Da
     are in the row's prefix. ``set_id`` is a digest of the whole set. All three are empty for a row
     that cannot be similar to any other.
     """
+    ship_library()
     rows = documents.select(F.col("doc_id").cast("bigint"), "text")
     blocks = max(parts_of_size(rows, BLOCK_TEXT_BYTES), shuffle_partitions(rows))
     buckets = max(blocks // 2, shuffle_partitions(rows))
@@ -76,9 +78,9 @@ def shingle_profiles(documents: DataFrame, size: int, threshold: Fraction) -> Da
     def profile(block: pa.Table, answers: pa.Table) -> pa.Table:
         hashes, offsets = shingle_sets(block["text"], size)
         keys, order = sort_with_order(_count_keys(hashes, buckets))
-        answered, _ = from_binary(answers.sort_by("bucket")["levels"], np.uint8)
+        of_distinct, _ = from_binary(answers.sort_by("bucket")["levels"], np.uint8)
         levels = np.empty(len(hashes), dtype=np.uint8)
-        levels[order] = np.repeat(answered, runs(keys)[1])
+        levels[order] = np.repeat(of_distinct, runs(keys)[1])
         return _profiles(block["doc_id"], hashes, offsets, levels, threshold)
 
     answers = (
@@ -88,7 +90,8 @@ def shingle_profiles(documents: DataFrame, size: int, threshold: Fraction) -> Da
         .applyInArrow(_answer, "asker bigint, bucket bigint, levels binary")
     )
     columns = "doc_id bigint, n_shingles bigint, set_id binary, prefix array<bigint>, shared binary"
-    return by_block.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(profile, columns)
+    answered = by_block.groupBy("block").cogroup(answers.groupBy("asker"))
+    return answered.applyInArrow(profile, columns)
 
 
 def _count_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:

@@ -93,8 +93,8 @@ class SignatureTree:
         return np.minimum(common + self.hidden[pairs].min(axis=0), self.largest[pairs].min(axis=0))
 
     def _reaches(self, threshold: Fraction, pairs: np.ndarray, overlap: np.ndarray) -> np.ndarray:
-        least_union = self.smallest[pairs].sum(axis=0) - overlap
-        return (overlap > 0) & (threshold.denominator * overlap >= threshold.numerator * least_union)
+        union = self.smallest[pairs].sum(axis=0) - overlap
+        return (overlap > 0) & (threshold.denominator * overlap >= threshold.numerator * union)
 
     def _overlap(self, *members: int) -> int:
         left, right = (self.tokens[self.offsets[n] : self.offsets[n + 1]] for n in members)

@@ -20,6 +20,7 @@ from holdfast.llm.arrays import offsets_of, to_binary
 from holdfast.llm.columns import text_blocks
 from holdfast.llm.grammar import Grammar, compress
 from holdfast.llm.tokenization import ID_TYPE, encoder_for, read_tokenizer
+from holdfast.shipping import ship_library
 from holdfast.sources import files
 
 FORMAT = "re-pair-1"
@@ -52,6 +53,7 @@ def write_token_store(
     are all kept in the order of their texts, and a document is never split between shards. Other
     columns are ignored. A folder that already holds shards is an error.
     """
+    ship_library()
     spark, definition = documents.sparkSession, read_tokenizer(tokenizer_path)
 
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -88,6 +90,7 @@ def read_token_store(spark: SparkSession, path: str) -> DataFrame:
 
     ``ids`` is binary: little-endian unsigned 32-bit integers, the end id included.
     """
+    ship_library()
 
     def documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _each_row(batches):
@@ -110,6 +113,7 @@ def read_token_range(spark: SparkSession, path: str, start: int, stop: int) -> D
 
     No other shard is decoded, and within a shard only the symbols that reach into the range.
     """
+    ship_library()
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for shard in _each_row(batches):

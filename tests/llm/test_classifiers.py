@@ -14,6 +14,7 @@ from holdfast.llm.quality import drop_poor_quality, fit_quality_model, score_qua
 from holdfast.llm.toxicity import fit_toxicity_model, score_toxicity, style_features, word_features
 from tests.llm.corpus import ODD_ROWS, prose, table, with_clashing
 
+DOCUMENTS = "doc_id bigint, text string, lang string"
 LABELS = "doc_id bigint, quality int, toxic int"
 NO_LEXICON = Lexicon(np.zeros(0, dtype=np.uint64), np.zeros(0, dtype=np.float32))
 NORTHERN = ("skr", "øy", "fjä", "gh", "ull")
@@ -34,7 +35,7 @@ def labelled(spark):
         labels.append((number, int(number % 3 > 0), int(number % 8 < 2)))
     rows += [(300, None, "nn"), (301, "ka lo", None), (None, "ka lo", "ss")]
     labels += [(300, 1, 0), (301, None, None), (None, 0, 1), (999, 0, 1)]
-    return table(spark, rows, "doc_id bigint, text string, lang string"), table(spark, labels, LABELS)
+    return table(spark, rows, DOCUMENTS), table(spark, labels, LABELS)
 
 
 @pytest.fixture(scope="module")
@@ -113,7 +114,7 @@ def test_every_odd_row_gets_a_score_of_its_own(spark, request, apply, model):
 
 
 def test_models_without_examples_give_defined_results(spark):
-    documents = table(spark, [], "doc_id bigint, text string, lang string")
+    documents = table(spark, [], DOCUMENTS)
     labels, texts = table(spark, [], LABELS), pa.array(["some text", None])
     assert (fit_quality_model(documents, labels).scores(texts) > 0.99).all()
     assert (fit_toxicity_model(documents, labels).scores(texts) == 0).all()
@@ -155,7 +156,8 @@ def test_filters_keep_the_columns_that_their_scores_would_replace(
 
 
 def test_unknown_and_letterless_texts_are_rejected(language_model):
-    texts = [prose(700, 9, NORTHERN), prose(701, 9).upper(), "это совсем другой язык", "1 + 2", None]
+    texts = [prose(700, 9, NORTHERN), prose(701, 9).upper()]
+    texts += ["это совсем другой язык", "1 + 2", None]
     named = language_model.predict(pa.array(texts), 0.5)
     assert named["accepted"].tolist() == [True, True, False, False, False]
     assert named["lang_pred"][[0, 1, 3, 4]].tolist() == ["nn", "ss", "und", "und"]

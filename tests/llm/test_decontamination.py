@@ -41,7 +41,8 @@ def plainly_searched(rows, items):
 def test_index_locates_every_occurrence(unit, repeats, tail):
     text = unit * repeats + tail
     ended = [*text, 0]
-    assert suffix_array(np.array(ended)).tolist() == sorted(range(len(ended)), key=lambda n: ended[n:])
+    in_order = sorted(range(len(ended)), key=lambda at: ended[at:])
+    assert suffix_array(np.array(ended)).tolist() == in_order
     index = FMIndex(np.array(text, dtype=np.int64), alphabet=5)
     for phrase in ([1], [4], [2, 1], [1, 1, 1], text[3:9] or [3]):
         (first,), (count,) = index.search(np.array(phrase), np.array([0]), np.array([len(phrase)]))
@@ -63,8 +64,9 @@ def test_odd_rows_and_items_in_several_blocks_and_shards(spark):
     items += [(24, prose(4, 200_000)[-200:])]
     rows = ODD_ROWS + [(100 + n, " ".join(chance.choices("abA", k=n))) for n in range(60)]
     documents = with_clashing(table(spark, rows), "spans", "item_ids", "n_hit")
-    marked = find_contamination(documents, table(spark, items, ITEMS), shard_bytes=900, block_bytes=250)
-    assert_rows(marked.select("doc_id", "n_words", "n_hit", "item_ids"), plainly_searched(rows, items))
+    benchmark, expected = table(spark, items, ITEMS), plainly_searched(rows, items)
+    marked = find_contamination(documents, benchmark, shard_bytes=900, block_bytes=250)
+    assert_rows(marked.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
 
 
 def test_spans_merge_within_a_document_and_are_cut_out(spark):

@@ -20,7 +20,8 @@ def winnowed(text, k, window):
     for at, word in enumerate(words):
         rolling = (rolling * 1021 + word - (words[at - k] * 1021**k if at >= k else 0)) % 2**52
         hashes += [rolling] * (at >= k - 1)
-    windows = (range(len(hashes))[at : at + window] for at in range(max(len(hashes) - window + 1, 1)))
+    starts = range(max(len(hashes) - window + 1, 1))
+    windows = (range(len(hashes))[at : at + window] for at in starts)
     kept = {min(span, key=lambda at: (hashes[at] >> 20, -at)) for span in windows}
     return [(hashes[at], at) for at in sorted(kept)]
 
@@ -45,7 +46,8 @@ def test_twelve_shared_words_always_share_a_hash_at_the_right_place(spark):
 
 def test_likeness_and_text_form(spark):
     text = prose(1, 400)
-    pairs = [(text, text.upper()), (text, text[:1_200]), (text, prose(2, 400)), (None, " "), ("", "a")]
+    pairs = [(text, text.upper()), (text, text[:1_200]), (text, prose(2, 400))]
+    pairs += [(None, " "), ("", "a")]
     a, b = winnow(F.col("a")), winnow(F.col("b"))
     compared = table(spark, pairs, "a string, b string").select(likeness(a, b), as_text(b))
     (same, half, other, both_empty, one_empty), texts = zip(*compared.collect())

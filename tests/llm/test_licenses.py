@@ -34,7 +34,8 @@ def test_banded_alignment_scores_like_the_plain_recurrence(wording, width, data)
     for i, word in enumerate(wording):
         for j in range(i, i + width):
             diagonal = cells.get((i - 1, j - 1), 0) + (2 if word == passage[j] else -1)
-            cells[i, j] = max(0, diagonal, cells.get((i - 1, j), 0) - 1, cells.get((i, j - 1), 0) - 1)
+            gap = max(cells.get((i - 1, j), 0), cells.get((i, j - 1), 0)) - 1
+            cells[i, j] = max(0, diagonal, gap)
     assert align_in_band(np.array(wording), np.array([passage]))[0] == max(cells.values())
 
 

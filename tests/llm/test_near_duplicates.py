@@ -116,7 +116,7 @@ def test_components_converge_when_no_task_holds_all_links(spark):
 
 def tree_of(sets):
     sizes = np.array([len(members) for members in sets])
-    return SignatureTree(np.concatenate([list(members) for members in sets]), offsets_of(sizes), sizes)
+    return SignatureTree(np.concatenate(list(map(list, sets))), offsets_of(sizes), sizes)
 
 
 @pytest.mark.parametrize("leaf_bits", [2**26, 1])

@@ -32,7 +32,7 @@ from tests.llm.corpus import ODD_ROWS, by_id, prose, table, with_clashing
 from tests.support import assert_rows
 
 ODD_BLANKS_AND_MARKS = map(chr, (0x1F, 0x85, 0xA0, 0x301, 0x2028, 0x3000))
-AWKWARD_BITS = [*" \n\t.,'sAİßΣé1日🙂", *ODD_BLANKS_AND_MARKS, "the", "<|endoftext|>"]
+AWKWARD_BITS = [*" \n\t.,!*-'sAİ×ßΣé1日🙂", *ODD_BLANKS_AND_MARKS, "the", "<|endoftext|>"]
 
 
 @cache
@@ -66,7 +66,8 @@ def test_cut_texts_encode_like_whole_ones(name, texts):
     assert encoder(name).cuts_texts
     ids, offsets = encoder(name).ids(pa.array(texts))
     spans, _ = encoder(name).spans(pa.array(texts))
-    for text, origin, (start, end) in zip(texts, [0, *accumulate(map(len, texts))], pairwise(offsets)):
+    origins = [0, *accumulate(map(len, texts))]
+    for text, origin, (start, end) in zip(texts, origins, pairwise(offsets)):
         assert ids[start:end].tolist() == whole(name, text).ids
         assert list(map(tuple, spans[start:end] - origin)) == whole(name, text).offsets
 
