@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from holdfast.schema import KEY
+from holdfast.session import shuffle_partitions
 from holdfast.sources.scratch import materialize_measured
 
 BROADCAST_LIMIT_BYTES = 8 * 2**20
@@ -14,6 +15,7 @@ BROADCAST_LIMIT_BYTES = 8 * 2**20
 HOT_KEY_EVENTS = 10_000
 MOST_HOT_KEYS = 1_000
 PROBED_SHARE = 0.01
+SALTS_PER_PARTITION = 16
 
 
 def restrict_to_cohort(summary: DataFrame, cohort: DataFrame) -> DataFrame:
@@ -39,8 +41,8 @@ def join_lookup(events: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     """Join events that cannot be summarised first to a table with one row per key.
 
     The lookup is written out and measured, and broadcast whole only if it is small. Otherwise
-    just its rows for the hot keys are broadcast, so that their events stay in the tasks that read
-    them, and all other events are shuffled. ``how`` is an inner join or one of the left joins.
+    the events of the hot keys are salted, and the lookup's rows for those keys are repeated for
+    every salt. ``how`` is an inner join or one of the left joins.
     """
     lookup, size = materialize_measured(lookup)
     keys = list(keys)
@@ -51,8 +53,13 @@ def join_lookup(events: DataFrame, lookup: DataFrame, keys: Sequence[str], how:
     if not hot_hashes:
         return events.join(lookup, keys, how)
     hot = key_hash.isin(hot_hashes)
-    in_place = events.where(hot).join(F.broadcast(lookup.where(hot)), keys, how)
-    return events.where(~hot).join(lookup, keys, how).unionByName(in_place)
+    salts = SALTS_PER_PARTITION * shuffle_partitions(events.sparkSession)
+    # The input partition spreads even exact copies, and is the same when a lost task runs again.
+    drawn = F.pmod(F.hash(*events.columns, F.spark_partition_id()), salts)
+    salted = events.withColumn("salt", F.when(hot, drawn).otherwise(0))
+    every_salt = F.sequence(F.lit(0), F.when(hot, salts - 1).otherwise(0))
+    repeated = lookup.withColumn("salt", F.explode(every_salt))
+    return salted.join(repeated, [*keys, "salt"], how).drop("salt")
 
 
 def _commonest(events: DataFrame, key_hash: Column) -> list[int]:

@@ -24,3 +24,7 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session. Master, memory and ``spark.checkpoint.dir`` are left to the cluster."""
     chosen = {**SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("holdfast").config(map=chosen).getOrCreate()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

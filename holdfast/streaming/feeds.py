@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from holdfast.schema import Columns, Table, ddl
+from holdfast.session import shuffle_partitions
 from holdfast.sources import files
 from holdfast.sources.csv_files import dialect_of
 from holdfast.sources.exports import locate, read_raw
@@ -56,7 +57,7 @@ def follow(work: Workspace, data_dir: str, table: Table, batches: int = BATCHES)
 @contextmanager
 def held_by_key(table: DataFrame, key: str) -> Iterator[DataFrame]:
     """A fixed table, shuffled and sorted once, so that in a join only each new batch moves."""
-    partitions = int(table.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(table.sparkSession)
     held = table.repartition(partitions, key).sortWithinPartitions(key).persist()
     try:
         held.count()

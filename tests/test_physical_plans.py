@@ -70,9 +70,11 @@ def test_events_of_hot_keys_stay_spread_when_the_lookup_is_large(spark, monkeypa
     events = spark.range(60_000, numPartitions=8).select(hot_null_or_rare.alias("key"), "id")
     lookup = spark.range(0, 60_000, 2).select(F.col("id").cast("int").alias("key"), F.lit("found"))
     monkeypatch.setattr(joins, "BROADCAST_LIMIT_BYTES", 20_000)
-    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+    sixteen_tasks = {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": "16"}
+    with session_settings(spark, sixteen_tasks):
         joined = join_lookup(events, lookup, ["key"], how)
         assert max(joined.rdd.glom().map(len).collect()) < 6_000
+        assert final_plan(joined).count("Range (") == 1
     assert_rows(joined, events.join(lookup, "key", how).collect())
 
 
