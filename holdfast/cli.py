@@ -10,7 +10,7 @@ import logging
 import sys
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
-from types import NoneType, UnionType
+from types import ModuleType, NoneType, UnionType
 from typing import Any, get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -68,11 +68,11 @@ def _is_job(function: Callable[..., Any]) -> bool:
     return takes_data_folder and signature.return_annotation is DataFrame
 
 
-def find_jobs() -> dict[str, Callable[..., DataFrame]]:
+def find_jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The public functions that turn a session and a data folder into a DataFrame."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_") and _is_job(function)
     }
@@ -97,15 +97,15 @@ def _shown(default: Any) -> str:
     return default.name if isinstance(default, Family) else str(default)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="holdfast", description="Subscriber retention on Spark.")
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="holdfast", description="Run one job on Spark.")
     commands = parser.add_subparsers(title="jobs", metavar="JOB", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(modules).items():
         description = inspect.getdoc(job).replace("``", "")
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(job=job)
-        command.add_argument("data_dir", help="the folder that holds the exports")
+        command.add_argument("data_dir", help="the folder that holds the input tables")
         _, _, *options = inspect.signature(job).parameters.values()
         for option in options:
             command.add_argument(
@@ -118,9 +118,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
     """Run one job, and show the first rows of its result or store all of them."""
-    options = vars(build_parser().parse_args(argv))
+    options = vars(build_parser(modules).parse_args(argv))
     job, result_path = options.pop("job"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("holdfast").setLevel(logging.INFO)
