@@ -56,16 +56,12 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def on_text_alone(documents: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Let a step drop rows or rewrite ``text``, while all other columns stay out of its reach."""
+    """Let a step drop rows or rewrite ``text``, while the struct ``rest`` shields the others."""
     result = step(documents.select(F.struct("*").dropFields("text").alias("rest"), "text"))
     columns = {name: F.col("rest")[name] for name in documents.columns} | {"text": F.col("text")}
     return result.select([column.alias(name) for name, column in columns.items()])
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def parts_of_size(documents: DataFrame, limit: int) -> int:
     """How many parts hold about ``limit`` bytes of rows each; one at least."""
     row_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint") + 32

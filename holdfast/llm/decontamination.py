@@ -77,6 +77,7 @@ def find_contamination(
 
     A null text has no words, and every row is judged on its own. An item without words matches
     nothing, a repeated id is listed once, and a null id marks words but is not listed.
+    An empty table gives an empty result, and the added columns replace any of the same names.
 
     Tasks get at most ``block_bytes`` of the benchmark at a time; a larger one takes more passes.
     """
@@ -91,16 +92,24 @@ def find_contamination(
 
 
 def remove_contamination(
-    documents: DataFrame, benchmark: DataFrame, window: int = WINDOW_WORDS
+    documents: DataFrame,
+    benchmark: DataFrame,
+    window: int = WINDOW_WORDS,
+    length_column: str | None = None,
 ) -> DataFrame:
     """The documents with their own columns, and without the spans of ``find_contamination``.
 
-    A document of which every word is hit goes altogether. Clean ones stay exactly as they are.
+    A document of which every word is hit goes altogether, and clean ones stay exactly as they are.
+    If there is a ``length_column``, a text that was cut gets its new length there.
     """
 
     def cut(rows: DataFrame) -> DataFrame:
         marked = find_contamination(rows, benchmark, window).where("n_hit = 0 or n_hit < n_words")
-        return marked.withColumn("text", F.coalesce("remainder", "text"))
+        rest = F.col("rest")
+        if length_column in documents.columns:
+            length = F.length("remainder").cast(documents.schema[length_column].dataType)
+            rest = rest.withField(length_column, F.coalesce(length, rest[length_column]))
+        return marked.withColumns({"text": F.coalesce("remainder", "text"), "rest": rest})
 
     return on_text_alone(documents, cut)
 

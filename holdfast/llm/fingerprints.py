@@ -27,7 +27,11 @@ _POSITION_BITS = 31
 def fingerprint_documents(
     documents: DataFrame, k: int = GRAM_WORDS, window: int = WINDOW
 ) -> DataFrame:
-    """Add the ``fingerprint`` of each row's whole text, as ``winnow`` defines it."""
+    """Add the ``fingerprint`` of each row's whole text, as ``winnow`` defines it.
+
+    Equal texts get equal fingerprints, whatever the other columns hold. An empty table gives an
+    empty result, and the added column replaces any of the same name.
+    """
     return documents.withColumn("fingerprint", winnow(F.col("text"), k, window))
 
 

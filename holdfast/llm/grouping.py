@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from holdfast.llm.columns import shuffle_partitions
+from holdfast.session import shuffle_partitions
 from holdfast.shipping import ship_library
 from holdfast.sources.scratch import materialize
 
@@ -40,7 +40,8 @@ def with_group_total(
     A window would bring a whole group into one task. Here a group is salted by ``doc_id``, the
     window runs over one subtotal per salt, and the result is joined back salt by salt.
     """
-    salted = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), shuffle_partitions(rows)))
+    salts = shuffle_partitions(rows.sparkSession)
+    salted = rows.withColumn("salt", F.pmod(F.xxhash64("doc_id"), salts))
     subtotals = salted.groupBy(*keys, "salt").agg(combine(value).alias(name))
     totals = subtotals.withColumn(name, combine(name).over(Window.partitionBy(*keys)))
     return salted.join(totals, [*keys, "salt"]).drop("salt")

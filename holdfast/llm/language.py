@@ -105,6 +105,7 @@ def identify_language(
     A text is rejected if its score is below ``min_confidence`` or its subwords are mostly
     unfamiliar. A null text, or one without a letter, is 'und', scores 0 and is rejected. Every row
     is judged on its own, from all of its text; a tie goes to the language that sorts first.
+    An empty table gives an empty result, and the added columns replace any of the same names.
     """
     fields = "lang_pred string, score double, accepted boolean"
     predict = over_blocks(lambda texts: model.predict(texts, min_confidence), fields)

@@ -53,7 +53,8 @@ def scan_licenses(
     order, and its ``start`` and ``end`` in code points. Words are runs of ASCII letters and digits;
     case, punctuation and layout do not matter. Of overlapping matches the best aligned is kept, on
     a tie the more complete one and then the earlier template. A null text has no matches, and
-    every row is scanned on its own.
+    every row is scanned whole and on its own, so repeated rows match alike.
+    An empty table gives an empty result, and the added columns replace any of the same names.
     """
     index = TemplateIndex(templates, min_coverage)
     match = "struct<license string, coverage double, start bigint, end bigint>"

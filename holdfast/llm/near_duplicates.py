@@ -45,7 +45,7 @@ def near_duplicate_groups(
     Two documents link if the Jaccard similarity of their shingle sets is at least ``threshold``. A
     null or wordless text has no shingles and links with nothing. There is a row for every input
     row: those with equal ids share a component, and one with a null id has a null component.
-    Other columns are ignored.
+    Texts of any length are compared whole, other columns are ignored, and no rows give no rows.
     """
     join = _Join.prepare(documents, threshold, shingle_words, slice_shingles)
     links = settle(join.connect(join.single_slices()))

@@ -76,13 +76,15 @@ def pack_documents(
     emptiest sequences are cut up to fill the gaps of others. With 1, that never happens.
 
     A null text is empty and so takes only the end id. Rows with a null or repeated id are packed
-    like any other, and other columns are ignored. The result does not depend on partitioning.
+    like any other, and other columns are ignored. Pieces of equal length go by id and then by text,
+    so the result does not depend on partitioning. An empty table gives no pieces.
     """
     ship_library()
     definition = read_tokenizer(tokenizer_path)
 
     def pack_group(key: tuple[pa.Scalar], group: pa.Table) -> pa.Table:
-        (batch,) = group.sort_by([("doc_id", "ascending"), ("text", "ascending")]).to_batches()
+        in_order = group.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        (batch,) = in_order.combine_chunks().to_batches()
         encoder, texts = encoder_for(definition), batch["text"]
         encoded = [to_binary(*encoder.ids(texts[block], end_id)) for block in text_blocks(texts)]
         ids, offsets = from_binary(pa.concat_arrays(encoded), ID_TYPE)

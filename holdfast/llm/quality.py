@@ -85,7 +85,8 @@ def score_quality(
     """Add ``score``, from 0 to 1, and ``predicted``, which is 1 from ``threshold`` on.
 
     Every row is scored on its own, from all of its text and nothing else. A null text scores like
-    an empty one.
+    an empty one, and repeated rows score alike.
+    An empty table gives an empty result, and the added columns replace any of the same names.
     """
     score = over_blocks(lambda texts: {"score": model.scores(texts)}, "score double")
     scored = with_fields(documents, score("text"))

@@ -27,8 +27,9 @@ from holdfast.llm.arrays import (
     sort_with_order,
     to_binary,
 )
-from holdfast.llm.columns import parts_of_size, shuffle_partitions
+from holdfast.llm.columns import parts_of_size
 from holdfast.llm.texts import Texts, byte_class, gram_hashes
+from holdfast.session import shuffle_partitions
 from holdfast.shipping import ship_library
 
 BLOCK_TEXT_BYTES = 4 * 2**20
@@ -67,8 +68,9 @@ def shingle_profiles(documents: DataFrame, size: int, threshold: Fraction) -> Da
     """
     ship_library()
     rows = documents.select(F.col("doc_id").cast("bigint"), "text")
-    blocks = max(parts_of_size(rows, BLOCK_TEXT_BYTES), shuffle_partitions(rows))
-    buckets = max(blocks // 2, shuffle_partitions(rows))
+    tasks = shuffle_partitions(rows.sparkSession)
+    blocks = max(parts_of_size(rows, BLOCK_TEXT_BYTES), tasks)
+    buckets = max(blocks // 2, tasks)
     by_block = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), blocks))
 
     def ask(block: pa.Table) -> pa.Table:

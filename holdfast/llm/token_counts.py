@@ -43,6 +43,8 @@ def count_section_tokens(
     gets its ``start``, ``end`` and ``n_tokens``, of which ``n_crossing`` also overlap another one.
     These counts and ``n_outside`` add up to the document's. A null text is empty, a null array has
     no sections, a null or negative length is 0, and sections end with the text at the latest.
+    Every row is counted whole and on its own, so repeated rows count alike.
+    An empty table gives an empty result, and the added columns replace any of the same names.
     """
     return with_fields(documents, _attribution(tokenizer_path, rule)("text", lengths))
 

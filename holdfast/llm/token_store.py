@@ -51,7 +51,7 @@ def write_token_store(
 
     A null text is empty and so takes only the end id. A null id sorts first, rows with equal ids
     are all kept in the order of their texts, and a document is never split between shards. Other
-    columns are ignored. A folder that already holds shards is an error.
+    columns are ignored, and no rows give an empty store. A folder with shards in it is an error.
     """
     ship_library()
     spark, definition = documents.sparkSession, read_tokenizer(tokenizer_path)

@@ -78,6 +78,9 @@ def test_spans_merge_within_a_document_and_are_cut_out(spark):
     cleaned = remove_contamination(with_clashing(table(spark, rows), "n_hit"), items)
     kept = [(1, "Café: \n. Stays one"), (2, "two é \n ü \n"), (4, "  clean "), (5, None)]
     assert_rows(cleaned, [(*row, "own", "own") for row in kept])
+    measured = table(spark, rows).selectExpr("*", "-1 AS size")
+    resized = remove_contamination(measured, items, length_column="size").drop("text")
+    assert_rows(resized, [(1, 18), (2, 11), (4, -1), (5, -1)])
 
 
 def test_empty_tables(spark):
