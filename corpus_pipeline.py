@@ -2,6 +2,9 @@
 
 Every stage takes the session, the documents that the stage before it kept, and the data folder
 with the ``labels`` and the ``benchmark``. All but the last return the columns of the documents.
+
+Texts of any length are judged whole, further columns pass through whatever their names, and no
+documents give an empty result. A repeated row shares the fate of its twin in every stage.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,16 +36,15 @@ def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut the benchmark's passages out of the texts, and drop documents that were nothing else."""
-    cleaned = remove_contamination(docs, read_table(spark, sf_dir, "benchmark"))
-    if "n_chars" not in docs.columns:
-        return cleaned
-    return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    return remove_contamination(docs, benchmark, length_column="n_chars")
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row per piece of a document: its ids, their checksum and their place in a sequence."""
     pieces = pack_documents(docs, BYTE_TOKENIZER, END_OF_DOCUMENT)
-    return pieces.withColumn("ids_crc32", F.crc32("ids"))
+    checksum, place = F.crc32("ids").alias("ids_crc32"), ["sequence_id", "offset"]
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", *place, "ids")
 
 
 STAGES = [
