@@ -57,7 +57,7 @@ def compress(ids: np.ndarray) -> Grammar:
     # A pair that is rare stays rare, so only frequent pairs and new ones are counted again.
     undecided = np.ones(len(sequence), dtype=bool)
     while len(places := np.flatnonzero(undecided[:-1])):
-        pairs, pair_at, ranks = _rank_pairs(sequence[places] * len(sizes) + sequence[places + 1])
+        pairs, pair_at, ranks = _rank_pairs(sequence[places] * len(sizes) + sequence[1:][places])
         winners = _outranking_neighbours(places, ranks)
         useful = np.bincount(pair_at[winners], minlength=len(pairs)) > 1
         if not useful.any():
@@ -74,7 +74,8 @@ def compress(ids: np.ndarray) -> Grammar:
         undecided[replaced - 1] = True
         stays = np.ones(len(sequence), dtype=bool)
         stays[replaced + 1] = False
-        staying = np.flatnonzero(stays)
+        # A mask is quicker for few removals, and positions are for many.
+        staying = stays if 32 * len(replaced) < len(stays) else np.flatnonzero(stays)
         sequence, undecided = sequence[staying], undecided[staying]
     parts = np.concatenate(lefts), np.concatenate(rights), sizes[first_rule:], sequence
     return Grammar(first_rule, *(part.astype(np.uint32) for part in parts))

@@ -7,11 +7,12 @@ the results are laid end to end. They equal those for the whole text, at a tenth
 
 import os
 import re
+from array import array
 from collections.abc import Callable
 from functools import lru_cache
 from itertools import chain
+from operator import attrgetter
 from pathlib import Path
-from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -26,16 +27,16 @@ REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED_BYTES = 32
 
 _BLANK = byte_class(rb"[ \n]")
-_STOP = byte_class(rb"[.,]")
+_SIGN = byte_class(rb"[!-/:;?@]")
 _LETTER = byte_class(rb"[A-Za-z]")
-# The last two bytes of every character beyond ASCII that some tokenizer takes for white space.
-_WIDE_BLANK_ENDINGS = [
-    int.from_bytes(chr(point).encode()[-2:])
-    for point in (*range(0x80, 0x3001), 0xFEFF)
-    if chr(point).isspace() or point in (0x180E, 0x200B, 0xFEFF)
-]
 _LATIN_LETTERS = [letter for letter in map(chr, range(0x180)) if letter.isalpha()]
-_PROBE = "It's the end.\nOf  a Café, naïve  one...\n\n\tNew York 1,250.5 ÉTÉ a.b,'s x \n"
+# The characters beyond ASCII that some tokenizer takes for white space.
+_WIDE_BLANKS = [*filter(str.isspace, map(chr, range(0x80, 0x3001))), *map(chr, (0x180E, 0xFEFF))]
+_PROBE = (
+    "It's the end.\nOf  a Café, naïve  one...\n\n\tNew York 1,250.5 ÉTÉ! a.b,'s x \n"
+    'well-known (so) and/or "this": why? us@home; a#b$c%d&e*f+g'
+)
+_token_id = attrgetter("id")
 
 
 def read_tokenizer(path: str) -> str:
@@ -52,25 +53,25 @@ def encoder_for(definition: str) -> "Encoder":
     return Encoder(definition)
 
 
-class _Remembered(dict):
-    """Results by word. When full it forgets the newer half, since common words come early."""
+class _Remembered:
+    """Results by word. When full it forgets the newest ones, since common words come early."""
 
     def __init__(self, compute: Callable[[str], bytes]):
-        self.compute = compute
-
-    def __missing__(self, word: bytes) -> bytes:
-        result = self.compute(word.decode(errors="replace"))
-        if len(word) <= LONGEST_REMEMBERED_BYTES:
-            if len(self) >= REMEMBERED_WORDS:
-                for _ in range(REMEMBERED_WORDS // 2):
-                    self.popitem()
-            self[word] = result
-        return result
-
-    def of_each(self, words: pa.Array) -> pa.Array:
-        coded = pc.dictionary_encode(words)
-        results = map(self.__getitem__, coded.dictionary.to_numpy(zero_copy_only=False))
-        return pa.array(list(results), pa.large_binary()).take(coded.indices)
+        self.compute, self.known = compute, {}
+
+    def of_each(self, stretches: pa.Array) -> pa.Array:
+        coded, known, compute = pc.dictionary_encode(stretches), self.known, self.compute
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        results = list(map(known.get, words))
+        for at in [at for at, result in enumerate(results) if result is None]:
+            results[at] = compute(words[at].decode("utf-8", "replace"))
+            if len(words[at]) <= LONGEST_REMEMBERED_BYTES:
+                known[words[at]] = results[at]
+        if len(known) > REMEMBERED_WORDS:
+            for _ in range(len(known) - REMEMBERED_WORDS * 7 // 8):
+                known.popitem()
+        offsets = offsets_of(np.fromiter(map(len, results), np.int64, len(results)))
+        return to_binary(np.frombuffer(b"".join(results), np.uint8), offsets).take(coded.indices)
 
 
 class Encoder:
@@ -85,8 +86,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._model = self._tokenizer.model
         self._spelling = self._model_spelling()
-        letters = "".join(letter for letter in _LATIN_LETTERS if ord(letter) in self._spelling)
-        self._is_plain_word = re.compile(f" ?[a{letters}]+").fullmatch
+        self._letters = [letter for letter in _LATIN_LETTERS if self._spelling[ord(letter)]]
+        self._is_plain_word = re.compile(f" ?[a{''.join(self._letters)}]+").fullmatch
         self._ids, self._spans = _Remembered(self._ids_of), _Remembered(self._spans_of)
 
         added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
@@ -94,13 +95,13 @@ class Encoder:
         self.cuts_texts = True
         if self.ids(pa.array([probe]))[0].tolist() != self._encode(probe).ids:
             self.cuts_texts = False
-            self._ids.clear()
+            self._ids.known.clear()
 
     def ids(self, strings: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All token ids, with ``end_id`` after each text, and the offset of each text in them."""
         stretches, first_stretch = self._stretches(Texts.of(strings))
-        ids, offsets = from_binary(self._ids.of_each(stretches), ID_TYPE)
-        offsets = offsets[first_stretch]
+        ids, offsets = from_binary(self._ids.of_each(stretches), np.uint32)
+        ids, offsets = ids.astype(ID_TYPE, copy=False), offsets[first_stretch]
         if end_id is None:
             return ids, offsets
         return np.insert(ids, offsets[1:], end_id), offsets + np.arange(len(offsets))
@@ -111,20 +112,21 @@ class Encoder:
         Positions count code points from the start of the first text.
         """
         stretches, first_stretch = self._stretches(Texts.of(strings))
-        edges, offsets = from_binary(self._spans.of_each(stretches), ID_TYPE)
+        edges, offsets = from_binary(self._spans.of_each(stretches), np.uint32)
         origins = offsets_of(pc.utf8_length(stretches.view(pa.string())).to_numpy())[:-1]
         spans = edges + np.repeat(origins, np.diff(offsets))
         return spans.reshape(-1, 2), offsets[first_stretch] // 2
 
     def _stretches(self, texts: Texts) -> tuple[pa.Array, np.ndarray]:
-        """Cut before a blank that follows no white space, and before a stop that ends a word."""
+        """Cut before a blank that follows no white space, and before a sign that ends a word."""
         values, cut = texts.values, np.zeros(len(texts.data) + 1, dtype=bool)
         if self.cuts_texts:
-            cut[1:-1] = texts.matching(_BLANK)[1:] & (values[:-1] > 0x20)
-            doubtful = np.flatnonzero(cut[2:-1] & (values[1:-1] > 0x7F))
-            endings = values[doubtful].astype(np.int64) << 8 | values[doubtful + 1]
-            cut[doubtful[np.isin(endings, _WIDE_BLANK_ENDINGS)] + 2] = False
-            cut[1:-1] |= texts.matching(_STOP)[1:] & texts.matching(_LETTER)[:-1]
+            blank, sign = texts.matching(_BLANK), texts.matching(_SIGN)
+            cut[1:-1] = blank[1:] & (values[:-1] > 0x20) | sign[1:] & texts.matching(_LETTER)[:-1]
+            at = np.flatnonzero((blank | sign)[2:] & (values[1:-1] > 0x7F)) + 2
+            ending = values[at - 2].astype(np.int64) << 8 | values[at - 1]
+            after_blank, after_letter = _ends(ending, _WIDE_BLANKS), _ends(ending, self._letters)
+            cut[at] = np.where(blank[at], ~after_blank, after_letter)
         cut[texts.offsets] = True
         edges = np.flatnonzero(cut)
         return to_binary(values, edges), np.searchsorted(edges, texts.offsets)
@@ -135,23 +137,33 @@ class Encoder:
     def _ids_of(self, text: str) -> bytes:
         """A plain word goes straight to the model, as preparing it takes longer than merging it."""
         if self.cuts_texts and self._is_plain_word(text):
-            ids = [token.id for token in self._model.tokenize(text.translate(self._spelling))]
+            ids = map(_token_id, self._model.tokenize(text.translate(self._spelling)))
         else:
             ids = self._encode(text).ids
-        return pack(f"<{len(ids)}I", *ids)
+        return array("I", ids).tobytes()
 
     def _spans_of(self, text: str) -> bytes:
-        spans = self._encode(text).offsets
-        return pack(f"<{2 * len(spans)}I", *chain.from_iterable(spans))
+        return array("I", chain.from_iterable(self._encode(text).offsets)).tobytes()
+
+    def _model_spelling(self) -> list[str]:
+        """By code point, what the tokenizer's preparation makes of a leading space or a letter.
 
-    def _model_spelling(self) -> dict[int, str]:
-        """What the tokenizer's own preparation makes of a leading space and of each letter."""
+        A letter at which it would split a word is left empty.
+        """
         normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
 
         def prepared(text: str) -> list[str]:
             text = normalizer.normalize_str(text) if normalizer else text
             return [piece for piece, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
 
-        within_word = {ord(letter): prepared(f"a{letter}a") for letter in _LATIN_LETTERS}
-        spelling = {point: word[0][1:-1] for point, word in within_word.items() if len(word) == 1}
-        return spelling | {ord(" "): "".join(prepared(" a"))[:-1]}
+        spelling = [""] * (ord(_LATIN_LETTERS[-1]) + 1)
+        spelling[ord(" ")] = "".join(prepared(" a"))[:-1]
+        for letter in _LATIN_LETTERS:
+            if len(pieces := prepared(f"a{letter}a")) == 1:
+                spelling[ord(letter)] = pieces[0][1:-1]
+        return spelling
+
+
+def _ends(last_two_bytes: np.ndarray, characters: list[str]) -> np.ndarray:
+    """Whether each pair of bytes, read as one number, is how one of the characters ends."""
+    return np.isin(last_two_bytes, [int.from_bytes(each.encode()[-2:]) for each in characters])
