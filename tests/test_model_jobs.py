@@ -1,4 +1,4 @@
-"""The modelling jobs from the exports on. Ensembles are shortened wherever a job lets them be."""
+"""The modelling jobs from the exports on. Forests and grids are shortened where a job allows."""
 
 import json
 import shutil
@@ -26,7 +26,7 @@ from holdfast.sources.workspace import Workspace
 from tests import brute_force
 from tests.support import assert_rows, run_sql
 
-SHORT = {"rounds": [2, 3], "trees": [5, 10]}
+SHORT = {"rounds": [50, 100], "trees": [5, 10]}
 # Each job with the SQL for its prepared rows, and the AUC that it must reach.
 TREE_JOBS = {
     training.decision_tree: (totals_sql.ENCODED_TOTALS, 0.55),
@@ -246,7 +246,7 @@ def test_refinement_compares_three_stages(work, small_dir):
         work.folder,
         folds=2,
         family=shortened(families.BOOSTING_CATEGORICAL),
-        refined_grid={"rounds": [1, 2, 4], "rate": [0.09]},
+        refined_grid={"rounds": [25, 50, 60], "rate": [0.09]},
     ).collect()
     assert [(row.stage, row.n_candidates) for row in stages] == [
         ("base", 1),
