@@ -2,11 +2,13 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from holdfast.functions.parsing import DATE_FORMATS, parse
 from holdfast.schema import Columns, ddl
+from holdfast.sources import files
+from holdfast.sources.csv_records import is_whole_record, whole_records
 
 # RFC 4180 quoting. By default Spark escapes with backslashes and trims values on writing, and on
 # reading it guesses the line ending and rewrites line breaks within values to match.
@@ -22,9 +24,7 @@ DIALECT = {
 # What other tools write for a missing value.
 NULL_SPELLINGS = ("", "NA", "N/A", "n/a", "NaN", "nan", "NULL", "null")
 MISSHAPEN = "misshapen_record"
-
-_FIELD = r'(?:(?:"[^"]*+")++|[^",]*+)'
-_WHOLE_RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
+MOST_BYTES_PER_TASK = 256 * 2**20
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -44,12 +44,21 @@ def read_csv_text(spark: SparkSession, path: str, *, mark_misshapen: bool = Fals
 
     A file whose header differs from the others' is an error and not silently misread. With
     ``mark_misshapen``, a further column holds any record that has too many or too few fields.
+
+    Files are split across tasks by lines. If a distributed pass finds a quoted value that runs over
+    a line break, each file takes a task, unless one is too large for that: then the records are
+    first pieced together from the lines.
     """
-    reader = _text_reader(spark, path)
-    rows = reader.csv(path)
-    if not mark_misshapen:
-        return rows
-    columns = ddl(dict.fromkeys([*rows.columns, MISSHAPEN], "string"))
+    dialect = dialect_of(spark, path)
+    lines = spark.read.text(path, lineSep=dialect["lineSep"])
+    broken = not lines.where(~is_whole_record(F.col("value"))).isEmpty()
+    reader = spark.read.options(**dialect, multiLine=broken, enforceSchema=False)
+    names = [*reader.csv(path).columns, *[MISSHAPEN] * mark_misshapen]
+    columns = ddl(dict.fromkeys(names, "string"))
+    too_large = broken and files.largest_in_bytes(spark, path) > MOST_BYTES_PER_TASK
+    if too_large and (records := whole_records(lines, dialect["lineSep"])):
+        options = dialect | {"header": False, "columnNameOfCorruptRecord": MISSHAPEN}
+        return records.select(F.inline(F.array(F.from_csv("record", columns, options))))
     return reader.csv(path, columns, columnNameOfCorruptRecord=MISSHAPEN)
 
 
@@ -77,18 +86,6 @@ def _narrowest_type(value: Column) -> Column:
     return F.when(whole, "bigint").when(fits("double"), "double").otherwise("string")
 
 
-def _text_reader(spark: SparkSession, path: str) -> DataFrameReader:
-    """A reader that splits files across tasks, unless a quoted value runs over a line break.
-
-    Only the start of such a file tells where its records begin, so it takes one task. A
-    distributed pass over the lines finds out which case it is.
-    """
-    dialect, line = dialect_of(spark, path), F.col("value")
-    lines = spark.read.text(path, lineSep=dialect["lineSep"])
-    broken = not lines.where(line.contains('"') & ~line.rlike(_WHOLE_RECORD)).isEmpty()
-    return spark.read.options(**dialect, multiLine=broken, enforceSchema=False)
-
-
 def read_csv_typed(spark: SparkSession, path: str, columns: Columns) -> DataFrame:
     """Read back what ``write_csv`` wrote. A header or value that does not fit is an error."""
     reader = spark.read.schema(ddl(columns)).options(**DIALECT)

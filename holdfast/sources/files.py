@@ -31,6 +31,18 @@ def size_in_bytes(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(location).getLength()
 
 
+def largest_in_bytes(spark: SparkSession, path: str) -> int:
+    """The size of a file, or of the largest file in a folder."""
+    file_system, location = _locate(spark, path)
+    return max((status.getLen() for status in file_system.listStatus(location)), default=0)
+
+
+def remove_at_exit(spark: SparkSession, path: str) -> None:
+    """Have a folder that this application made removed when the application ends."""
+    file_system, location = _locate(spark, path)
+    file_system.deleteOnExit(location)
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names of a folder's entries, or none if there is no such folder."""
     file_system, location = _locate(spark, folder)

@@ -42,18 +42,22 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def _written(rows: DataFrame, path: str) -> DataFrame:
+def _written(rows: DataFrame) -> tuple[DataFrame, str]:
+    spark, path = rows.sparkSession, new_folder(rows.sparkSession)
     rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    files.remove_at_exit(spark, path)
+    return spark.read.schema(rows.schema).parquet(path), path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute the rows once into Parquet, so that later plans read only the columns they need."""
-    return _written(rows, new_folder(rows.sparkSession))
+    """Compute the rows once into Parquet, so that later plans read only the columns they need.
+
+    They go to a new folder, which lasts as long as the application.
+    """
+    return _written(rows)[0]
 
 
 def materialize_measured(rows: DataFrame) -> tuple[DataFrame, int]:
     """``materialize`` the rows, and also give the bytes that they take as Parquet."""
-    path = new_folder(rows.sparkSession)
-    stored = _written(rows, path)
+    stored, path = _written(rows)
     return stored, files.size_in_bytes(rows.sparkSession, path)

@@ -12,7 +12,7 @@ import pytest
 from holdfast import schema
 from holdfast.plans import datasets, datasets_sql, deliveries, deliveries_sql, totals, totals_sql
 from holdfast.shipping import ship_library
-from holdfast.sources import files
+from holdfast.sources import csv_files, files
 from holdfast.sources.csv_files import read_csv_inferred, read_csv_text, write_csv
 from holdfast.sources.exports import InputError, read_export, read_raw, typed_log_days
 from holdfast.sources.keyed_table import KeyedTable
@@ -22,8 +22,19 @@ from holdfast.sources.workspace import Workspace
 from tests.support import assert_matches_sql, assert_rows, session_settings
 
 
+@pytest.fixture(params=["small files", "large files"])
+def any_file_size(request, spark, monkeypatch):
+    """Runs a test once as it is, and once with every file too large for one task."""
+    settings = {}
+    if request.param == "large files":
+        monkeypatch.setattr(csv_files, "MOST_BYTES_PER_TASK", 1)
+        settings["spark.sql.files.maxPartitionBytes"] = "2k"
+    with session_settings(spark, settings):
+        yield
+
+
 @pytest.mark.parametrize("line_break", ["\n", ";"])
-def test_csv_carries_any_text(spark, work_dir, line_break):
+def test_csv_carries_any_text(spark, work_dir, any_file_size, line_break):
     pieces = ['"', ",", "\\", line_break, "\r", " ", "\t", "#", "\0", "\ufeff", "é", "a"]
     texts = ["".join(mix) for size in (1, 2, 3) for mix in itertools.product(pieces, repeat=size)]
     rows = [(text, text) for text in [*texts, "NA", "null", "007", "x" * 100_000, None]]
@@ -35,14 +46,14 @@ def test_csv_carries_any_text(spark, work_dir, line_break):
 
 
 @pytest.mark.parametrize("name", ["ann", "a\r\nn"])
-def test_csv_lines_may_end_the_windows_way(spark, tmp_path, name):
+def test_csv_lines_may_end_the_windows_way(spark, tmp_path, any_file_size, name):
     (tmp_path / "rows.csv").write_bytes(f'"msno","n"\r\n"{name}",1\r\nbob,\r\n'.encode())
     rows = read_csv_text(spark, str(tmp_path / "rows.csv"))
     assert_rows(rows.select("msno", "n"), [(name, "1"), ("bob", None)])
 
 
 @pytest.mark.parametrize("file", ["payments.csv", "payments.csv/part-0.csv"])
-def test_a_file_and_a_folder_are_ingested_alike(spark, tmp_path, work_dir, file):
+def test_a_file_and_a_folder_are_ingested_alike(spark, tmp_path, work_dir, any_file_size, file):
     # The damaged records are made up for the test.
     rest = "149,149,1,20170201,20170301,0"
     records = [f"ann,1,30,{rest}", f'bob,1,"3\n0",{rest}', f"cy,1,30,{rest},surplus", "di,1"]
@@ -62,13 +73,26 @@ def test_a_file_and_a_folder_are_ingested_alike(spark, tmp_path, work_dir, file)
     assert_rows(kept.dropna(), [(record,) for record in records[2:]])
 
 
-def test_one_large_file_without_quoted_line_breaks_is_read_by_several_tasks(spark, tmp_path):
-    lines = [f'k{number},"a, ""b""",30,,7,20160101' for number in range(2_000)]
-    (tmp_path / "members.csv").write_text("\n".join([",".join(schema.MEMBERS.columns), *lines]))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+@pytest.mark.parametrize("city", ['a, "b"', '\n"a"\n\nk1,2,3,4,5,6\n'])
+def test_one_large_file_is_read_by_several_tasks(spark, tmp_path, monkeypatch, city):
+    monkeypatch.setattr(csv_files, "MOST_BYTES_PER_TASK", 16_000)
+    rows = [(f"k{number}", city, "30", None, "7", "20160101") for number in range(2_000)]
+    with open(tmp_path / "members.csv", "w", newline="") as file:
+        csv.writer(file, lineterminator="\n").writerows([list(schema.MEMBERS.columns), *rows])
+    scaled_down = {
+        "spark.sql.files.maxPartitionBytes": "8k",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    with session_settings(spark, scaled_down):
         members = read_raw(spark, str(tmp_path), schema.MEMBERS)
-        assert members.rdd.getNumPartitions() > 3
-        assert_rows(members.groupBy("city").count(), [('a, "b"', 2_000)])
+        assert max(members.rdd.glom().map(len).collect()) < 1_500
+        assert_rows(members, rows)
+
+
+def test_stray_quotes_do_not_join_records(spark, tmp_path, any_file_size):
+    (tmp_path / "rows.csv").write_text('msno,note\nann,7" single\nbob,12" album\n')
+    rows = read_csv_text(spark, str(tmp_path / "rows.csv"))
+    assert_rows(rows, [("ann", '7" single'), ("bob", '12" album')])
 
 
 def test_a_window_keeps_only_real_days_whether_dates_are_text_or_typed(spark):
