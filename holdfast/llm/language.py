@@ -9,6 +9,7 @@ familiar. The second test catches languages that were never learned, which a sof
 """
 
 from dataclasses import dataclass, replace
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +28,8 @@ DIMENSIONS = 14
 MIN_CONFIDENCE = 0.5
 
 _CELL_BYTES = 64
-_CELLS_AT_ONCE = 64
+_BYTES_AT_ONCE = 64 * _CELL_BYTES
+_MARGIN = 3
 _SPACE = ord(" ")
 _ONLY_LETTERS = bytes(b if b > 127 or bytes([b]).isalpha() else _SPACE for b in range(256))
 _CALIBRATE_ON_EVERY = 6
@@ -49,11 +51,12 @@ class LanguageModel:
 
     def logits(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Each text's evidence for every language, and the share of its subwords that are known."""
-        buckets, cells = _subwords(texts)
-        by_cell = buckets.reshape(len(buckets), -1, _CELL_BYTES).transpose(0, 2, 1)
-        slabs = np.split(by_cell, range(_CELLS_AT_ONCE, cells.sum(), _CELLS_AT_ONCE), axis=2)
-        in_cells = np.concatenate([self.embeddings.take(s, axis=0).sum(axis=(0, 1)) for s in slabs])
-        sums = reduce_each(np.add, in_cells.astype(np.float64), offsets_of(cells))
+        values, cells = _letters(texts)
+        starts = range(0, len(values) - _MARGIN, _BYTES_AT_ONCE)
+        slabs = (_subwords(values[at : at + _BYTES_AT_ONCE + _MARGIN]) for at in starts)
+        by_cell = (slab.reshape(len(slab), -1, _CELL_BYTES).transpose(0, 2, 1) for slab in slabs)
+        in_cells = [self.embeddings.take(buckets, axis=0).sum(axis=(0, 1)) for buckets in by_cell]
+        sums = reduce_each(np.add, np.concatenate(in_cells, dtype=np.float64), offsets_of(cells))
         means = sums / np.maximum(sums[:, -1:], 1)
         return means[:, :DIMENSIONS] @ self.output, means[:, -2]
 
@@ -130,11 +133,15 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return powers / powers.sum(axis=-1, keepdims=True)
 
 
-def _subwords(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of the subword of each size at each byte, and the cells that each text takes."""
+def _letters(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The texts as lower-case letters and spaces, and the whole number of cells that each fills."""
     texts = Texts.of(pc.utf8_lower(strings)).translate(_ONLY_LETTERS)
-    cells = (np.diff(texts.offsets) + 3) // _CELL_BYTES + 1
-    values = texts.in_cells(cells, _CELL_BYTES, 3, b" ")
+    cells = (np.diff(texts.offsets) + _MARGIN) // _CELL_BYTES + 1
+    return texts.in_cells(cells, _CELL_BYTES, _MARGIN, b" "), cells
+
+
+def _subwords(values: np.ndarray) -> np.ndarray:
+    """The bucket of the subword of each size that starts at each byte but the last three."""
     fours, letter = numbers_at_every_byte(values, "<u4")[:-3].copy(), values != _SPACE
     first, second, third = letter[:-3], letter[1:-2], letter[2:-1]
     buckets = np.stack([fours & 0xFFFF, fours & 0xFFFFFF, fours])
@@ -142,7 +149,7 @@ def _subwords(strings: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     buckets >>= 32 - BUCKET_BITS
     buckets += 1
     buckets *= np.stack([first | second, second, second & third])
-    return buckets, cells
+    return buckets
 
 
 def _untrained(languages: tuple[str, ...], random: np.random.Generator) -> LanguageModel:
@@ -154,11 +161,11 @@ def _untrained(languages: tuple[str, ...], random: np.random.Generator) -> Langu
 def _bags(texts: pa.Array) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each text, its distinct buckets and the running share of its subwords that they hold."""
     bags = []
-    for block in text_blocks(texts):
-        buckets, cells = _subwords(texts[block])
-        for own in np.split(buckets, _CELL_BYTES * np.cumsum(cells)[:-1], axis=1):
-            found, counts = np.unique(own[own > 0], return_counts=True)
-            bags.append((found, np.cumsum(counts) / counts.sum()))
+    values, cells = _letters(texts)
+    for start, end in pairwise(_CELL_BYTES * offsets_of(cells)):
+        own = _subwords(values[start : end + _MARGIN])
+        found, counts = np.unique(own[own > 0], return_counts=True)
+        bags.append((found, np.cumsum(counts) / counts.sum()))
     return bags
 
 
