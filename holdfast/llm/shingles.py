@@ -23,6 +23,7 @@ from holdfast.llm.arrays import (
     offsets_of,
     owners,
     ranges,
+    reduce_each,
     runs,
     sort_with_order,
     to_binary,
@@ -80,9 +81,8 @@ def shingle_profiles(documents: DataFrame, size: int, threshold: Fraction) -> Da
     def profile(block: pa.Table, answers: pa.Table) -> pa.Table:
         hashes, offsets = shingle_sets(block["text"], size)
         keys, order = sort_with_order(_count_keys(hashes, buckets))
-        of_distinct, _ = from_binary(answers.sort_by("bucket")["levels"], np.uint8)
         levels = np.empty(len(hashes), dtype=np.uint8)
-        levels[order] = np.repeat(of_distinct, runs(keys)[1])
+        levels[order] = _levels(keys, answers)
         return _profiles(block["doc_id"], hashes, offsets, levels, threshold)
 
     answers = (
@@ -120,15 +120,29 @@ def _requests(block: int, sorted_keys: np.ndarray) -> pa.Table:
 
 
 def _answer(requests: pa.Table) -> pa.Table:
-    """For each key asked, a level that rises with its count and is 0 if only one row has it."""
+    """For each key asked, a level that rises with its count and is 0 if only one row has it.
+
+    A request in which all levels are 0 gets no answer.
+    """
     keys, offsets = from_binary(requests["keys"], np.uint32)
     counts, _ = from_binary(requests["counts"], np.uint8)
     ordered, order = sort_with_order(keys.astype(np.int64))
-    starts, askers = runs(ordered)
+    starts, times = runs(ordered)
     totals = np.diff(offsets_of(counts[order])[np.append(starts, len(keys))])
     levels = np.empty(len(keys), dtype=np.uint8)
-    levels[order] = np.repeat((4 * np.log2(totals, dtype=np.float32)).astype(np.uint8), askers)
-    return requests.select(["asker", "bucket"]).append_column("levels", to_binary(levels, offsets))
+    levels[order] = np.repeat((4 * np.log2(totals, dtype=np.float32)).astype(np.uint8), times)
+    askers = requests.select(["asker", "bucket"])
+    answers = askers.append_column("levels", to_binary(levels, offsets))
+    return answers.filter(reduce_each(np.maximum, levels, offsets) > 0)
+
+
+def _levels(sorted_keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+    starts, counts = runs(sorted_keys)
+    answered, offsets = from_binary(answers["levels"], np.uint8)
+    firsts = np.searchsorted(sorted_keys[starts], answers["bucket"].to_numpy() << 32)
+    levels = np.zeros(len(starts), dtype=np.uint8)
+    levels[ranges(firsts, np.diff(offsets))] = answered
+    return np.repeat(levels, counts)
 
 
 def _profiles(

@@ -100,6 +100,11 @@ def test_odd_rows_and_the_exact_threshold(spark):
     assert_rows(near_duplicate_groups(documents), expected)
 
 
+def test_a_corpus_without_any_shared_shingle(spark):
+    rows = [(1, prose(1, 30)), (2, None)]
+    assert_rows(near_duplicate_groups(table(spark, rows)), [(1, 26, 1), (2, 0, 2)])
+
+
 def test_empty_table_and_bad_threshold(spark):
     assert drop_near_duplicates(table(spark, [])).collect() == []
     with pytest.raises(ValueError, match="threshold"):
