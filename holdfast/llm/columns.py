@@ -18,8 +18,13 @@ BLOCK_BYTES = 2**20
 
 
 def text_blocks(texts: pa.Array | pa.ChunkedArray, limit: int = BLOCK_BYTES) -> Iterator[slice]:
-    """Slices of at most ``limit`` bytes of text. A longer text is a block of its own."""
-    return batches(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit)
+    """Slices of at most ``limit`` bytes of text. A longer text is a block of its own.
+
+    Workers outlive their tasks, so what Arrow took for a block is handed back after it.
+    """
+    for block in batches(pc.binary_length(texts).fill_null(0).to_numpy() + 1, limit):
+        yield block
+        pa.default_memory_pool().release_unused()
 
 
 def over_blocks(

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from holdfast.llm.arrays import from_binary, owners, ranges, to_binary
 from holdfast.llm.columns import parts_of_size, text_blocks
 from holdfast.llm.tokenization import ID_TYPE, encoder_for, read_tokenizer
+from holdfast.session import shuffle_partitions
 from holdfast.shipping import ship_library
 
 SEQUENCE_LENGTH = 2048
@@ -105,9 +106,11 @@ def pack_documents(
         )
 
     rows = documents.select(F.col("doc_id").cast("bigint"), "text")
-    lot = F.xxhash64(F.lit(seed), "doc_id", "text")
-    dealt = rows.withColumn("group", F.pmod(lot, parts_of_size(rows, group_text_bytes)))
-    return dealt.groupBy("group").applyInArrow(pack_group, _PIECE_COLUMNS)
+    groups, lot = parts_of_size(rows, group_text_bytes), F.xxhash64(F.lit(seed), "doc_id", "text")
+    dealt = rows.withColumn("group", F.pmod(lot, groups).cast("int"))
+    # Groups go to the tasks in turn. Hashing would give some tasks several times their share.
+    spread = dealt.repartitionById(min(groups, shuffle_partitions(rows.sparkSession)), "group")
+    return spread.groupBy("group").applyInArrow(pack_group, _PIECE_COLUMNS)
 
 
 def padded_sequences(pieces: DataFrame, pad_id: int, capacity: int = SEQUENCE_LENGTH) -> DataFrame:

@@ -15,7 +15,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from holdfast.llm.arrays import (
@@ -72,7 +72,11 @@ def shingle_profiles(documents: DataFrame, size: int, threshold: Fraction) -> Da
     tasks = shuffle_partitions(rows.sparkSession)
     blocks = max(parts_of_size(rows, BLOCK_TEXT_BYTES), tasks)
     buckets = max(blocks // 2, tasks)
-    by_block = rows.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), blocks))
+
+    def in_turn(table: DataFrame, number: str) -> GroupedData:
+        """Groups go to the tasks in turn. Hashing would give some several times their share."""
+        numbered = table.withColumn(number, F.col(number).cast("int"))
+        return numbered.repartitionById(tasks, number).groupBy(number)
 
     def ask(block: pa.Table) -> pa.Table:
         keys = np.sort(_count_keys(shingle_sets(block["text"], size)[0], buckets))
@@ -85,15 +89,14 @@ def shingle_profiles(documents: DataFrame, size: int, threshold: Fraction) -> Da
         levels[order] = _levels(keys, answers)
         return _profiles(block["doc_id"], hashes, offsets, levels, threshold)
 
-    answers = (
-        by_block.groupBy("block")
-        .applyInArrow(ask, "asker bigint, bucket bigint, keys binary, counts binary")
-        .groupBy("bucket")
-        .applyInArrow(_answer, "asker bigint, bucket bigint, levels binary")
+    drawn = F.pmod(F.xxhash64("doc_id", "text"), blocks)
+    by_block = in_turn(rows.withColumn("block", drawn), "block")
+    asked = by_block.applyInArrow(ask, "asker bigint, bucket bigint, keys binary, counts binary")
+    answers = in_turn(asked, "bucket").applyInArrow(
+        _answer, "asker bigint, bucket int, levels binary"
     )
     columns = "doc_id bigint, n_shingles bigint, set_id binary, prefix array<bigint>, shared binary"
-    answered = by_block.groupBy("block").cogroup(answers.groupBy("asker"))
-    return answered.applyInArrow(profile, columns)
+    return by_block.cogroup(in_turn(answers, "asker")).applyInArrow(profile, columns)
 
 
 def _count_keys(hashes: np.ndarray, buckets: int) -> np.ndarray:
@@ -139,7 +142,8 @@ def _answer(requests: pa.Table) -> pa.Table:
 def _levels(sorted_keys: np.ndarray, answers: pa.Table) -> np.ndarray:
     starts, counts = runs(sorted_keys)
     answered, offsets = from_binary(answers["levels"], np.uint8)
-    firsts = np.searchsorted(sorted_keys[starts], answers["bucket"].to_numpy() << 32)
+    buckets = answers["bucket"].to_numpy().astype(np.int64)
+    firsts = np.searchsorted(sorted_keys[starts], buckets << 32)
     levels = np.zeros(len(starts), dtype=np.uint8)
     levels[ranges(firsts, np.diff(offsets))] = answered
     return np.repeat(levels, counts)

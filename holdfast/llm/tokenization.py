@@ -54,24 +54,47 @@ def encoder_for(definition: str) -> "Encoder":
 
 
 class _Remembered:
-    """Results by word. When full it forgets the newest ones, since common words come early."""
+    """Results by word, in flat arrays, which take a quarter of the memory of a dictionary.
+
+    ``hashes`` is sorted, and ``entries`` says where each one's word and result are. When it is full
+    it forgets the newest words, since the common ones come early.
+    """
 
     def __init__(self, compute: Callable[[str], bytes]):
-        self.compute, self.known = compute, {}
+        self.compute = compute
+        self.words = self.results = pa.array([b""])
+        self.hashes, self.entries = np.array([2**64 - 1], np.uint64), np.zeros(1, np.int32)
 
     def of_each(self, stretches: pa.Array) -> pa.Array:
-        coded, known, compute = pc.dictionary_encode(stretches), self.known, self.compute
-        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        results = list(map(known.get, words))
-        for at in [at for at, result in enumerate(results) if result is None]:
-            results[at] = compute(words[at].decode("utf-8", "replace"))
-            if len(words[at]) <= LONGEST_REMEMBERED_BYTES:
-                known[words[at]] = results[at]
-        if len(known) > REMEMBERED_WORDS:
-            for _ in range(len(known) - REMEMBERED_WORDS * 7 // 8):
-                known.popitem()
-        offsets = offsets_of(np.fromiter(map(len, results), np.int64, len(results)))
-        return to_binary(np.frombuffer(b"".join(results), np.uint8), offsets).take(coded.indices)
+        coded = pc.dictionary_encode(stretches)
+        texts = Texts.of(coded.dictionary)
+        hashes = texts.words(np.ones(len(texts.data), dtype=bool)).hashes
+        order = np.argsort(hashes)
+        words, hashes = coded.dictionary.take(order), hashes[order]
+        entries = self.entries[np.searchsorted(self.hashes, hashes)]
+        is_new = pc.not_equal(self.words.take(entries), words).to_numpy(zero_copy_only=False)
+
+        new_words = words.filter(is_new)
+        spelled = new_words.to_numpy(zero_copy_only=False)
+        computed = pa.array([self.compute(w.decode("utf-8", "replace")) for w in spelled], "binary")
+        results = pa.concat_arrays([self.results.take(entries[~is_new]), computed])
+        self._add(hashes[is_new], new_words, computed)
+        places = np.empty(len(order), dtype=np.int32)
+        places[np.append(order[~is_new], order[is_new])] = np.arange(len(order))
+        return results.take(places).take(coded.indices)
+
+    def _add(self, hashes: np.ndarray, words: pa.Array, results: pa.Array) -> None:
+        if len(self.words) > REMEMBERED_WORDS:
+            count = REMEMBERED_WORDS * 7 // 8
+            kept = self.entries < count
+            self.hashes, self.entries = self.hashes[kept], self.entries[kept]
+            self.words, self.results = self.words[:count], self.results[:count]
+        short = np.flatnonzero(pc.binary_length(words).to_numpy() <= LONGEST_REMEMBERED_BYTES)
+        slots = np.searchsorted(self.hashes, hashes[short])
+        self.hashes = np.insert(self.hashes, slots, hashes[short])
+        self.entries = np.insert(self.entries, slots, len(self.words) + np.arange(len(short)))
+        self.words = pa.concat_arrays([self.words, words.take(short)])
+        self.results = pa.concat_arrays([self.results, results.take(short)])
 
 
 class Encoder:
@@ -94,8 +117,7 @@ class Encoder:
         probe = " and ".join([_PROBE, *added, "done"])
         self.cuts_texts = True
         if self.ids(pa.array([probe]))[0].tolist() != self._encode(probe).ids:
-            self.cuts_texts = False
-            self._ids.known.clear()
+            self.cuts_texts, self._ids = False, _Remembered(self._ids_of)
 
     def ids(self, strings: pa.Array, end_id: int | None = None) -> tuple[np.ndarray, np.ndarray]:
         """All token ids, with ``end_id`` after each text, and the offset of each text in them."""

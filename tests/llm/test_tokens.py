@@ -15,7 +15,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
-from holdfast.llm import queries
+from holdfast.llm import queries, tokenization
 from holdfast.llm.grammar import compress
 from holdfast.llm.packing import (
     cut_to_fit,
@@ -72,6 +72,13 @@ def test_cut_texts_encode_like_whole_ones(name, texts):
         assert list(map(tuple, spans[start:end] - origin)) == whole(name, text).offsets
 
 
+def test_forgetting_words_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenization, "REMEMBERED_WORDS", 40)
+    forgetful = Encoder(read_tokenizer(BYTE_TOKENIZER))
+    for text in (prose(seed % 4, 50) for seed in range(12)):
+        assert forgetful.ids(pa.array([text]))[0].tolist() == whole(BYTE_TOKENIZER, text).ids
+
+
 def test_tokenizer_that_cutting_would_change_gets_whole_texts():
     tokenizer = Tokenizer.from_str(read_tokenizer(BYTE_TOKENIZER))
     tokenizer.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=True)
