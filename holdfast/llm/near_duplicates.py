@@ -63,11 +63,14 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep, of each of the ``near_duplicate_groups``, only the document with the smallest id.
 
-    Documents go by their id, so rows without one stay, as do all rows that have a kept id.
+    Documents go by their id, so texts without one stay, as do all texts that have a kept id. Of
+    rows that are equal in id and text, one stays.
     """
     groups = near_duplicate_groups(documents, threshold, shingle_words)
     surplus = groups.where("doc_id != component_id").select("doc_id")
-    return documents.join(surplus, documents["doc_id"] == surplus["doc_id"], "left_anti")
+    kept = documents.join(surplus, documents["doc_id"] == surplus["doc_id"], "left_anti")
+    ids_are_unique = documents.groupBy("doc_id").count().where("count > 1").isEmpty()
+    return kept if ids_are_unique else kept.dropDuplicates(["doc_id", "text"])
 
 
 def similar_pairs(

@@ -105,6 +105,14 @@ def test_a_corpus_without_any_shared_shingle(spark):
     assert_rows(near_duplicate_groups(table(spark, rows)), [(1, 26, 1), (2, 0, 2)])
 
 
+def test_one_of_repeated_rows_stays_and_no_other_text_is_lost(spark):
+    kept = [(1, prose(1, 30)), (1, prose(2, 30)), (3, None), (4, None), (None, prose(3, 30))]
+    documents = with_clashing(table(spark, [*kept, *kept, (2, prose(1, 30))]), "count")
+    remaining = drop_near_duplicates(documents)
+    assert remaining.dtypes == documents.dtypes
+    assert sorted((row[:2] for row in remaining.collect()), key=str) == sorted(kept, key=str)
+
+
 def test_empty_table_and_bad_threshold(spark):
     assert drop_near_duplicates(table(spark, [])).collect() == []
     with pytest.raises(ValueError, match="threshold"):
