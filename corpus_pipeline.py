@@ -4,7 +4,8 @@ Every stage takes the session, the documents that the stage before it kept, and
 with the ``labels`` and the ``benchmark``. All but the last return the columns of the documents.
 
 Texts of any length are judged whole, further columns pass through whatever their names, and no
-documents give an empty result. A repeated row shares the fate of its twin in every stage.
+documents give an empty result. A repeated row goes with the near duplicates; in every other stage
+it shares the fate of its twin.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +31,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group of exact and near copies."""
+    """Keep the smallest id of each group of exact and near copies, and one of repeated rows."""
     return drop_near_duplicates(docs)
 
 
