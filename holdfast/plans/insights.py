@@ -3,7 +3,7 @@
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from holdfast.functions import scores
@@ -37,17 +37,22 @@ def contact_list(scored: DataFrame) -> DataFrame:
     return ranked.withColumn("decile", F.expr(f"int((10 * position - 1) div {max(size, 1)} + 1)"))
 
 
+def corrected_chance(fraction: float) -> Column:
+    """The ``probability`` with the model's training on only ``fraction`` of the stayers undone."""
+    chance = F.col("probability")
+    return fraction * chance / (fraction * chance + 1 - chance)
+
+
 def reach_by_decile(contacts: DataFrame, fraction: float = STAYER_FRACTION) -> DataFrame:
     """What each tenth of a ``contact_list`` holds, and the share of all leavers up to it.
 
-    ``expected_churn`` undoes the model's training on only ``fraction`` of the stayers.
+    ``expected_churn`` is the sum of the ``corrected_chance``.
     """
-    chance = F.col("probability")
     deciles = contacts.groupBy("decile").agg(
         F.count("*").alias("n_subscribers"),
         F.count_if(F.col(LABEL) == 1).alias("n_churn"),
-        F.min(chance).alias("min_probability"),
-        F.sum(fraction * chance / (fraction * chance + 1 - chance)).alias("expected_churn"),
+        F.min("probability").alias("min_probability"),
+        F.sum(corrected_chance(fraction)).alias("expected_churn"),
     )
     so_far, everyone = Window.orderBy("decile"), Window.partitionBy()
     captured, contacted = (
@@ -76,6 +81,35 @@ def retention_campaign(
     return reach_by_decile(contacts, fraction)
 
 
+def calibration_by_decile(contacts: DataFrame, fraction: float = STAYER_FRACTION) -> DataFrame:
+    """Each tenth's expected and observed rate of leaving, and the squared error of its chances.
+
+    Subscribers whose outcome is unknown keep their place in the list but are not counted.
+    """
+    chance, left = corrected_chance(fraction), F.col(LABEL)
+    known = contacts.where(left.isin(0, 1))
+    return known.groupBy("decile").agg(
+        F.count("*").alias("n_subscribers"),
+        F.avg(chance).alias("expected_rate"),
+        F.avg(left).alias("observed_rate"),
+        F.avg((chance - left) ** 2).alias("brier_score"),
+        F.avg((F.col("probability") - left) ** 2).alias("uncorrected_brier_score"),
+    )
+
+
+def probability_calibration(
+    spark: SparkSession,
+    data_dir: str,
+    work_dir: str | None = None,
+    *,
+    cutoff: date = MARCH_CUTOFF,
+    fraction: float = STAYER_FRACTION,
+) -> DataFrame:
+    """Show, for each tenth of the contact list, whether as many left as the model expected."""
+    scored = stored_monthly_scores(Workspace(spark, work_dir), data_dir, cutoff)
+    return calibration_by_decile(contact_list(scored), fraction)
+
+
 def with_each_feature_shuffled(rows: DataFrame, columns: Sequence[str], seed: int) -> DataFrame:
     """Every row once as it is, with a null ``feature``, and once for each of the columns.
 

@@ -1,4 +1,4 @@
-"""The contact list and the importance of features."""
+"""The contact list, its calibration and the importance of features."""
 
 import hashlib
 import math
@@ -37,6 +37,20 @@ def test_the_campaign_reaches_leavers_early_and_reuses_stored_scores(spark, smal
     assert sorted(numbers) == list(range(1, sum(row.n_subscribers for row in deciles) + 1))
 
 
+def test_calibration_counts_only_known_outcomes(spark):
+    rows = [(1, 1, 1.0), (1, 0, 0.5), (1, None, 0.9), (2, 0, 0.0)]
+    contacts = spark.createDataFrame(rows, "decile int, is_churn int, probability double")
+    expected = [(1, 2, 0.6, 0.5, 0.02, 0.125), (2, 1, 0, 0, 0, 0)]
+    assert_rows(insights.calibration_by_decile(contacts, fraction=0.25), expected)
+    assert insights.calibration_by_decile(contacts.limit(0)).isEmpty()
+
+
+def test_correcting_for_the_downsampling_brings_chances_closer_to_outcomes(spark, small_dir):
+    deciles = insights.probability_calibration(spark, small_dir).toPandas()
+    assert sorted(deciles.decile) == list(range(1, 11))
+    assert deciles.brier_score.sum() < deciles.uncorrected_brier_score.sum()
+
+
 def test_a_shuffled_feature_comes_from_the_next_subscriber_in_the_ring(spark):
     ring = sorted(range(7), key=lambda key: hashlib.md5(f"10:importance:{key}".encode()).digest())
     rows = spark.range(7).selectExpr("string(id) AS msno", "0 AS is_churn", "id AS a", "-id AS b")
