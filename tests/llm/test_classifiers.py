@@ -70,6 +70,13 @@ def test_toxicity_is_recognised_on_held_out_documents(spark, small_dir):
     assert held_out_share(judged, "predicted = toxic") >= 0.95
 
 
+def test_toxic_documents_are_caught_and_clean_ones_left_alone(spark, medium_dir):
+    scores = queries.toxicity_scores(spark, medium_dir)
+    judged = scores.join(queries.read_table(spark, medium_dir, "labels"), "doc_id")
+    assert held_out_share(judged.where("toxic = 1"), "predicted = 1") >= 0.9
+    assert held_out_share(judged.where("toxic = 0"), "predicted = 0") >= 0.99
+
+
 def test_language_is_recognised_on_held_out_documents(spark, small_dir):
     named = queries.document_languages(spark, small_dir)
     judged = named.join(queries.read_table(spark, small_dir, "documents"), "doc_id")
