@@ -101,6 +101,9 @@ def remove_contamination(
 
     A document of which every word is hit goes altogether, and clean ones stay exactly as they are.
     If there is a ``length_column``, a text that was cut gets its new length there.
+
+    Texts are searched as they were given. If the words on the two sides of a cut together make a
+    window, as when one passage interrupts another, it takes a further call to remove them.
     """
 
     def cut(rows: DataFrame) -> DataFrame:

@@ -83,6 +83,13 @@ def test_spans_merge_within_a_document_and_are_cut_out(spark):
     assert_rows(resized, [(1, 18), (2, 11), (4, -1), (5, -1)])
 
 
+def test_a_passage_that_a_cut_brings_together_goes_in_the_next_call(spark):
+    items = table(spark, [(1, "one two"), (2, "four")], ITEMS)
+    once = remove_contamination(table(spark, [(1, "a one four two b")]), items)
+    assert_rows(once, [(1, "a one \n two b")])
+    assert_rows(remove_contamination(once, items), [(1, "a \n b")])
+
+
 def test_empty_tables(spark):
     assert find_contamination(table(spark, []), table(spark, [(1, "a")], ITEMS)).collect() == []
     marked = find_contamination(table(spark, [(1, "a b"), (2, None)]), table(spark, [], ITEMS))
