@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from holdfast.learning import families
+from holdfast.learning import families, forests
 from holdfast.learning.models import ModelInput, TrainingSet, chance_of_leaving
 
 
@@ -48,3 +48,11 @@ def test_a_deep_forest_takes_no_more_jobs_than_stumps(spark, training, forest):
 
     assert forest.classifier.depth > 8
     assert 0 < jobs_for(30) <= jobs_for(1)
+
+
+def test_scoring_in_tiles_counts_every_tree_once_for_every_row(training, forest, monkeypatch):
+    in_one_tile = chances(forest, training)
+    monkeypatch.setattr(forests, "ROWS_PER_TILE", 250)
+    monkeypatch.setattr(forests, "NODES_PER_TILE", forest.classifier.numNodes // 2)
+    assert chances(forest, training) == in_one_tile and len(in_one_tile) == 600
+    assert forest.classifier.transform(training.fold(7)).collect() == []
