@@ -2,6 +2,7 @@
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
@@ -56,3 +57,12 @@ def test_scoring_in_tiles_counts_every_tree_once_for_every_row(training, forest,
     monkeypatch.setattr(forests, "NODES_PER_TILE", forest.classifier.numNodes // 2)
     assert chances(forest, training) == in_one_tile and len(in_one_tile) == 600
     assert forest.classifier.transform(training.fold(7)).collect() == []
+
+
+def test_a_tree_kept_as_branches_predicts_like_one_from_mllib(training):
+    tree = training.fit(families.DECISION_TREE, without_fold=0).classifier
+    plain = DecisionTreeClassifier(maxDepth=30).fit(training.fold(1))
+    found = tree.transform(training.vectors).select("lot", chance_of_leaving())
+    expected = plain.transform(training.vectors).select("lot", chance_of_leaving())
+    assert dict(found.collect()) == pytest.approx(dict(expected.collect()), abs=1e-12)
+    assert tree.branches.count() == 1
