@@ -66,3 +66,11 @@ def test_a_tree_kept_as_branches_predicts_like_one_from_mllib(training):
     expected = plain.transform(training.vectors).select("lot", chance_of_leaving())
     assert dict(found.collect()) == pytest.approx(dict(expected.collect()), abs=1e-12)
     assert tree.branches.count() == 1
+
+
+def test_trees_learn_from_every_row_of_a_large_cohort(spark):
+    large = planted(spark, 120_000)
+    root = large.fit(families.DECISION_TREE, {"depth": 0}).classifier
+    leavers = sum(n for (_, label), n in large.sizes.items() if label == 1)
+    chance = root.transform(large.vectors.limit(1)).first().probability[1]
+    assert chance == pytest.approx(leavers / 120_000, abs=1e-12)
