@@ -7,7 +7,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
 from holdfast.learning import families, forests
+from holdfast.learning.model_store import ModelStore
 from holdfast.learning.models import ModelInput, TrainingSet, chance_of_leaving
+from holdfast.sources.workspace import Workspace
 
 
 def planted(spark, n_rows):
@@ -74,3 +76,14 @@ def test_trees_learn_from_every_row_of_a_large_cohort(spark):
     leavers = sum(n for (_, label), n in large.sizes.items() if label == 1)
     chance = root.transform(large.vectors.limit(1)).first().probability[1]
     assert chance == pytest.approx(leavers / 120_000, abs=1e-12)
+
+
+def test_a_forest_is_saved_as_a_table_and_a_loaded_one_outlasts_the_next_save(
+    spark, training, forest, work_dir
+):
+    store = ModelStore(Workspace(spark, work_dir))
+    store.save("forest", forest)
+    assert store.work.read("models/forest/branches").count() == 3
+    loaded = store.load("forest")
+    store.save("forest", training.fit(families.DECISION_TREE, {"depth": 1}))
+    assert chances(loaded, training) == chances(forest, training)
