@@ -26,3 +26,10 @@ def test_sums_by_pairs_of_features_are_the_sums_by_each_feature(grown):
         expected = np.array([terms.real, terms.imag, row >= 0]) * (row % 3 == node) @ cells.T
         assert sums[:, node, :-1] == pytest.approx(expected, rel=1e-11)
     assert not sums[..., -1].any()
+
+
+def test_growing_a_tree_also_finds_the_leaves_of_rows_that_were_not_drawn(grown):
+    bins, grower, terms = grown
+    nodes, leaves = grower.trees(np.arange(len(bins)) % 3 != np.array([[0], [1]]), terms)
+    assert len(np.unique(leaves)) > 10
+    assert (leaves == nodes.leaves(bins, np.arange(2))).all()
