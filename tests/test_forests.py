@@ -87,3 +87,10 @@ def test_a_forest_is_saved_as_a_table_and_a_loaded_one_outlasts_the_next_save(
     loaded = store.load("forest")
     store.save("forest", training.fit(families.DECISION_TREE, {"depth": 1}))
     assert chances(loaded, training) == chances(forest, training)
+
+
+def test_a_forest_does_not_depend_on_how_its_trees_are_dealt(training, forest, monkeypatch):
+    monkeypatch.setattr(forests, "VISITS_PER_TASK", 1)
+    apart = training.fit(families.RANDOM_FOREST, {"trees": 3})
+    assert apart.classifier.branches.rdd.getNumPartitions() == 3
+    assert chances(apart, training) == chances(forest, training)
