@@ -6,7 +6,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from holdfast.learning import families, forests
+from holdfast.learning import families, forests, search
 from holdfast.learning.model_store import ModelStore
 from holdfast.learning.models import ModelInput, TrainingSet, chance_of_leaving
 from holdfast.sources.workspace import Workspace
@@ -94,3 +94,16 @@ def test_a_forest_does_not_depend_on_how_its_trees_are_dealt(training, forest, m
     apart = training.fit(families.RANDOM_FOREST, {"trees": 3})
     assert apart.classifier.branches.rdd.getNumPartitions() == 3
     assert chances(apart, training) == chances(forest, training)
+
+
+def test_a_search_bins_each_fold_once_for_all_its_trees(spark, monkeypatch):
+    bin_rows, sizes = forests.BinnedRows.of, []
+
+    def noting(vectors):
+        sizes.append(vectors.count())
+        return bin_rows(vectors)
+
+    monkeypatch.setattr(forests.BinnedRows, "of", noting)
+    candidates = search.expand({"min_leaf": [1, 5]})
+    found = search.score_candidates(planted(spark, 200), families.DECISION_TREE, candidates)
+    assert len(found.scores) == 4 and sizes == [100, 100]
