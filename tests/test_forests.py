@@ -107,3 +107,13 @@ def test_a_search_bins_each_fold_once_for_all_its_trees(spark, monkeypatch):
     candidates = search.expand({"min_leaf": [1, 5]})
     found = search.score_candidates(planted(spark, 200), families.DECISION_TREE, candidates)
     assert len(found.scores) == 4 and sizes == [100, 100]
+
+
+@pytest.mark.parametrize("settings", [{}, {"depth": 1}, {"criterion": "entropy", "min_leaf": 120}])
+def test_a_forest_too_large_for_one_task_is_the_same_forest(training, settings, monkeypatch):
+    whole = training.fit(families.RANDOM_FOREST, {"trees": 2, **settings})
+    monkeypatch.setattr(forests, "ROWS_PER_BRANCH", 200)
+    divided = training.fit(families.RANDOM_FOREST, {"trees": 2, **settings})
+    assert divided.classifier.branches.count() > 2
+    assert divided.classifier.numNodes == whole.classifier.numNodes
+    assert chances(divided, training) == chances(whole, training)
