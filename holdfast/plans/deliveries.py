@@ -197,7 +197,7 @@ def merge_logs(work: Workspace, raw: DataFrame, delivery: int) -> None:
     store.finish_rewrite()
     set_aside = raw.where(lacks_subscriber_day())
     usable = typed(raw, schema.USER_LOGS).where(has_subscriber_day())
-    rows = usable.distinct().withColumn("delivery", F.lit(delivery))
+    rows = usable.withColumn("delivery", F.lit(delivery))
     writes = [
         partial(work.write, f"logs_set_aside/delivery={delivery}", set_aside),
         partial(_store_delivery, store, rows, delivery),
@@ -211,19 +211,20 @@ def _days_of(logs: DataFrame) -> list[date]:
 
 
 def _store_delivery(store: PartitionedTable, rows: DataFrame, delivery: int) -> None:
-    """Write the days that no other delivery has as they are, and merge only the shared ones."""
+    """Store the distinct rows. Only the days shared with another delivery need a merge."""
+    sizes, number = dict(sorted(rows.groupBy("date").count().collect())), F.col("delivery")
     if not store.exists():
-        store.replace_partitions(rows)
+        store.replace_with_distinct(rows, sizes)
         return
-    rows, number = materialize(rows), F.col("delivery")
-    others = store.read().where(F.col("date").isin(_days_of(rows)) & (number != delivery))
-    is_shared = F.col("date").isin(_days_of(others))
-    stored, arrived = others.where(is_shared), rows.where(is_shared)
+    others = store.read().where(F.col("date").isin(list(sizes)) & (number != delivery))
+    shared_days = _days_of(others)
+    is_shared = F.col("date").isin(shared_days)
+    stored, arrived = others.where(is_shared), materialize(rows.where(is_shared).distinct())
     merged = without_restated_days(stored.where(number < delivery), arrived).unionByName(
         overlay_days(arrived, stored.where(number > delivery))
     )
     store.rewrite_partitions(merged)
-    store.replace_partitions(rows.where(~is_shared))
+    store.replace_with_distinct(rows, {day: sizes[day] for day in sizes if day not in shared_days})
 
 
 def user_logs_late_merge(

@@ -130,3 +130,20 @@ def test_a_log_merge_that_stops_between_two_folders_loses_nothing(spark, work_di
         deliveries.merge_logs(work, second, 2)
     deliveries.merge_logs(work, second, 2)
     assert_rows(merged_plays(work), [("ann", SECOND, 7, 2), ("bob", SECOND, 3, 1)])
+
+
+def test_a_log_delivery_is_shuffled_once_and_stored_without_repeats(spark, work_dir, monkeypatch):
+    write, plans = PartitionedTable._write, []
+
+    def noting(store, rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        write(store, rows)
+
+    monkeypatch.setattr(PartitionedTable, "_write", noting)
+    monkeypatch.setattr("holdfast.sources.partitioned_table.ROWS_PER_TASK", 2)
+    work = Workspace(spark, work_dir)
+    rows = [("ann", "20170301", "1"), ("ann", "20170301", "2"), ("bob", "20170302", "3")]
+    deliveries.merge_logs(work, log_delivery(spark, *rows, *rows, ("ann", "20170301", "01")), 1)
+    expected = [("ann", FIRST, 1, 1), ("ann", FIRST, 2, 1), ("bob", SECOND, 3, 1)]
+    assert_rows(merged_plays(work), expected)
+    assert [plan.count(" Exchange ") for plan in plans] == [1]
