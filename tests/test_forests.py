@@ -6,7 +6,7 @@ from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import functions as F
 
-from holdfast.learning import families, forests, search
+from holdfast.learning import branches, families, forests, search
 from holdfast.learning.model_store import ModelStore
 from holdfast.learning.models import ModelInput, TrainingSet, chance_of_leaving
 from holdfast.sources.workspace import Workspace
@@ -117,3 +117,25 @@ def test_a_forest_too_large_for_one_task_is_the_same_forest(training, settings,
     assert divided.classifier.branches.count() > 2
     assert divided.classifier.numNodes == whole.classifier.numNodes
     assert chances(divided, training) == chances(whole, training)
+
+
+def test_a_node_whose_leaves_would_all_be_pruned_is_never_counted(monkeypatch):
+    def grown(leavers):
+        codes = np.array([[3]] * leavers + [[2]] * 4 + [[0]] * 60, np.uint8)
+        shape = branches.ForestShape(1, "gini", 8, 30, bagged=False)
+        root, lots = branches.Branch(0, len(codes)), np.arange(len(codes))
+        return next(branches.grow([root], shape, codes, lots))[0]["share"].tolist()
+
+    assert grown(5) == [5 / 69, 0, 5 / 9]
+    monkeypatch.delattr(branches, "class_counts")
+    assert grown(4) == [4 / 68]
+
+
+def test_a_tree_does_not_depend_on_how_many_nodes_are_counted_at_once(monkeypatch):
+    chance, lots = np.random.default_rng(2), np.arange(2_000)
+    codes = 2 * chance.integers(0, 32, (2_000, 5), "u1") + chance.integers(0, 2, (2_000, 1), "u1")
+    shape, roots = branches.ForestShape(1, "entropy", 3, 30, True), [branches.Branch(0, 2_000)]
+    ((at_once, _),) = branches.grow(roots, shape, codes, lots)
+    monkeypatch.setattr(branches, "_ROWS_AT_ONCE", 300)
+    ((in_runs, _),) = branches.grow(roots, shape, codes, lots)
+    assert len(at_once) > 100 and (in_runs == at_once).all()
