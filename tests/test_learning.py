@@ -79,6 +79,20 @@ def fits(monkeypatch):
     return seen
 
 
+@pytest.fixture
+def collected_bytes(training, monkeypatch):
+    """The size of every Arrow table that is collected from the executors."""
+    to_arrow, sizes = type(training.vectors).toArrow, []
+
+    def noting(self):
+        table = to_arrow(self)
+        sizes.append(table.nbytes)
+        return table
+
+    monkeypatch.setattr(type(training.vectors), "toArrow", noting)
+    return sizes
+
+
 def arrays(vectors):
     rows = vectors.collect()
     return np.array([row.features.toArray() for row in rows]), np.array([row.label for row in rows])
@@ -217,6 +231,12 @@ def test_boosted_leaves_come_from_all_rows_beyond_the_row_limit(many_features):
         assert nodes.value[leaf] == pytest.approx(0.5 * step)
 
 
+def test_boosting_collects_its_sample_as_bins_and_not_as_amounts(many_features, collected_bytes):
+    with training_set(many_features) as prepared:
+        prepared.fit(families.GRADIENT_BOOSTING, {"rounds": 1})
+    assert 0 < max(collected_bytes) < 2 * prepared.n_rows * len(prepared.input.terms)
+
+
 def plainly_boosted(bins, labels, shape):
     """The training margins of Newton boosting, by trying every split in turn."""
 
