@@ -293,3 +293,9 @@ def test_a_stopped_run_goes_on_from_its_first_unfinished_stage(work, awkward_dir
     resumed = scoring.raw_to_scores_resumable(work.spark, "/no/exports/here", work.folder)
     assert_rows(resumed, unbroken)
     assert set(Path(work.path("features")).rglob("part-*")) == finished
+
+
+def test_scores_before_and_after_reloading_are_paired_without_a_broadcast(spark, tiny_dir, capsys):
+    scoring.model_roundtrip(spark, tiny_dir).explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
