@@ -139,3 +139,19 @@ def test_a_tree_does_not_depend_on_how_many_nodes_are_counted_at_once(monkeypatc
     monkeypatch.setattr(branches, "_ROWS_AT_ONCE", 300)
     ((in_runs, _),) = branches.grow(roots, shape, codes, lots)
     assert len(at_once) > 100 and (in_runs == at_once).all()
+
+
+def test_smaller_forests_are_scored_as_the_first_trees_of_the_largest(training, monkeypatch):
+    family, candidates = families.RANDOM_FOREST, [{"trees": 2}, {"trees": 5}]
+    alone = search.score_candidates(training, family, candidates[:1], ["log_loss"])
+    fit, grown = TrainingSet.fit, []
+
+    def noting(self, family, settings, without_fold):
+        grown.append(settings["trees"])
+        return fit(self, family, settings, without_fold)
+
+    monkeypatch.setattr(TrainingSet, "fit", noting)
+    together = search.score_candidates(training, family, candidates, ["log_loss"])
+    assert grown == [5, 5]
+    assert alone.values(0, "log_loss") == pytest.approx(together.values(0, "log_loss"), abs=1e-12)
+    assert together.values(0, "log_loss") != together.values(1, "log_loss")
