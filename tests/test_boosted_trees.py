@@ -33,3 +33,19 @@ def test_growing_a_tree_also_finds_the_leaves_of_rows_that_were_not_drawn(grown)
     nodes, leaves = grower.trees(np.arange(len(bins)) % 3 != np.array([[0], [1]]), terms)
     assert len(np.unique(leaves)) > 10
     assert (leaves == nodes.leaves(bins, np.arange(2))).all()
+
+
+@pytest.mark.parametrize("min_leaf", [1, 50])
+def test_features_with_few_bins_share_a_pass_and_give_the_same_model(min_leaf, monkeypatch):
+    chance = np.random.default_rng(4)
+    x = chance.integers(0, [2, 2, 100, 3, 2, 40, 4, 5], (9_000, 8)).astype(float)
+    labels = (x @ (1 / x.std(axis=0)) + chance.normal(0, 2, len(x)) > 11).astype(int)
+    binning, shape = trees.Binning.fit(x, True), trees.Shape(3, 4, 0.3, 0.8, min_leaf)
+    bins, counted = binning.apply(x), np.arange(len(x)) % 3 != np.array([[0], [1]])
+    assert trees._Grower(binning, bins, shape).pairs.size == 2 * len(x)
+    by_pairs = trees.grow(binning, bins, labels, counted, shape)
+    monkeypatch.setattr(trees, "_PAIRING_ROWS", np.inf)
+    by_cells = trees.grow(binning, bins, labels, counted, shape)
+    for member in range(2):
+        found, expected = (own.probabilities(bins, member, [3]) for own in (by_pairs, by_cells))
+        assert found == pytest.approx(expected, abs=1e-9)
