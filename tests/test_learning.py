@@ -292,6 +292,22 @@ def test_many_boosted_candidates_take_no_more_jobs_than_one(spark, training):
     assert 0 < jobs_for(grid) <= jobs_for(grid[:1]) < 10
 
 
+def test_a_boosted_search_scores_its_trees_without_collecting_them(training, collected_bytes):
+    family, settings = families.BOOSTING_DEPTHWISE, {"rounds": 50}
+    found = search.score_candidates(training, family, [settings], ["log_loss"])
+    assert sum(collected_bytes) < 10_000
+    model = training.fit(family, settings, without_fold=0).classifier
+    rows = model.transform(training.fold(0)).collect()
+    scored = [(row.label, row.probability[1]) for row in rows]
+    assert found.values(0, "log_loss")[0] == pytest.approx(brute_force.log_loss(*zip(*scored)))
+
+
+def test_a_boosted_search_scores_the_rows_beyond_the_row_limit_too(training):
+    candidates = search.expand({"rounds": [1, 3], "max_rows": [100]})
+    found = search.score_candidates(training, families.GRADIENT_BOOSTING, candidates)
+    assert sum(score["n_rows"] for score in found.scores) == 2 * 350
+
+
 def test_saving_again_replaces_a_model_and_an_unknown_name_is_an_error(spark, training, work_dir):
     store = ModelStore(Workspace(spark, work_dir))
     for depth in (3, 1):
