@@ -155,3 +155,20 @@ def test_smaller_forests_are_scored_as_the_first_trees_of_the_largest(training,
     assert grown == [5, 5]
     assert alone.values(0, "log_loss") == pytest.approx(together.values(0, "log_loss"), abs=1e-12)
     assert together.values(0, "log_loss") != together.values(1, "log_loss")
+
+
+def test_a_search_reads_each_held_out_fold_once_for_all_its_trees(spark, monkeypatch):
+    fold, read = TrainingSet.fold, []
+
+    def noting(self, number):
+        read.append(number)
+        return fold(self, number)
+
+    monkeypatch.setattr(TrainingSet, "fold", noting)
+    cohort, candidates = planted(spark, 200), search.expand({"min_leaf": [1, 5]})
+    found = search.score_candidates(cohort, families.DECISION_TREE, candidates, ["accuracy"])
+    assert sorted(read) == [0, 1]
+    tree = cohort.fit(families.DECISION_TREE, candidates[1], without_fold=0).classifier
+    scored = tree.transform(cohort.fold(0)).collect()
+    right = [(row.probability[1] > 0.5) == row.label for row in scored]
+    assert found.values(1, "accuracy")[0] == pytest.approx(np.mean(right))
