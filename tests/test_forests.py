@@ -1,6 +1,7 @@
 """Trees and forests as Spark jobs, on rows with a planted signal."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector
@@ -172,3 +173,19 @@ def test_a_search_reads_each_held_out_fold_once_for_all_its_trees(spark, monkeyp
     scored = tree.transform(cohort.fold(0)).collect()
     right = [(row.probability[1] > 0.5) == row.label for row in scored]
     assert found.values(1, "accuracy")[0] == pytest.approx(np.mean(right))
+
+
+def test_a_branch_is_unpacked_once_however_many_rows_a_tile_has(monkeypatch):
+    links, unpacked = branches._links, []
+
+    def noting(nodes):
+        unpacked.append(len(nodes))
+        return links(nodes)
+
+    monkeypatch.setattr(branches, "_links", noting)
+    codes = 2 * np.indices((32, 32, 32, 3), np.uint8).reshape(4, -1).T
+    stump = np.array([(1, 9, 1, 0.5), (0, 32, 1, 0), (0, 32, 2, 1)], branches.NODE)
+    bundle = pa.Table.from_pylist([forests._record(0, [(3, 0, 1)], stump, 2)])
+    votes = forests._vote(pa.table({"_codes": list(map(bytes, codes))}), bundle)["_votes"]
+    assert unpacked == [3]
+    assert ((votes.to_numpy() > 0) == ((codes[:, 3] > 0) & (codes[:, 1] > 18))).all()
