@@ -1,5 +1,7 @@
 """The sums and moves by which boosted trees are grown from many rows."""
 
+import cProfile
+
 import numpy as np
 import pytest
 
@@ -49,3 +51,28 @@ def test_features_with_few_bins_share_a_pass_and_give_the_same_model(min_leaf, m
     for member in range(2):
         found, expected = (own.probabilities(bins, member, [3]) for own in (by_pairs, by_cells))
         assert found == pytest.approx(expected, abs=1e-9)
+
+
+def test_held_out_rows_are_scored_without_walking_the_trees_again(monkeypatch):
+    chance = np.random.default_rng(6)
+    x = chance.integers(0, [40, 3, 100, 6], (1_001, 4)).astype(float)
+    labels = (x[:, 0] / 40 + x[:, 3] % 2 + chance.normal(0, 0.5, len(x)) > 1).astype(int)
+    binning, shape = trees.Binning.fit(x, True), trees.Shape(6, 12, 0.3, 0.8, 1)
+    bins, counted = binning.apply(x), np.arange(len(x)) % 3 != np.array([[0], [2]])
+    ensemble = trees.grow(binning, bins, labels, counted, shape)
+    walked = [ensemble.probabilities(bins[~own], n, [2, 6]) for n, own in enumerate(counted)]
+    monkeypatch.delattr(trees.Nodes, "leaves")
+    found = trees.held_out_chances(binning, bins, labels, counted, shape, {2, 6})
+    assert (np.array([found[2], found[6]]) == np.hstack(walked)).all()
+
+
+def test_a_wide_tree_takes_fewer_calls_than_it_has_nodes():
+    chance = np.random.default_rng(7)
+    x = chance.integers(0, 2, (40_000, 11)).astype(float)
+    binning, drawn = trees.Binning.fit(x, False), np.ones((3, len(x)), dtype=bool)
+    slopes = chance.normal(size=(3, 2**11))[:, (x @ 2 ** np.arange(11)).astype(int)]
+    grower = trees._Grower(binning, binning.apply(x), trees.Shape(1, 11, 0.1, 1.0, 1))
+    with cProfile.Profile() as calls:
+        nodes, leaves = grower.trees(drawn, slopes + 0.25j)
+    assert sum(entry.callcount for entry in calls.getstats()) < len(nodes.value)
+    assert (leaves == nodes.leaves(binning.apply(x), np.arange(3))).all()

@@ -189,3 +189,57 @@ def test_a_branch_is_unpacked_once_however_many_rows_a_tile_has(monkeypatch):
     votes = forests._vote(pa.table({"_codes": list(map(bytes, codes))}), bundle)["_votes"]
     assert unpacked == [3]
     assert ((votes.to_numpy() > 0) == ((codes[:, 3] > 0) & (codes[:, 1] > 18))).all()
+
+
+def test_versions_of_a_tree_count_the_rows_that_they_share_once(monkeypatch):
+    chance, lots = np.random.default_rng(5), np.arange(3_000)
+    bins = chance.integers(0, 8, (3_000, 6), "u1")
+    codes = 2 * bins + (bins.sum(axis=1) + chance.normal(0, 3, 3_000) > 22)[:, None]
+    class_counts, counted = branches.class_counts, []
+
+    def noting(codes, row, *others):
+        counted.append(len(row))
+        return class_counts(codes, row, *others)
+
+    monkeypatch.setattr(branches, "class_counts", noting)
+    shape, min_leaves = branches.ForestShape(2, "entropy", 1, 30, True), [1, 5, 40, 2_000] * 2
+    roots = [branches.Branch(tree, 3_000) for tree in (0, 1) for _ in range(4)]
+    together, shared = list(branches.grow(roots, shape, codes, lots, min_leaves)), sum(counted)
+    counted.clear()
+    for root, min_leaf, (nodes, depth) in zip(roots, min_leaves, together, strict=True):
+        ((alone, levels),) = branches.grow([root], shape._replace(min_leaf=min_leaf), codes, lots)
+        found, expected = (branches.leaf_shares(own, codes, lots) for own in (nodes, alone))
+        assert (len(nodes), depth) == (len(alone), levels) and (found == expected).all()
+    assert shared < 0.7 * sum(counted)
+
+
+def test_many_forests_are_searched_in_no_more_jobs_than_one(spark, training):
+    def jobs_for(name, candidates):
+        context = spark.sparkContext
+        context.setLocalProperty("spark.jobGroup.id", name)
+        search.score_candidates(training, families.RANDOM_FOREST, candidates)
+        context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(name))
+
+    grid = search.expand({"trees": [2], "criterion": ["gini", "entropy"], "min_leaf": [1, 5, 25]})
+    assert jobs_for("one forest", grid[:1]) >= jobs_for("many forests", grid) > 0
+
+
+def test_forests_searched_together_score_as_each_does_alone(training, monkeypatch):
+    family, metrics = families.RANDOM_FOREST, ["log_loss", "f1_score"]
+    candidates = [
+        {"trees": 5, "min_leaf": 1},
+        {"trees": 3, "min_leaf": 1},
+        {"trees": 3, "min_leaf": 9},
+        {"trees": 3, "min_split": 18},
+        {"trees": 1, "criterion": "entropy", "depth": 2},
+    ]
+    monkeypatch.setattr(forests, "VISITS_PER_TASK", 1)
+    monkeypatch.setattr(forests, "TREES_PER_COPY", 2)
+    together = search.score_candidates(training, family, candidates, metrics)
+    assert len(together.scores) == 10
+    for number, settings in enumerate(candidates):
+        alone = search.score_candidates(training, family, [settings], metrics)
+        for found, expected in zip(together.scores[2 * number :], alone.scores):
+            assert found == pytest.approx(expected | {"candidate_id": number}, abs=1e-12)
